@@ -25,7 +25,8 @@ def publish_table(
     path: str,
     partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
-) -> DataFrame:
+    read_back: bool = True,
+) -> DataFrame | None:
     """Write ``df`` as Parquet at ``path`` and return the stored table.
 
     With ``partition_by`` and the session's dynamic partition-overwrite mode,
@@ -35,7 +36,7 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path) if read_back else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,7 +60,8 @@ def replace_table(
     path: str,
     partition_by: Sequence[str] | None = None,
     overwrite_partitions_only: bool = False,
-) -> DataFrame:
+    read_back: bool = True,
+) -> DataFrame | None:
     """Rewrite the table at ``path`` with ``df``, even when ``df`` reads ``path``.
 
     ``df`` is materialised in a staging folder beside the target, which also
@@ -83,7 +85,7 @@ def replace_table(
         writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
     remove_own_path(spark, staging)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if read_back else None
 
 
 def clustered_write(
