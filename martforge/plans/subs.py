@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import cents_to_dollars, normalize, to_day
+from martforge.operators.history import (
+    HISTORY_COLUMNS,
+    apply_extracts,
+    as_of,
+    current_rows,
+    stage_extract_rows,
+)
 from martforge.operators.incremental import (
     FACT_COLUMNS,
     DuplicateBatchKey,
@@ -377,3 +384,60 @@ select id, customer, store_id, ordered_at, subtotal, tax_paid, order_total,
 from raw_orders
 qualify row_number() over (partition by id order by updated_at desc, loaded_at desc) = 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Type 2 history of subscribing customers
+
+SNAPSHOT_AS_OF = dt.datetime(2026, 1, 15)
+
+
+def maintain_snapshot(
+    spark: SparkSession, raw_extracts: DataFrame, state_dir: str, strategy: str = "timestamp"
+) -> DataFrame:
+    """Apply every extract not yet applied to the stored history.
+
+    Extracts are applied in ``loaded_at`` order; the list of applied extracts
+    is stored beside the history, so rerunning an extract changes nothing.
+    """
+    hist_path = f"{state_dir}/snap_customers"
+    marks_path = f"{state_dir}/_applied_extracts"
+    rows = stage_extract_rows(raw_extracts)
+    prior = None
+    if path_exists(spark, marks_path):
+        applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
+        rows = rows.where(F.col("loaded_at") > F.lit(applied))
+        prior = spark.read.parquet(hist_path)
+    if rows.isEmpty():
+        return prior
+    history = apply_extracts(rows, prior, strategy)
+    result = replace_table(history.repartition("customer_id"), hist_path)
+    loads = rows.select("loaded_at").distinct()
+    if prior is not None:
+        loads = loads.unionByName(spark.read.parquet(marks_path)).distinct()
+    replace_table(loads.coalesce(1), marks_path, read_back=False)
+    return result.select(*HISTORY_COLUMNS)
+
+
+def run_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history from all monthly extracts, by ``updated_at``."""
+    return maintain_snapshot(
+        spark, Sources(spark, source_dir).raw_subscription_extracts,
+        new_work_dir(spark, "subs-snapshot"),
+    )
+
+
+def run_snapshot_check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history where a change in name, email or status opens a version."""
+    return maintain_snapshot(
+        spark, Sources(spark, source_dir).raw_subscription_extracts,
+        new_work_dir(spark, "subs-snapshot-check"), strategy="check",
+    )
+
+
+def run_snapshot_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    return current_rows(run_snapshot(spark, source_dir))
+
+
+def run_snapshot_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return as_of(run_snapshot(spark, source_dir), SNAPSHOT_AS_OF)

@@ -65,3 +65,50 @@ def incremental_fact(rows: list[dict], lookback_days: int = 3, loads=None) -> di
                 total, max(o["updated_at"] for o in orders),
             )
     return fact
+
+
+def snapshot_history(rows: list[dict], strategy: str = "timestamp") -> list[tuple]:
+    """Apply each extract in order, one at a time, as a snapshot run would.
+
+    ``rows`` are staged extract rows (one per id and extract): customer_id,
+    customer_name, email, subscription_status, updated_at, loaded_at."""
+    by_extract = defaultdict(dict)
+    for r in rows:
+        by_extract[r["loaded_at"]][r["customer_id"]] = r
+    history: list[dict] = []
+    open_row: dict[str, dict] = {}
+    last_close: dict[str, dt.datetime] = {}
+    check = ("customer_name", "email", "subscription_status")
+    for load in sorted(by_extract):
+        extract = by_extract[load]
+        for cid, o in list(open_row.items()):
+            if cid not in extract:
+                o["valid_to"] = load
+                last_close[cid] = load
+                del open_row[cid]
+        for cid, r in extract.items():
+            o = open_row.get(cid)
+            if o is None:
+                if strategy == "check":
+                    start = load
+                elif cid in last_close:
+                    start = max(r["updated_at"], last_close[cid])
+                else:
+                    start = r["updated_at"]
+            else:
+                if strategy == "check":
+                    if all(r[c] == o[c] for c in check):
+                        continue
+                    start = load
+                else:
+                    if not r["updated_at"] > o["updated_at"]:
+                        continue
+                    start = r["updated_at"]
+                o["valid_to"] = start
+                last_close[cid] = start
+            new = {k: r[k] for k in ("customer_id", "customer_name", "email", "subscription_status", "updated_at")}
+            new.update(valid_from=start, valid_to=None)
+            history.append(new)
+            open_row[cid] = new
+    cols = ("customer_id", "customer_name", "email", "subscription_status", "updated_at", "valid_from", "valid_to")
+    return [tuple(h[c] for c in cols) for h in history]
