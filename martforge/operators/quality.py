@@ -180,3 +180,28 @@ def failed_checks(results: DataFrame) -> list[tuple[str, int]]:
         (r["check_name"], r["failures"])
         for r in results.where(F.col("status") != "pass").collect()
     ]
+
+
+def audit_and_publish(
+    df: DataFrame,
+    checks: Sequence[Check],
+    target_path: str,
+    staging_path: str,
+) -> DataFrame:
+    """Write ``df`` to ``staging_path``, run ``checks`` on the staged rows and
+    copy them to ``target_path`` only if every check passes.
+
+    Returns one ``check_name, failures, status`` row per check. When any check
+    fails, the table at ``target_path`` is left exactly as it was. The checks
+    read the staged copy, so the data is computed once and what is published
+    is exactly what was checked.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    results = run_checks(staged, checks)
+    rows = results.collect()
+    summary = spark.createDataFrame(rows, "check_name string, failures bigint, status string")
+    if all(r["status"] == "pass" for r in rows):
+        staged.write.mode("overwrite").parquet(target_path)
+    return summary

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import bucket, cents_to_dollars, full_name, normalize, to_day
-from martforge.operators.quality import Check, ChecksFailed, failed_checks, run_checks
+from martforge.operators.quality import (
+    Check,
+    ChecksFailed,
+    audit_and_publish,
+    failed_checks,
+    run_checks,
+)
 from martforge.operators.versions import current_orders
 from martforge.session import new_work_dir
 from martforge.sources.sinks import publish_table
@@ -118,16 +124,18 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_approx(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def daily_sales_approx(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Daily orders with an approximate count of distinct ordering customers.
 
-    HyperLogLog++ keeps a fixed-size sketch per day instead of every customer
-    id, so the shuffle carries sketches, not ids; ``relative_error`` is the
-    sketch's standard error.
+    Each day keeps a DataSketches HLL sketch of its customer ids instead of
+    the ids themselves, so memory per day is fixed and the shuffle carries
+    sketches. Small days are counted exactly (the sketch stores individual
+    hashes until it fills); with ``lg_config_k=14`` the relative standard
+    error on large days is about 0.8%.
     """
     return orders.groupBy("order_date").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.approx_count_distinct("customer_id", rsd=relative_error).alias(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias(
             "approx_ordering_customers"
         ),
     )
@@ -222,6 +230,21 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[st
     return {"orders": orders, "daily": daily, "dim_customers": dim_table, "checks": checks}
 
 
+def publish_daily_if_clean(
+    spark: SparkSession, source_dir: str, target_path: str, staging_path: str
+) -> DataFrame:
+    """Build daily sales, audit it and publish it only if every check passes."""
+    daily = daily_sales(stg_orders(Sources(spark, source_dir).raw_orders))
+    return audit_and_publish(daily, daily_sales_checks(daily), target_path, staging_path)
+
+
+def run_audited_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "sales-audit")
+    return publish_daily_if_clean(
+        spark, source_dir, f"{work}/fct_daily_sales", f"{work}/_staging_fct_daily_sales"
+    )
+
+
 def run_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full sales build; returns the stored customer dimension."""
     return full_build(spark, source_dir, new_work_dir(spark, "sales"))["dim_customers"]

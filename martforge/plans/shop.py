@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import bucket, cents_to_dollars, flag, surrogate_key, to_day
-from martforge.operators.quality import Check, run_checks
+from martforge.operators.contracts import Contract, enforce
+from martforge.operators.incremental import backfill
+from martforge.operators.quality import Check, ChecksFailed, not_null, run_checks
 from martforge.operators.versions import current_orders
 from martforge.session import new_work_dir
-from martforge.sources.sinks import publish_table
+from martforge.sources.sinks import publish_table, replace_table
 from martforge.sources.tables import Sources
 
 # ---------------------------------------------------------------------------
@@ -343,6 +345,44 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[st
     return out
 
 
+STG_ORDERS_COLUMNS = (
+    ("order_id", "string"), ("location_id", "string"), ("customer_id", "string"),
+    ("subtotal_cents", "bigint"), ("tax_paid_cents", "bigint"), ("order_total_cents", "bigint"),
+    ("subtotal", "decimal(16,2)"), ("tax_paid", "decimal(16,2)"), ("order_total", "decimal(16,2)"),
+    ("order_date", "date"),
+)
+
+
+def add_paid_flag(spark: SparkSession, table_path: str) -> DataFrame:
+    """Backfill ``is_paid`` into the stored order table.
+
+    The column is added as nullable, every row is filled (paid when the
+    total is known and positive) and the table is rewritten; a not-null check
+    must then find nothing, after which the column is required by the
+    table's contract.
+    """
+    stored = spark.read.parquet(table_path)
+    paid = F.coalesce(F.col("order_total_cents") > 0, F.lit(False))
+    filled = replace_table(backfill(stored, "is_paid", paid), table_path)
+    if not not_null(filled, "is_paid").isEmpty():
+        raise ChecksFailed("is_paid still has NULL values after the backfill")
+    required = Contract(
+        name="stg_orders",
+        columns=STG_ORDERS_COLUMNS + (("is_paid", "boolean"),),
+        not_null=("order_id", "is_paid"),
+        primary_key="order_id",
+    )
+    enforce(filled, required)
+    return filled
+
+
+def run_paid_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store staged shop orders, then backfill the ``is_paid`` column."""
+    path = f"{new_work_dir(spark, 'shop-backfill')}/stg_orders"
+    publish_table(stg_orders(Sources(spark, source_dir).raw_orders), path, read_back=False)
+    return add_paid_flag(spark, path)
+
+
 def run_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full shop build; returns the stored customer mart."""
     return full_build(spark, source_dir, new_work_dir(spark, "shop"))["customers"]
@@ -442,6 +482,10 @@ select c.id as customer_id, c.name as customer_name, a.count_lifetime_orders,
 from raw_customers c left join a on c.id = a.customer_id
 """
 
+PAID_FLAG_BACKFILL_SQL = f"""
+select *, coalesce(order_total_cents > 0, false) as is_paid from ({STG_ORDERS_SQL})
+"""
+
 MONEY_IDENTITY_CHECK_SQL = f"""
 select * from ({STG_ORDERS_SQL}) where not (order_total - tax_paid = subtotal)
 """

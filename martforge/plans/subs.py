@@ -38,9 +38,9 @@ from martforge.operators.versions import current_orders
 from martforge.session import new_work_dir
 from martforge.sources.sinks import (
     clustered_write,
+    empty_partitions,
     path_exists,
     publish_table,
-    remove_own_path,
     replace_table,
 )
 from martforge.sources.tables import RAW_SCHEMAS, Sources
@@ -167,8 +167,7 @@ def replace_days(
     start: dt.date,
     end: dt.date,
 ) -> DataFrame:
-    """Recompute whole days ``[start, end)`` of a fact this process stored
-    below ``state_dir`` in the same run.
+    """Recompute whole days ``[start, end)`` of the fact stored below ``state_dir``.
 
     Only the day partitions in the range are rewritten; days the range leaves
     without rows are dropped; other days, stale rows included, are untouched.
@@ -187,8 +186,7 @@ def replace_days(
     if not new_rows.isEmpty():
         replace_table(_clustered(new_rows), fact_path, partition_by=["order_date"],
                       overwrite_partitions_only=True, read_back=False)
-    for day in emptied:
-        remove_own_path(spark, f"{fact_path}/order_date={day.isoformat()}")
+    empty_partitions(spark, fact_path, "order_date", [d.isoformat() for d in emptied])
     return read_fact(spark, state_dir)
 
 

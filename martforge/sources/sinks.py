@@ -136,3 +136,35 @@ def compact_and_analyze(
     )
     spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
     return spark.table(table_name)
+
+
+def empty_partitions(
+    spark: SparkSession, path: str, partition_col: str, values: Sequence[object]
+) -> None:
+    """Remove every row of the listed partitions of the Parquet table at ``path``.
+
+    The table is registered as an external table for the duration of the call
+    and each partition is overwritten with an empty query, so Spark's own
+    partition overwrite clears it; dropping the registration keeps the data.
+    """
+    if not values:
+        return
+    schema = spark.read.parquet(path).schema
+    name = f"_partition_edit_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name != partition_col]
+    part_type = schema[partition_col].dataType.simpleString()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}, `{partition_col}` {part_type}) USING parquet "
+        f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{value}') "
+                f"SELECT {nothing} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
