@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,24 +162,38 @@ FACT_COLUMNS = (
 )
 
 
+@dataclass
+class Replay:
+    fact: DataFrame
+    replaced: DataFrame
+    cached: list[DataFrame]
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+
+
 def replay_loads(
     versions: DataFrame,
     prior_fact: DataFrame | None,
     applied_through: dt.datetime | None,
     lookback_days: int = 3,
-) -> tuple[DataFrame, DataFrame]:
+) -> Replay:
     """Apply every pending load of an order log to the daily fact at once.
 
     ``versions`` holds staged order rows ``order_id, customer_id, order_date,
-    gross_amount_usd, updated_at, loaded_at`` for every load so far (earlier
-    loads are needed to know each order's current version). Loads with
+    gross_amount_usd, updated_at, loaded_at`` (and optionally ``tie_break``,
+    which orders rows loaded twice with the same ``updated_at``) for every
+    load so far (earlier loads are needed to know each order's current
+    version). Loads with
     ``loaded_at`` after ``applied_through`` are pending and are applied in
     ascending order; ``prior_fact`` is the fact after ``applied_through``, or
     None when nothing has run (the first load then takes every order).
 
-    Returns ``(fact, replaced)``: the fact after the last pending load, and
-    the pending loads' replaced rows (the rows that are new or changed), so a
-    caller can rewrite only the partitions they touch.
+    Returns a ``Replay``: the fact after the last pending load, and the
+    pending loads' replaced rows (new or changed), so a caller can rewrite
+    only the partitions they touch. The per-order version table is persisted
+    while the caller writes; call ``release()`` afterwards.
 
     How it equals the load-by-load loop: load k's source holds, per order,
     the version current at k. A row loaded at k becomes current iff its
@@ -190,7 +206,17 @@ def replay_loads(
     current at j*, the last load <= K(d) at which it had any order; a key
     with no such load keeps its prior row.
     """
-    spark = versions.sparkSession
+    first_run = prior_fact is None
+    prior_max = None
+    if not first_run:
+        prior_max = prior_fact.agg(F.max("order_date").alias("m")).first()["m"]
+    if prior_max is not None:
+        # Every key a pending load can touch lies on or after the first
+        # cutoff, so only orders with a version there matter (with their
+        # whole history, which decides which version is current).
+        lower = prior_max - dt.timedelta(days=lookback_days)
+        active = versions.where(F.col("order_date") >= F.lit(lower)).select("order_id").distinct()
+        versions = versions.join(active, "order_id", "left_semi")
     pending = F.col("loaded_at") > F.lit(applied_through) if applied_through else F.lit(True)
 
     # 1. Index the pending loads 1..n; everything already applied is load 0.
@@ -201,10 +227,20 @@ def replay_loads(
         "k", F.coalesce(F.col("k"), F.lit(0))
     )
 
-    # 2. Per order and load, the newest version (load 0 = state before the batch).
-    per_load = latest_version(indexed, ["order_id", "k"], ["updated_at", "loaded_at"])
-
-    # 3. Versions that become current at their load, and until which load.
+    # 2. Per order and load, the newest version (load 0 = state before the
+    # batch); 3. versions that become current at their load, and until which
+    # load. Both windows run on one shuffle by order id.
+    ties = [F.col("tie_break").asc_nulls_first()] if "tie_break" in versions.columns else []
+    by_order_load = Window.partitionBy("order_id", "k").orderBy(
+        F.col("updated_at").desc(), F.col("loaded_at").desc(), *ties,
+        F.col("customer_id").asc_nulls_first(), F.col("order_date").asc_nulls_first(),
+        F.col("gross_amount_usd").asc_nulls_first(),
+    )
+    per_load = (
+        indexed.repartition("order_id")
+        .withColumn("_r", F.row_number().over(by_order_load))
+        .where("_r = 1")
+    )
     by_order = Window.partitionBy("order_id").orderBy("k")
     earlier = by_order.rowsBetween(Window.unboundedPreceding, -1)
     effective = per_load.withColumn("_prev", F.max("updated_at").over(earlier)).where(
@@ -215,13 +251,10 @@ def replay_loads(
         effective.withColumn("e", F.coalesce(F.lead("k").over(by_order), F.lit(_OPEN_END)))
         .select("order_id", "customer_id", "order_date", "gross_amount_usd", "updated_at",
                 F.col("k").alias("s"), "e")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     # 4. Cutoff of each pending load from the fact's newest date before it.
-    prior_max = None
-    if prior_fact is not None:
-        prior_max = prior_fact.agg(F.max("order_date").alias("m")).first()["m"]
-    first_run = prior_fact is None
     starts = (
         effective.where(F.col("s") >= 1)
         .groupBy("s")
@@ -240,8 +273,9 @@ def replay_loads(
     cut = cut.select("k", cutoff.alias("c"))
 
     # 5. K(d): the last pending load whose cutoff admits day d (cutoffs never
-    # decrease). Computed over the small union of cutoffs and distinct days.
-    days = effective.select("order_date").distinct()
+    # decrease). Computed over the small union of cutoffs and days; both are
+    # bounded by the calendar, not by data volume.
+    days = versions.select("order_date").distinct()
     events = cut.select(F.col("c").alias("_d"), "k", F.lit(0).alias("_t")).unionByName(
         days.select(F.col("order_date").alias("_d"), F.lit(None).cast("int").alias("k"),
                     F.lit(1).alias("_t"))
@@ -255,27 +289,23 @@ def replay_loads(
         .select(F.col("_d").alias("order_date"), "K")
     )
 
-    # 6. For each key, the last admitted load with orders, then its aggregate.
-    relevant = (
+    # 6. For each key, the last admitted load with orders (j), then the
+    # aggregate of the versions current at j. The window and the aggregate
+    # share one shuffle by key.
+    by_key = Window.partitionBy("customer_id", "order_date")
+    current_at_j = (
         effective.join(F.broadcast(admitted), "order_date")
         .where((F.greatest(F.col("s"), F.lit(1)) <= F.col("K")) & (F.col("e") > 1))
-        .withColumn("_cand", F.least(F.col("e") - 1, F.col("K")))
-    )
-    last_load = relevant.groupBy("customer_id", "order_date").agg(F.max("_cand").alias("_j"))
-    lj = last_load.select(
-        F.col("customer_id").alias("_lc"), F.col("order_date").alias("_ld"), "_j"
-    )
-    cond = relevant["customer_id"].eqNullSafe(lj["_lc"]) & (relevant["order_date"] == lj["_ld"])
-    current_at_j = relevant.join(lj, cond, "inner").where(
-        (F.col("s") <= F.col("_j")) & (F.col("e") > F.col("_j"))
+        .withColumn("_j", F.max(F.least(F.col("e") - 1, F.col("K"))).over(by_key))
+        .where((F.col("s") <= F.col("_j")) & (F.col("e") > F.col("_j")))
     )
     replaced = daily_customer_orders(current_at_j)
 
-    if prior_fact is None:
-        return replaced, replaced
+    if first_run:
+        return Replay(replaced, replaced, [effective])
     kept = prior_fact.join(replaced.select("customer_order_key"), "customer_order_key", "left_anti")
     fact = kept.unionByName(replaced, allowMissingColumns=True)
-    return fact, replaced
+    return Replay(fact, replaced, [effective])
 
 
 def replace_range(

@@ -76,6 +76,9 @@ def order_versions(raw_orders: DataFrame) -> DataFrame:
         cents_to_dollars("order_total", 28, 6).alias("gross_amount_usd"),
         "updated_at",
         "loaded_at",
+        # same choice among same-time copies as the current-version staging
+        F.struct("customer", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total",
+                 "status", "payment_method").alias("tie_break"),
     )
 
 
@@ -109,9 +112,15 @@ def _fact_columns(df: DataFrame) -> DataFrame:
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Range-cluster by day and customer: each day's partition folder gets
-    files sorted by customer, and a large day spreads over several tasks."""
-    return df.repartitionByRange("order_date", "customer_id").sortWithinPartitions(
+    """Spread rows over writers by day and sort each day by customer.
+
+    The rebalance hint asks adaptive execution for the session's shuffle
+    partition count and lets it split a day that is larger than the advisory
+    partition size, so one huge day is written by several tasks instead of
+    one; each day's files come out sorted by customer.
+    """
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", writers, "order_date").sortWithinPartitions(
         "order_date", "customer_id"
     )
 
@@ -140,23 +149,25 @@ def maintain_daily_fact(
     applied = None
     if prior is not None:
         applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-    pending_loads = versions.select("loaded_at").distinct()
-    if applied is not None:
-        pending_loads = pending_loads.where(F.col("loaded_at") > F.lit(applied))
-    if pending_loads.isEmpty():
-        return prior
-    fact, replaced = replay_loads(versions, prior, applied, lookback_days)
+        pending_loads = versions.where(F.col("loaded_at") > F.lit(applied)).select("loaded_at")
+        if pending_loads.isEmpty():
+            return prior
+    replay = replay_loads(versions, prior, applied, lookback_days)
     if prior is None:
-        publish_table(_clustered(fact), fact_path, partition_by=["order_date"], read_back=False)
+        publish_table(_clustered(replay.fact), fact_path, partition_by=["order_date"],
+                      read_back=False)
     else:
-        touched_days = replaced.select("order_date").distinct()
-        rewritten = fact.join(F.broadcast(touched_days), "order_date", "left_semi")
+        touched_days = replay.replaced.select("order_date").distinct()
+        rewritten = replay.fact.join(F.broadcast(touched_days), "order_date", "left_semi")
         replace_table(_clustered(rewritten), fact_path, partition_by=["order_date"],
                       overwrite_partitions_only=True, read_back=False)
+    replay.release()
     all_loads = versions.select("loaded_at").distinct()
-    if applied is not None:
+    if applied is None:
+        publish_table(all_loads.coalesce(1), marks_path, read_back=False)
+    else:
         all_loads = all_loads.unionByName(spark.read.parquet(marks_path)).distinct()
-    replace_table(all_loads.coalesce(1), marks_path, read_back=False)
+        replace_table(all_loads.coalesce(1), marks_path, read_back=False)
     return read_fact(spark, state_dir)
 
 

@@ -75,7 +75,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
