@@ -61,28 +61,27 @@ def check_constraints(df: DataFrame, contract: Contract) -> DataFrame:
     """One row per constraint: ``constraint_name, failures, status``.
 
     Not-null failures are rows with NULL in the column. Primary-key failures
-    are rows whose key is NULL or shared with another row. The not-null
-    counts come from one aggregate over the table; the key check adds one
-    grouped count that is combined on the map side before shuffling.
+    are rows whose key is NULL or shared with another row. Everything is
+    counted in one aggregation: per key, the row count and the NULL counts
+    (combined map-side), then one total per constraint.
     """
-    parts: list[DataFrame] = []
     cols = list(contract.not_null)
-    if cols:
-        fused = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
-        args = ", ".join(f"'not_null_{c}', c{i}" for i, c in enumerate(cols))
-        parts.append(fused.selectExpr(f"stack({len(cols)}, {args}) as (constraint_name, failures)"))
-    if contract.primary_key:
-        pk = contract.primary_key
-        counts = df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n"))
-        failures = counts.agg(
+    pk = contract.primary_key
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)]
+    names = [f"not_null_{c}" for c in cols]
+    if pk:
+        per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n"), *nulls)
+        totals = per_key.agg(
+            *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).alias(f"c{i}") for i in range(len(cols))],
             F.coalesce(
                 F.sum(F.when(F.col(pk).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)
-            ).alias("failures")
+            ).alias(f"c{len(cols)}"),
         )
-        parts.append(failures.select(F.lit(f"primary_key_{pk}").alias("constraint_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        names.append(f"primary_key_{pk}")
+    else:
+        totals = df.agg(*nulls)
+    args = ", ".join(f"'{n}', c{i}" for i, n in enumerate(names))
+    out = totals.selectExpr(f"stack({len(names)}, {args}) as (constraint_name, failures)")
     return out.select(
         "constraint_name",
         F.col("failures").cast("bigint").alias("failures"),
@@ -98,18 +97,22 @@ def conform(df: DataFrame, contract: Contract) -> DataFrame:
 def enforce(df: DataFrame, contract: Contract) -> None:
     """Raise ``ContractViolation`` unless ``df`` matches the schema and every
     constraint holds. Only a handful of summary rows reach the driver."""
-    schema_problems = check_schema(df, contract).collect()
-    if schema_problems:
-        raise ContractViolation(
-            f"{contract.name}: schema differs: {[tuple(r) for r in schema_problems]}"
-        )
-    failing = [
-        (r["constraint_name"], r["failures"])
-        for r in check_constraints(df, contract).where("status = 'fail'").collect()
-    ]
-    if failing:
-        raise ContractViolation(f"{contract.name}: constraints fail: {failing}")
-
-
-def contract_columns(columns: Sequence[tuple[str, str]]) -> tuple[tuple[str, str], ...]:
-    return tuple((n, t) for n, t in columns)
+    enforce_all([(df, contract)])
+
+
+def enforce_all(tables: Sequence[tuple[DataFrame, Contract]]) -> None:
+    """Enforce several contracts; schemas are compared without reading data
+    and each table's constraints are counted in one aggregation."""
+    for df, contract in tables:
+        schema_problems = check_schema(df, contract).collect()
+        if schema_problems:
+            raise ContractViolation(
+                f"{contract.name}: schema differs: {[tuple(r) for r in schema_problems]}"
+            )
+    for df, contract in tables:
+        failing = [
+            (r["constraint_name"], r["failures"])
+            for r in check_constraints(df, contract).where("status = 'fail'").collect()
+        ]
+        if failing:
+            raise ContractViolation(f"{contract.name}: constraints fail: {failing}")

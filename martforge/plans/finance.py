@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import cents_to_dollars, flag, normalize, safe_ratio, surrogate_key
-from martforge.operators.contracts import Contract, check_constraints, check_schema, conform, enforce
+from martforge.operators.contracts import (
+    Contract,
+    ContractViolation,
+    check_constraints,
+    check_schema,
+    conform,
+)
 from martforge.operators.reconcile import reconcile_rows, reconcile_summary
 from martforge.operators.versions import current_transactions
 from martforge.session import new_work_dir
@@ -187,7 +193,18 @@ def publish_contracted(daily: DataFrame, target_dir: str) -> dict[str, DataFrame
     v2 = revenue_v2(contracted)
     for df, contract in ((contracted, REVENUE_CONTRACT), (v1, REVENUE_V1_CONTRACT),
                          (v2, REVENUE_V2_CONTRACT)):
-        enforce(df, contract)
+        schema_problems = check_schema(df, contract).collect()
+        if schema_problems:
+            raise ContractViolation(f"{contract.name}: schema differs: {schema_problems}")
+    # The three versions hold the same rows and key, and v2 carries every
+    # constrained column of all three (net under its new name), so one
+    # aggregation over v2 checks every version's not-null and key constraints.
+    failing = [
+        (r["constraint_name"], r["failures"])
+        for r in check_constraints(v2, REVENUE_V2_CONTRACT).where("status = 'fail'").collect()
+    ]
+    if failing:
+        raise ContractViolation(f"revenue contracts fail: {failing}")
     return {
         "daily": staged,
         "revenue": publish_table(contracted, f"{target_dir}/fct_revenue"),

@@ -37,6 +37,7 @@ from martforge.operators.reconcile import compare_relations, row_count_parity
 from martforge.operators.versions import current_orders
 from martforge.session import new_work_dir
 from martforge.sources.sinks import (
+    by_partition,
     clustered_write,
     empty_partitions,
     path_exists,
@@ -112,17 +113,8 @@ def _fact_columns(df: DataFrame) -> DataFrame:
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Spread rows over writers by day and sort each day by customer.
-
-    The rebalance hint asks adaptive execution for the session's shuffle
-    partition count and lets it split a day that is larger than the advisory
-    partition size, so one huge day is written by several tasks instead of
-    one; each day's files come out sorted by customer.
-    """
-    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.hint("rebalance", writers, "order_date").sortWithinPartitions(
-        "order_date", "customer_id"
-    )
+    """Day partitions written in parallel, each day's files sorted by customer."""
+    return by_partition(df, "order_date", "customer_id")
 
 
 def read_fact(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -399,6 +391,10 @@ qualify row_number() over (partition by id order by updated_at desc, loaded_at d
 # Type 2 history of subscribing customers
 
 SNAPSHOT_AS_OF = dt.datetime(2026, 1, 15)
+HISTORY_SCHEMA = (
+    "customer_id string, customer_name string, email string, subscription_status string, "
+    "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 
 def maintain_snapshot(

@@ -168,3 +168,17 @@ def empty_partitions(
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def by_partition(df: DataFrame, partition_col: str, *sort_cols: str) -> DataFrame:
+    """Arrange ``df`` for a write partitioned by ``partition_col``.
+
+    A rebalance hint asks adaptive execution for the session's shuffle
+    partition count of writers, hashed by the partition column; a partition
+    value larger than the advisory size is split over several writers, so a
+    huge day never lands on one task. Files come out sorted by ``sort_cols``.
+    """
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", writers, partition_col).sortWithinPartitions(
+        partition_col, *sort_cols
+    )

@@ -34,9 +34,15 @@ def apply_complete_loads(spark: SparkSession, landing: str, state_dir: str, fina
 def maintain_fact_from_stream(
     spark: SparkSession, source_dir: str, file_pattern: str, state_dir: str,
     max_files_per_trigger: int | None = None,
+    input_complete: bool = False,
 ) -> DataFrame:
-    """Land arriving order files under their batch ids, apply completed loads
-    after each batch, and apply the rest once all input is consumed."""
+    """Land arriving order files under their batch ids and apply completed
+    loads after each batch.
+
+    The newest load may still be arriving, so it is applied only once a later
+    load appears, or at the end of this run when the caller declares the
+    input finished (``input_complete``).
+    """
     landing = f"{state_dir}/landed_orders"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -45,11 +51,14 @@ def maintain_fact_from_stream(
 
     run_available(spark, source_dir, file_pattern, RAW_SCHEMAS["raw_orders"], f"{state_dir}/_checkpoint",
                   process, max_files_per_trigger)
-    apply_complete_loads(spark, landing, f"{state_dir}/fact", final=True)
+    if input_complete:
+        apply_complete_loads(spark, landing, f"{state_dir}/fact", final=True)
     return subs.read_fact(spark, f"{state_dir}/fact")
 
 
 def run_daily_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the finished order table and maintain the fact from it."""
     return maintain_fact_from_stream(
-        spark, source_dir, "raw_orders.parquet", new_work_dir(spark, "orders-stream")
+        spark, source_dir, "raw_orders.parquet", new_work_dir(spark, "orders-stream"),
+        input_complete=True,
     )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from martforge.plans import finance
 from martforge.session import new_work_dir
-from martforge.sources.sinks import empty_partitions, path_exists, publish_table, replace_table
+from martforge.sources.sinks import (
+    by_partition,
+    empty_partitions,
+    path_exists,
+    publish_table,
+    replace_table,
+)
 from martforge.sources.tables import RAW_SCHEMAS
 from martforge.streaming.landing import land_batch, read_landed, run_available
 
@@ -52,7 +58,8 @@ def refresh_touched_days(
         touched, DAY_KEY, "left_semi"
     )
     if not path_exists(spark, revenue_path):
-        publish_table(recomputed, revenue_path, partition_by=["transaction_date"], read_back=False)
+        publish_table(by_partition(recomputed, "transaction_date", "customer_id"), revenue_path,
+                      partition_by=["transaction_date"], read_back=False)
         return
     old = spark.read.parquet(revenue_path)
     touched_dates = touched.select("transaction_date").distinct()
@@ -63,7 +70,8 @@ def refresh_touched_days(
         for r in touched_dates.join(new_days.select("transaction_date").distinct(),
                                     "transaction_date", "left_anti").collect()
     ]
-    replace_table(new_days, revenue_path, partition_by=["transaction_date"],
+    replace_table(by_partition(new_days, "transaction_date", "customer_id"), revenue_path,
+                  partition_by=["transaction_date"],
                   overwrite_partitions_only=True, read_back=False)
     empty_partitions(spark, revenue_path, "transaction_date", emptied)
 
