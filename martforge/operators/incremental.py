@@ -228,19 +228,16 @@ def replay_loads(
     )
 
     # 2. Per order and load, the newest version (load 0 = state before the
-    # batch); 3. versions that become current at their load, and until which
-    # load. Both windows run on one shuffle by order id.
+    # batch). Spark keeps a per-partition top-1 before the shuffle, so many
+    # copies of one order cost one row per map task.
     ties = [F.col("tie_break").asc_nulls_first()] if "tie_break" in versions.columns else []
     by_order_load = Window.partitionBy("order_id", "k").orderBy(
         F.col("updated_at").desc(), F.col("loaded_at").desc(), *ties,
         F.col("customer_id").asc_nulls_first(), F.col("order_date").asc_nulls_first(),
         F.col("gross_amount_usd").asc_nulls_first(),
     )
-    per_load = (
-        indexed.repartition("order_id")
-        .withColumn("_r", F.row_number().over(by_order_load))
-        .where("_r = 1")
-    )
+    per_load = indexed.withColumn("_r", F.row_number().over(by_order_load)).where("_r = 1")
+    # 3. Versions that become current at their load, and until which load.
     by_order = Window.partitionBy("order_id").orderBy("k")
     earlier = by_order.rowsBetween(Window.unboundedPreceding, -1)
     effective = per_load.withColumn("_prev", F.max("updated_at").over(earlier)).where(
@@ -290,14 +287,21 @@ def replay_loads(
     )
 
     # 6. For each key, the last admitted load with orders (j), then the
-    # aggregate of the versions current at j. The window and the aggregate
-    # share one shuffle by key.
-    by_key = Window.partitionBy("customer_id", "order_date")
-    current_at_j = (
+    # aggregate of the versions current at j. j comes from an aggregate that
+    # is combined map-side; joining it back is a many-to-one join on the key,
+    # which adaptive execution splits when one customer-day is very large.
+    relevant = (
         effective.join(F.broadcast(admitted), "order_date")
         .where((F.greatest(F.col("s"), F.lit(1)) <= F.col("K")) & (F.col("e") > 1))
-        .withColumn("_j", F.max(F.least(F.col("e") - 1, F.col("K"))).over(by_key))
-        .where((F.col("s") <= F.col("_j")) & (F.col("e") > F.col("_j")))
+        .withColumn("_cand", F.least(F.col("e") - 1, F.col("K")))
+    )
+    last_load = relevant.groupBy("customer_id", "order_date").agg(F.max("_cand").alias("_j"))
+    lj = last_load.select(
+        F.col("customer_id").alias("_lc"), F.col("order_date").alias("_ld"), "_j"
+    )
+    cond = relevant["customer_id"].eqNullSafe(lj["_lc"]) & (relevant["order_date"] == lj["_ld"])
+    current_at_j = relevant.join(lj, cond, "inner").where(
+        (F.col("s") <= F.col("_j")) & (F.col("e") > F.col("_j"))
     )
     replaced = daily_customer_orders(current_at_j)
 

@@ -31,12 +31,41 @@ def latest_version(
     ).drop("_version_rank")
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
+def _needed(df: DataFrame, keep: Sequence[str] | None, always: Sequence[str]) -> DataFrame:
+    if keep is None:
+        return df
+    wanted = set(keep) | set(always)
+    return df.select(*[c for c in df.columns if c in wanted])
+
+
+def current_orders(raw_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version of every order: newest ``updated_at``, then newest
-    ``loaded_at``; remaining ties (same version loaded twice) count once."""
-    return latest_version(raw_orders, "id", ["updated_at", "loaded_at"])
+    ``loaded_at``; remaining ties (the same version loaded twice) count once.
+
+    With ``columns``, only those raw columns are read and ties are broken on
+    them, so Parquet column pruning still applies.
+    """
+    order = ["updated_at", "loaded_at"]
+    return latest_version(_needed(raw_orders, columns, ["id", *order]), "id", order)
 
 
-def current_transactions(raw_transactions: DataFrame) -> DataFrame:
+def current_transactions(
+    raw_transactions: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Latest version of every transaction by ``updated_at``; ties count once."""
-    return latest_version(raw_transactions, "transaction_id", ["updated_at"])
+    keep = _needed(raw_transactions, columns, ["transaction_id", "updated_at"])
+    return latest_version(keep, "transaction_id", ["updated_at"])
+
+
+def current_versions_sql(
+    table: str, key: str, order_by: Sequence[str], columns: Sequence[str]
+) -> str:
+    """The same choice in SQL (DuckDB): ``columns`` are the table's columns
+    in order; the newest ``order_by`` wins, ties go to the first row by the
+    other columns with NULL first."""
+    rest = [c for c in columns if c != key and c not in order_by]
+    ordering = [f"{c} desc" for c in order_by] + [f"{c} asc nulls first" for c in rest]
+    return (
+        f"select {', '.join(columns)} from {table} qualify row_number() over "
+        f"(partition by {key} order by {', '.join(ordering)}) = 1"
+    )

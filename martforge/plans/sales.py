@@ -20,7 +20,7 @@ from martforge.operators.quality import (
     failed_checks,
     run_checks,
 )
-from martforge.operators.versions import current_orders
+from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
 from martforge.sources.sinks import publish_table
 from martforge.sources.tables import Sources
@@ -28,6 +28,9 @@ from martforge.sources.tables import Sources
 ORDER_STATUSES = ("completed", "returned", "pending", "cancelled")
 CUSTOMER_TIERS = ("Gold", "Silver", "Bronze", "Prospect")
 
+# Raw order columns the staged orders use (current versions read only these).
+ORDER_COLUMNS_USED = ('customer', 'ordered_at', 'order_total', 'status', 'payment_method')
+
 # ---------------------------------------------------------------------------
 # Staging
 
@@ -45,7 +48,7 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
-    orders = current_orders(raw_orders)
+    orders = current_orders(raw_orders, ORDER_COLUMNS_USED)
     return orders.select(
         F.col("id").alias("order_id"),
         F.col("customer").alias("customer_id"),
@@ -253,14 +256,10 @@ def run_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
-CURRENT_ORDERS_SQL = """
-select * from raw_orders
-qualify row_number() over (
-    partition by id
-    order by updated_at desc, loaded_at desc, customer nulls first, store_id nulls first,
-             ordered_at nulls first, subtotal nulls first, tax_paid nulls first,
-             order_total nulls first, status nulls first, payment_method nulls first) = 1
-"""
+CURRENT_ORDERS_SQL = current_versions_sql(
+    "raw_orders", "id", ["updated_at", "loaded_at"],
+    ['id', 'customer', 'ordered_at', 'order_total', 'status', 'payment_method', 'updated_at', 'loaded_at'],
+)
 
 STG_ORDERS_SQL = f"""
 select id as order_id, customer as customer_id, cast(ordered_at as date) as order_date,

@@ -15,11 +15,14 @@ from martforge.functions.columns import bucket, cents_to_dollars, flag, surrogat
 from martforge.operators.contracts import Contract, enforce
 from martforge.operators.incremental import backfill
 from martforge.operators.quality import Check, ChecksFailed, not_null, run_checks
-from martforge.operators.versions import current_orders
+from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
 from martforge.sources.sinks import publish_table, replace_table
 from martforge.sources.tables import Sources
 
+# Raw order columns the staged orders use (current versions read only these).
+ORDER_COLUMNS_USED = ('customer', 'store_id', 'ordered_at', 'subtotal', 'tax_paid', 'order_total')
+
 # ---------------------------------------------------------------------------
 # Staging
 
@@ -47,7 +50,7 @@ def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Current version of each order, cents kept and dollars added."""
-    orders = current_orders(raw_orders)
+    orders = current_orders(raw_orders, ORDER_COLUMNS_USED)
     return orders.select(
         F.col("id").alias("order_id"),
         F.col("store_id").alias("location_id"),
@@ -131,31 +134,37 @@ def customer_order_sequence(orders: DataFrame) -> DataFrame:
     """Number each customer's orders 1, 2, ... by order date, ties by order id.
 
     A single busy account (a walk-in guest) can own a large share of all
-    orders, so the numbering is split by day: a small per-customer running
-    count of earlier days' orders, plus a row number within one
-    customer-day. No task ever has to sort all of one customer's orders.
-    NULL customers are numbered together.
+    orders, so no task sorts all of one customer's orders. Orders are split
+    into slices by day and by the first two characters of the order id;
+    because a prefix slice keeps the order of the ids inside it, a number is
+    the count of the customer's orders in earlier slices (a running sum over
+    a small per-customer table of slice counts) plus the row number within
+    the slice. NULL customers are numbered together.
     """
-    per_day = orders.groupBy("customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("_day_orders")
+    sliced = orders.withColumn("_slice", F.substring("order_id", 1, 2))
+    per_slice = sliced.groupBy("customer_id", "order_date", "_slice").agg(
+        F.count(F.lit(1)).alias("_slice_orders")
     )
-    days = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
+    earlier = Window.partitionBy("customer_id").orderBy("order_date", "_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_day.select(
+    offsets = per_slice.select(
         F.col("customer_id").alias("_cust"),
         F.col("order_date").alias("_day"),
-        F.coalesce(F.sum("_day_orders").over(days), F.lit(0)).alias("_before"),
+        F.col("_slice").alias("_sl"),
+        F.coalesce(F.sum("_slice_orders").over(earlier), F.lit(0)).alias("_before"),
     )
-    within_day = Window.partitionBy("customer_id", "order_date").orderBy("order_id")
-    numbered = orders.withColumn("_in_day", F.row_number().over(within_day))
-    cond = numbered["customer_id"].eqNullSafe(offsets["_cust"]) & (
-        numbered["order_date"].eqNullSafe(offsets["_day"])
+    within = Window.partitionBy("customer_id", "order_date", "_slice").orderBy("order_id")
+    numbered = sliced.withColumn("_in_slice", F.row_number().over(within))
+    cond = (
+        numbered["customer_id"].eqNullSafe(offsets["_cust"])
+        & numbered["order_date"].eqNullSafe(offsets["_day"])
+        & numbered["_slice"].eqNullSafe(offsets["_sl"])
     )
     return (
         numbered.join(offsets, cond, "left")
-        .withColumn("customer_order_number", (F.col("_before") + F.col("_in_day")).cast("int"))
-        .drop("_cust", "_day", "_before", "_in_day")
+        .withColumn("customer_order_number", (F.col("_before") + F.col("_in_slice")).cast("int"))
+        .drop("_cust", "_day", "_sl", "_before", "_in_slice", "_slice")
     )
 
 
@@ -391,14 +400,10 @@ def run_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
-CURRENT_ORDERS_SQL = """
-select * from raw_orders
-qualify row_number() over (
-    partition by id
-    order by updated_at desc, loaded_at desc, customer nulls first, store_id nulls first,
-             ordered_at nulls first, subtotal nulls first, tax_paid nulls first,
-             order_total nulls first, status nulls first, payment_method nulls first) = 1
-"""
+CURRENT_ORDERS_SQL = current_versions_sql(
+    "raw_orders", "id", ["updated_at", "loaded_at"],
+    ['id', 'customer', 'store_id', 'ordered_at', 'subtotal', 'tax_paid', 'order_total', 'updated_at', 'loaded_at'],
+)
 
 STG_ORDERS_SQL = f"""
 select id as order_id, store_id as location_id, customer as customer_id,

@@ -34,7 +34,7 @@ from martforge.operators.incremental import (
     replay_loads,
 )
 from martforge.operators.reconcile import compare_relations, row_count_parity
-from martforge.operators.versions import current_orders
+from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
 from martforge.sources.sinks import (
     by_partition,
@@ -51,13 +51,16 @@ REPLACE_RANGE_END = dt.date(2026, 4, 1)
 APPEND_SPLIT_DATE = dt.date(2026, 1, 1)
 FACT_BUCKETS = 16
 
+# Raw order columns the staged orders use (current versions read only these).
+ORDER_COLUMNS_USED = ('customer', 'ordered_at', 'order_total', 'status')
+
 # ---------------------------------------------------------------------------
 # Staging
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Current order versions with declared types; status kept as given."""
-    orders = current_orders(raw_orders)
+    orders = current_orders(raw_orders, ORDER_COLUMNS_USED)
     return orders.select(
         F.col("id").alias("order_id"),
         F.col("customer").alias("customer_id"),
@@ -78,8 +81,7 @@ def order_versions(raw_orders: DataFrame) -> DataFrame:
         "updated_at",
         "loaded_at",
         # same choice among same-time copies as the current-version staging
-        F.struct("customer", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total",
-                 "status", "payment_method").alias("tie_break"),
+        F.struct(*ORDER_COLUMNS_USED).alias("tie_break"),
     )
 
 
@@ -330,14 +332,10 @@ def run_latest_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
-CURRENT_ORDERS_SQL = """
-select * from raw_orders
-qualify row_number() over (
-    partition by id
-    order by updated_at desc, loaded_at desc, customer nulls first, store_id nulls first,
-             ordered_at nulls first, subtotal nulls first, tax_paid nulls first,
-             order_total nulls first, status nulls first, payment_method nulls first) = 1
-"""
+CURRENT_ORDERS_SQL = current_versions_sql(
+    "raw_orders", "id", ["updated_at", "loaded_at"],
+    ['id', 'customer', 'ordered_at', 'order_total', 'status', 'updated_at', 'loaded_at'],
+)
 
 STG_ORDERS_SQL = f"""
 select id as order_id, customer as customer_id, cast(ordered_at as date) as order_date,
