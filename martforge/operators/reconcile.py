@@ -81,6 +81,21 @@ def reconcile_summary(rows: DataFrame, tolerance: str = "0.01") -> DataFrame:
     ).select("match_status", F.col("row_count").cast("bigint"))
 
 
+def reconcile_by(rows: DataFrame, by: str, tolerance: str = "0.01") -> DataFrame:
+    """The four reconciliation counts per value of ``by`` (for example the
+    revenue date), to show where the two systems drift apart."""
+    s = F.col("source")
+    return rows.groupBy(by).agg(
+        F.count_if(s == "in_legacy_only").alias("in_legacy_only"),
+        F.count_if(s == "in_new_only").alias("in_new_only"),
+        F.count_if(s == "in_both").alias("in_both"),
+        F.count_if(
+            (s == "in_both")
+            & differs("legacy_net_revenue_usd", "new_net_revenue_usd", tolerance)
+        ).alias("value_discrepancies"),
+    )
+
+
 def compare_relations(a: DataFrame, b: DataFrame) -> DataFrame:
     """Whole-row parity of two tables with the same columns.
 

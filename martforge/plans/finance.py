@@ -20,7 +20,7 @@ from martforge.operators.contracts import (
     check_schema,
     conform,
 )
-from martforge.operators.reconcile import reconcile_rows, reconcile_summary
+from martforge.operators.reconcile import reconcile_by, reconcile_rows, reconcile_summary
 from martforge.operators.versions import current_transactions
 from martforge.session import new_work_dir
 from martforge.sources.sinks import publish_table
@@ -263,6 +263,13 @@ def run_reconcile_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     return legacy_reconciliation_rows(src.legacy_revenue_summary, _daily(spark, source_dir))
 
 
+def run_reconcile_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciliation status counts per revenue date."""
+    src = Sources(spark, source_dir)
+    rows = legacy_reconciliation_rows(src.legacy_revenue_summary, _daily(spark, source_dir))
+    return reconcile_by(rows, "transaction_date")
+
+
 def run_reconcile_negated_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return reconcile_summary(
@@ -389,3 +396,14 @@ union all select 'value_discrepancies', cast(count(*) filter (where source = 'in
 RECONCILE_DETAIL_SQL = _reconcile_detail_sql(DAILY_REVENUE_SQL)
 RECONCILE_SUMMARY_SQL = _reconcile_summary_sql(DAILY_REVENUE_SQL)
 RECONCILE_SUMMARY_NEGATED_REFUNDS_SQL = _reconcile_summary_sql(DAILY_REVENUE_NEGATED_REFUNDS_SQL)
+
+RECONCILE_BY_DAY_SQL = f"""
+select transaction_date,
+       cast(count(*) filter (where source = 'in_legacy_only') as bigint) as in_legacy_only,
+       cast(count(*) filter (where source = 'in_new_only') as bigint) as in_new_only,
+       cast(count(*) filter (where source = 'in_both') as bigint) as in_both,
+       cast(count(*) filter (where source = 'in_both' and abs(revenue_diff) > 0.01) as bigint)
+           as value_discrepancies
+from ({RECONCILE_DETAIL_SQL})
+group by transaction_date
+"""

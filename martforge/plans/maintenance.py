@@ -41,3 +41,7 @@ def run_compact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return compact_table(
         spark, stored, name, f"{work}/{name}", "order_id", files_for(spark, stored)
     )
+
+
+# Reference SQL (DuckDB): compaction changes files, not rows.
+COMPACTED_ORDER_ITEMS_SQL = "select id, order_id, sku from raw_order_items"

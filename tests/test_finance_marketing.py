@@ -16,6 +16,7 @@ CASES = [
     (finance.run_legacy_reconciliation, finance.RECONCILE_SUMMARY_SQL),
     (finance.run_reconcile_detail, finance.RECONCILE_DETAIL_SQL),
     (finance.run_reconcile_negated_refunds, finance.RECONCILE_SUMMARY_NEGATED_REFUNDS_SQL),
+    (finance.run_reconcile_by_day, finance.RECONCILE_BY_DAY_SQL),
     (marketing.run_stg_segments, marketing.STG_SEGMENTS_SQL),
     (marketing.run_segment_build, marketing.REVENUE_BY_SEGMENT_SQL),
 ]
