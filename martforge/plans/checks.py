@@ -61,7 +61,7 @@ def run_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB) over the raw tables, used by the tests.
 
 ORDERS_WITHOUT_CUSTOMER_SQL = "select * from raw_orders where customer is null"
 

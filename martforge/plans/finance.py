@@ -280,7 +280,7 @@ def run_reconcile_negated_refunds(spark: SparkSession, source_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB) over the raw tables, used by the tests.
 
 STG_TRANSACTIONS_SQL = """
 select transaction_id, customer_id, transaction_date,

@@ -43,5 +43,5 @@ def run_compact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): compaction changes files, not rows.
+# Equivalent SQL (DuckDB): compaction changes files, not rows.
 COMPACTED_ORDER_ITEMS_SQL = "select id, order_id, sku from raw_order_items"

@@ -91,7 +91,7 @@ def run_segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB) over the raw tables, used by the tests.
 
 STG_SEGMENTS_SQL = """
 select customer_id, segment, acquisition_channel,

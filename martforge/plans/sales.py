@@ -254,7 +254,7 @@ def run_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB) over the raw tables, used by the tests.
 
 CURRENT_ORDERS_SQL = current_versions_sql(
     "raw_orders", "id", ["updated_at", "loaded_at"],

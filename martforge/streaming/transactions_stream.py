@@ -121,6 +121,6 @@ def run_daily_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the landed rows are the source rows (batch ids
+# Equivalent SQL (DuckDB): the landed rows are the source rows (batch ids
 # depend on file arrival, so they are not compared here).
 LANDING_SQL = "select *, cast(0 as bigint) as batch_id from raw_transactions"

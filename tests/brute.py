@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, run load by load on small inputs."""
+"""Plain-Python versions of the jobs, run load by load on small inputs."""
 
 from __future__ import annotations
 

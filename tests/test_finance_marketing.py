@@ -1,4 +1,4 @@
-"""Finance, reconciliation and marketing jobs against reference SQL."""
+"""Finance, reconciliation and marketing jobs against equivalent SQL."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference(spark, request, which, job, sql):
+def test_matches_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same_rows(job(spark, source), duck(source), sql)
 

@@ -63,7 +63,7 @@ def test_daily_runs_match_loop(spark, small_dir):
     assert _norm_fact(rows_of_spark(fact)) == _norm_fact(expected.values())
 
 
-def test_full_refresh_matches_reference(spark, sf_dir):
+def test_full_refresh_matches_sql(spark, sf_dir):
     assert_same_rows(subs.run_full_refresh(spark, sf_dir), duck(sf_dir), subs.FULL_REFRESH_SQL)
 
 

@@ -1,4 +1,4 @@
-"""Staging models and marts against reference SQL over the sf0.01 tables."""
+"""Staging models and marts against equivalent SQL over the sf0.01 tables."""
 
 import pytest
 
@@ -28,6 +28,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference(spark, request, which, job, sql):
+def test_matches_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_same_rows(job(spark, source), duck(source), sql)
