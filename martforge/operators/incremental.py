@@ -109,10 +109,15 @@ def reject_conflicting_versions(
     batch: DataFrame, key: str, version_col: str, load_col: str, compare: Sequence[Column]
 ) -> DataFrame:
     """Keys whose newest version within one load is held by two rows that
-    still differ on ``compare``; a merge refuses such a batch."""
-    newest = batch.withColumn(
-        "_top", F.max(version_col).over(Window.partitionBy(key, load_col))
-    ).where(F.col(version_col) == F.col("_top"))
+    still differ on ``compare``; a merge refuses such a batch.
+
+    The newest version per key and load is a map-side combined aggregate
+    joined back to the rows, and distinct fingerprints are counted with a
+    partial distinct, so a key with very many copies never lands whole on
+    one task.
+    """
+    top = batch.groupBy(key, load_col).agg(F.max(version_col).alias("_top"))
+    newest = batch.join(top, [key, load_col]).where(F.col(version_col) == F.col("_top"))
     fingerprint = F.md5(F.to_json(F.struct(*compare)))
     return (
         newest.groupBy(key, load_col)

@@ -23,36 +23,48 @@ def reconcile_rows(
     measure: str = "net_revenue_usd",
     count: str = "transaction_count",
 ) -> DataFrame:
-    """Pair legacy and new rows on ``keys`` with one full outer join.
+    """Pair legacy and new rows on ``keys``.
 
-    Returns ``source`` (in_legacy_only, in_new_only or in_both), the keys
-    taken from the side present, both measures, ``revenue_diff`` = legacy
-    minus new (NULL unless paired), and both counts, shown but not compared.
-    A key repeated on one side pairs once per repeat.
+    Returns ``source`` (in_legacy_only, in_new_only or in_both), the keys,
+    both measures, ``revenue_diff`` = legacy minus new (NULL unless paired),
+    and both counts, shown but not compared. A key repeated on one side pairs
+    once per repeat.
+
+    The pairing is a left outer join from the legacy side plus an anti join
+    for new rows without a partner, rather than one full outer join, so
+    adaptive execution can split a key that holds a large share of the rows.
     """
     l = legacy.select(
-        *[F.col(k).alias(f"_l_{k}") for k in keys],
+        *keys,
         F.col(measure).alias("legacy_net_revenue_usd"),
         F.col(count).alias("legacy_count"),
-        F.lit(True).alias("_in_legacy"),
     )
     n = new.select(
-        *[F.col(k).alias(f"_n_{k}") for k in keys],
+        *keys,
         F.col(measure).alias("new_net_revenue_usd"),
         F.col(count).alias("new_count"),
         F.lit(True).alias("_in_new"),
     )
-    cond = None
-    for k in keys:
-        c = l[f"_l_{k}"] == n[f"_n_{k}"]
-        cond = c if cond is None else cond & c
-    joined = l.join(n, cond, "full_outer")
-    in_l = F.col("_in_legacy").isNotNull()
-    in_n = F.col("_in_new").isNotNull()
-    source = F.when(in_l & in_n, "in_both").when(in_l, "in_legacy_only").otherwise("in_new_only")
-    return joined.select(
-        source.alias("source"),
-        *[F.coalesce(F.col(f"_l_{k}"), F.col(f"_n_{k}")).alias(k) for k in keys],
+    from_legacy = l.join(n, list(keys), "left").select(
+        F.when(F.col("_in_new").isNotNull(), "in_both").otherwise("in_legacy_only").alias("source"),
+        *keys,
+        "legacy_net_revenue_usd",
+        "new_net_revenue_usd",
+        "legacy_count",
+        "new_count",
+    )
+    new_only = n.join(l.select(*keys).distinct(), list(keys), "left_anti").select(
+        F.lit("in_new_only").alias("source"),
+        *keys,
+        F.lit(None).cast(l.schema["legacy_net_revenue_usd"].dataType).alias("legacy_net_revenue_usd"),
+        "new_net_revenue_usd",
+        F.lit(None).cast(l.schema["legacy_count"].dataType).alias("legacy_count"),
+        "new_count",
+    )
+    paired = from_legacy.unionByName(new_only)
+    return paired.select(
+        "source",
+        *keys,
         "legacy_net_revenue_usd",
         "new_net_revenue_usd",
         (F.col("legacy_net_revenue_usd") - F.col("new_net_revenue_usd")).alias("revenue_diff"),
