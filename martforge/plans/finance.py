@@ -21,7 +21,7 @@ from martforge.operators.contracts import (
     conform,
 )
 from martforge.operators.reconcile import reconcile_by, reconcile_rows, reconcile_summary
-from martforge.operators.versions import current_transactions
+from martforge.operators.versions import current_transactions, current_versions_sql
 from martforge.session import new_work_dir
 from martforge.sources.sinks import publish_table
 from martforge.sources.tables import Sources
@@ -68,6 +68,9 @@ REVENUE_V2_CONTRACT = Contract(
 
 TRANSACTION_STATUSES = ("completed", "refunded", "pending", "failed")
 
+# Raw transaction columns daily revenue uses.
+REVENUE_COLUMNS_USED = ("customer_id", "transaction_date", "amount_cents", "status")
+
 # ---------------------------------------------------------------------------
 # Models
 
@@ -90,6 +93,22 @@ def stg_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+def revenue_transactions(raw_transactions: DataFrame) -> DataFrame:
+    """The staged transaction columns daily revenue needs. Only those raw
+    columns are read (copies of one version are told apart on them), so
+    currency and payment method are never scanned."""
+    t = current_transactions(raw_transactions, REVENUE_COLUMNS_USED)
+    status = normalize("status")
+    return t.select(
+        "transaction_id",
+        "customer_id",
+        "transaction_date",
+        cents_to_dollars("amount_cents").alias("amount_usd"),
+        "updated_at",
+        flag(status == "refunded").alias("is_refund"),
+    )
+
+
 def daily_revenue(transactions: DataFrame, negate_refunds: bool = False) -> DataFrame:
     """Revenue per customer-day in exact decimals, keyed by a surrogate key.
 
@@ -168,7 +187,7 @@ def legacy_reconciliation_rows(legacy_summary: DataFrame, daily: DataFrame) -> D
 
 def _daily(spark: SparkSession, source_dir: str, negate_refunds: bool = False) -> DataFrame:
     return daily_revenue(
-        stg_transactions(Sources(spark, source_dir).raw_transactions), negate_refunds
+        revenue_transactions(Sources(spark, source_dir).raw_transactions), negate_refunds
     )
 
 
@@ -296,6 +315,17 @@ qualify row_number() over (
 """
 
 
+REVENUE_TRANSACTIONS_SQL = f"""
+select transaction_id, customer_id, transaction_date,
+       cast(cast(amount_cents as decimal(18,0)) * 0.01 as decimal(16,2)) as amount_usd,
+       updated_at, coalesce(lower(trim(status)) = 'refunded', false) as is_refund
+from ({current_versions_sql(
+    "raw_transactions", "transaction_id", ["updated_at"],
+    ["transaction_id", "customer_id", "transaction_date", "amount_cents", "status", "updated_at"],
+)})
+"""
+
+
 def _daily_revenue_sql(negate_refunds: bool) -> str:
     refund_amount = "-abs(amount_usd)" if negate_refunds else "amount_usd"
     return f"""
@@ -308,7 +338,7 @@ select md5(customer_id || '-' || strftime(transaction_date, '%Y-%m-%d')) as reve
        cast(coalesce(sum(case when is_refund then {refund_amount} else amount_usd end), 0)
             as decimal(26,2)) as net_revenue_usd,
        max(updated_at) as last_updated_at
-from ({STG_TRANSACTIONS_SQL})
+from ({REVENUE_TRANSACTIONS_SQL})
 group by customer_id, transaction_date
 """
 

@@ -85,7 +85,7 @@ def run_segment_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     revenue = finance.revenue(
-        finance.daily_revenue(finance.stg_transactions(src.raw_transactions))
+        finance.daily_revenue(finance.revenue_transactions(src.raw_transactions))
     )
     return segment_report(revenue_by_segment(revenue, stg_segments(src.raw_customer_segments)))
 

@@ -54,7 +54,7 @@ def refresh_touched_days(
     )
     on_touched = landed.join(touched, DAY_KEY, "left_semi").select("transaction_id").distinct()
     candidates = landed.join(on_touched, "transaction_id", "left_semi").select(*RAW_COLUMNS)
-    recomputed = finance.daily_revenue(finance.stg_transactions(candidates)).join(
+    recomputed = finance.daily_revenue(finance.revenue_transactions(candidates)).join(
         touched, DAY_KEY, "left_semi"
     )
     if not path_exists(spark, revenue_path):
