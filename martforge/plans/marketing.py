@@ -54,10 +54,14 @@ def segment_report(by_segment: DataFrame) -> DataFrame:
     )
 
 
-def segment_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
-    """Publish finance's revenue, stage and check segments, and store the
-    segment revenue table; all below ``target_dir``."""
-    published = finance.contracted_build(spark, source_dir, f"{target_dir}/finance")["revenue"]
+def segment_build(
+    spark: SparkSession, source_dir: str, target_dir: str, published: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Stage and check segments and store the segment revenue table below
+    ``target_dir``, reading finance's published revenue table (built here
+    first when ``published`` is not given)."""
+    if published is None:
+        published = finance.contracted_build(spark, source_dir, f"{target_dir}/finance")["revenue"]
     segments = publish_table(
         stg_segments(Sources(spark, source_dir).raw_customer_segments), f"{target_dir}/stg_segments"
     )

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.operators.contracts import ContractViolation
+from martforge.operators.quality import ChecksFailed
 from martforge.plans import checks, finance, marketing, sales, shop, subs
 from martforge.session import new_work_dir
 from martforge.sources.sinks import publish_table
@@ -39,7 +41,11 @@ def _failures(results: DataFrame | None) -> int:
 
 def run_step(name: str, work: Callable[[], DataFrame | None], retries: int,
              backoff_seconds: float) -> StepResult:
-    """Run one step, retrying up to ``retries`` times after a failure."""
+    """Run one step, retrying up to ``retries`` times after a failure.
+
+    A failed data check or contract is a property of the data, not a
+    transient fault, so it fails the step at once without retrying.
+    """
     start = time.monotonic()
     last_error = None
     for attempt in range(1, retries + 2):
@@ -47,6 +53,9 @@ def run_step(name: str, work: Callable[[], DataFrame | None], retries: int,
             results = work()
             return StepResult(name, "success", attempt, _failures(results),
                               round(time.monotonic() - start, 3), None)
+        except (ChecksFailed, ContractViolation) as exc:
+            return StepResult(name, "failed", attempt, 0, round(time.monotonic() - start, 3),
+                              f"{type(exc).__name__}: {str(exc)[:300]}")
         except Exception as exc:
             last_error = f"{type(exc).__name__}: {str(exc)[:300]}"
             if attempt <= retries:
@@ -94,7 +103,9 @@ def scheduled_build(
         return None
 
     def marketing_build():
-        return marketing.segment_build(spark, source_dir, f"{target_dir}/marketing")["checks"]
+        return marketing.segment_build(
+            spark, source_dir, f"{target_dir}/marketing", published=out["finance"]["revenue"]
+        )["checks"]
 
     def subs_fact():
         subs.maintain_daily_fact(spark, Sources(spark, source_dir).raw_orders,

@@ -250,6 +250,12 @@ def test_step_retries_then_succeeds():
     failed = warehouse.run_step("broken", lambda: 1 / 0, retries=1, backoff_seconds=0)
     assert (failed.status, failed.attempts) == ("failed", 2)
 
+    def bad_data():
+        raise quality.ChecksFailed("negative revenue")
+
+    stopped = warehouse.run_step("checks", bad_data, retries=3, backoff_seconds=0)
+    assert (stopped.status, stopped.attempts) == ("failed", 1)
+
 
 def test_to_day_never_rounds(spark):
     df = spark.createDataFrame([(dt.datetime(2081, 3, 14, 23, 59, 59, 999950),)], "t timestamp_ntz")
