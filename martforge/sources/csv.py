@@ -28,6 +28,10 @@ def load_csv_typed(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # the parser reports an unquoted empty field as the null marker and a
+        # quoted empty field as the empty value; a marker that cannot occur
+        # in text keeps the two apart
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
