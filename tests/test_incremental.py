@@ -132,3 +132,44 @@ def test_merge_in_two_loads_equals_one(spark, small_dir):
     again = subs.merge_latest_versions(spark, raw, state)
     assert_same_rows(two, duck(small_dir), subs.LATEST_VERSION_MERGE_SQL)
     assert_same_rows(again, duck(small_dir), subs.LATEST_VERSION_MERGE_SQL)
+
+
+def _files_by_day(path):
+    import glob
+    import os
+
+    out = {}
+    for f in glob.glob(f"{path}/order_date=*/*.parquet"):
+        day = f.split("order_date=")[1].split("/")[0]
+        out.setdefault(day, set()).add((os.path.basename(f), os.path.getmtime(f)))
+    return out
+
+
+def test_daily_run_rewrites_only_recent_days(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_orders
+    loads = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+    state = new_work_dir(spark, "test-partitions")
+    before_fact = subs.maintain_daily_fact(spark, raw.where(F.col("loaded_at") < loads[-1]), state)
+    newest = before_fact.agg(F.max("order_date")).first()[0]
+    path = state.replace("file:", "") + "/fct_daily_customer_orders"
+    before = _files_by_day(path)
+    subs.maintain_daily_fact(spark, raw, state)
+    after = _files_by_day(path)
+    cutoff = (newest - __import__("datetime").timedelta(days=3)).isoformat()
+    old_days = [d for d in before if d < cutoff]
+    assert old_days and all(before[d] == after.get(d) for d in old_days)
+
+
+def test_replace_range_leaves_other_days_alone(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_orders
+    state = new_work_dir(spark, "test-range-files")
+    subs.maintain_daily_fact(spark, raw, state)
+    path = state.replace("file:", "") + "/fct_daily_customer_orders"
+    before = _files_by_day(path)
+    subs.replace_days(spark, state, subs.full_refresh(raw), subs.REPLACE_RANGE_START,
+                      subs.REPLACE_RANGE_END)
+    after = _files_by_day(path)
+    outside = [d for d in before if not ("2026-03-01" <= d < "2026-04-01")]
+    assert outside and all(before[d] == after.get(d) for d in outside)
+    inside = [d for d in before if "2026-03-01" <= d < "2026-04-01"]
+    assert any(before[d] != after.get(d) for d in inside)
