@@ -112,12 +112,17 @@ def dim_customers(customers: DataFrame, summary: DataFrame) -> DataFrame:
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Per order date: orders and ordering customers (any status), completed
     revenue and count, and the returned amount. Sums are 0 when nothing
-    matches."""
+    matches.
+
+    Staged orders hold one row per order id, so counting ids counts distinct
+    orders; only the customers need a distinct aggregate, which keeps Spark
+    from duplicating every row for a second distinct count.
+    """
     completed = F.col("order_status") == "completed"
     returned = F.col("order_status") == "returned"
     zero = F.lit(0).cast("decimal(26,2)")
     return orders.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_ordering_customers"),
         F.coalesce(F.sum(F.when(completed, F.col("order_amount_usd"))), zero)
         .cast("decimal(26,2)").alias("gross_revenue_usd"),
@@ -137,7 +142,7 @@ def daily_sales_approx(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     error on large days is about 0.8%.
     """
     return orders.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias(
             "approx_ordering_customers"
         ),
