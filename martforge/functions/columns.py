@@ -92,3 +92,14 @@ def month_start(text: Column | str) -> Column:
     month = F.regexp_extract(t, pattern, 2).try_cast("int")
     ok = t.rlike(pattern) & month.between(1, 12)
     return F.when(ok, F.make_date(year, month, F.lit(1)))
+
+
+def ntz(moment) -> Column:
+    """A zone-free timestamp literal from a Python datetime (or date).
+
+    ``F.lit(datetime)`` makes a zone-aware timestamp converted through the
+    local time zone; comparing it with a ``timestamp_ntz`` column would shift
+    by the zone offset anywhere but UTC. Casting its text keeps it exact.
+    """
+    text = moment.isoformat(sep=" ") if hasattr(moment, "hour") else moment.isoformat()
+    return F.lit(text).cast("timestamp_ntz")

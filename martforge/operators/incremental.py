@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import surrogate_key
+from martforge.functions.columns import ntz, surrogate_key
 from martforge.operators.versions import latest_version
 
 # ---------------------------------------------------------------------------
@@ -222,7 +222,7 @@ def replay_loads(
         lower = prior_max - dt.timedelta(days=lookback_days)
         active = versions.where(F.col("order_date") >= F.lit(lower)).select("order_id").distinct()
         versions = versions.join(active, "order_id", "left_semi")
-    pending = F.col("loaded_at") > F.lit(applied_through) if applied_through else F.lit(True)
+    pending = F.col("loaded_at") > ntz(applied_through) if applied_through else F.lit(True)
 
     # 1. Index the pending loads 1..n; everything already applied is load 0.
     # One row per load: the table is bounded by the load calendar, not by data.

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.functions.columns import ntz
+
 # ---------------------------------------------------------------------------
 # Checks that return failing rows
 
@@ -82,7 +84,7 @@ def freshness(
     status is ``pass`` and only the age is reported.
     """
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz(now)
     age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_lit)
     status = F.when(F.col("max_loaded_at").isNull(), "error")
     if error_after_hours is not None:

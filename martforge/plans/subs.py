@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import cents_to_dollars, normalize, to_day
+from martforge.functions.columns import cents_to_dollars, normalize, ntz, to_day
 from martforge.operators.history import (
     HISTORY_COLUMNS,
     apply_extracts,
@@ -143,7 +143,7 @@ def maintain_daily_fact(
     applied = None
     if prior is not None:
         applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-        pending_loads = versions.where(F.col("loaded_at") > F.lit(applied)).select("loaded_at")
+        pending_loads = versions.where(F.col("loaded_at") > ntz(applied)).select("loaded_at")
         if pending_loads.isEmpty():
             return prior
     replay = replay_loads(versions, prior, applied, lookback_days)
@@ -305,7 +305,7 @@ def merge_latest_versions(
     target = None
     if path_exists(spark, marks):
         applied = spark.read.parquet(marks).agg(F.max("loaded_at")).first()[0]
-        batch = batch.where(F.col("loaded_at") > F.lit(applied))
+        batch = batch.where(F.col("loaded_at") > ntz(applied))
         target = spark.read.parquet(path)
     if batch.isEmpty():
         return target
@@ -409,7 +409,7 @@ def maintain_snapshot(
     prior = None
     if path_exists(spark, marks_path):
         applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-        rows = rows.where(F.col("loaded_at") > F.lit(applied))
+        rows = rows.where(F.col("loaded_at") > ntz(applied))
         prior = spark.read.parquet(hist_path)
     if rows.isEmpty():
         return prior

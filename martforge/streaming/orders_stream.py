@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.columns import ntz
 from martforge.plans import subs
 from martforge.session import new_work_dir
 from martforge.sources.tables import RAW_SCHEMAS
@@ -27,7 +28,7 @@ def apply_complete_loads(spark: SparkSession, landing: str, state_dir: str, fina
     rows = landed.select(*RAW_COLUMNS)
     if not final:
         newest = rows.agg(F.max("loaded_at")).first()[0]
-        rows = rows.where(F.col("loaded_at") < F.lit(newest))
+        rows = rows.where(F.col("loaded_at") < ntz(newest))
     subs.maintain_daily_fact(spark, rows, state_dir)
 
 

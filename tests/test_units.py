@@ -260,3 +260,14 @@ def test_step_retries_then_succeeds():
 def test_to_day_never_rounds(spark):
     df = spark.createDataFrame([(dt.datetime(2081, 3, 14, 23, 59, 59, 999950),)], "t timestamp_ntz")
     assert df.select(to_day("t")).first()[0] == dt.date(2081, 3, 14)
+
+
+def test_freshness_age_does_not_depend_on_session_zone(spark):
+    now = dt.datetime(2026, 10, 1)
+    df = spark.createDataFrame([(now - dt.timedelta(hours=1),)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert quality.freshness(df, "s", "t", now).first()["age_seconds"] == 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
