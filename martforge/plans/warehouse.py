@@ -1,8 +1,9 @@
 """The scheduled daily warehouse run: every domain build in dependency order,
 each step followed by its checks and retried on failure.
 
-This is the data work of a daily schedule, not a scheduler: steps run one
-after another in this process, each is a set of Spark jobs, and the run
+This is the data work of a daily schedule, not a scheduler: independent
+steps run side by side in this process (Spark runs jobs submitted from
+several threads concurrently), each step is a set of Spark jobs, and the run
 returns one status row per step.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,29 +67,19 @@ def run_step(name: str, work: Callable[[], DataFrame | None], retries: int,
 
 def scheduled_build(
     spark: SparkSession, source_dir: str, target_dir: str,
-    retries: int = 2, backoff_seconds: float = 1.0,
+    retries: int = 2, backoff_seconds: float = 1.0, max_parallel: int = 4,
 ) -> DataFrame:
     """Run the whole warehouse below ``target_dir`` and return the run log.
 
-    Order follows the model dependencies: source freshness, then shop, sales,
-    finance (whose published revenue marketing reads), marketing, the
-    maintained subscription fact and the customer history. A failed step is
-    retried; steps that depend on it are skipped.
+    Steps follow the model dependencies: source freshness, shop, sales,
+    finance, the maintained subscription fact and the customer history are
+    independent and run side by side (up to ``max_parallel`` at a time, each
+    submitting its own Spark jobs); marketing reads the revenue table finance
+    published, so it starts only after finance succeeded and is skipped if
+    finance failed. Each step runs its checks and is retried on failure.
     """
-    log: list[StepResult] = []
-    failed: set[str] = set()
     out: dict[str, DataFrame] = {}
 
-    def step(name: str, work: Callable[[], DataFrame | None], after: tuple[str, ...] = ()):
-        if any(d in failed for d in after):
-            log.append(StepResult(name, "skipped", 0, 0, 0.0, "upstream step failed"))
-            failed.add(name)
-            return
-        result = run_step(name, work, retries, backoff_seconds)
-        log.append(result)
-        if result.status != "success":
-            failed.add(name)
-
     def freshness():
         return publish_table(checks.run_source_freshness(spark, source_dir),
                              f"{target_dir}/source_freshness")
@@ -117,14 +109,28 @@ def scheduled_build(
                                f"{target_dir}/snapshots")
         return None
 
-    step("source_freshness", freshness)
-    step("shop", shop_build)
-    step("sales", sales_build)
-    step("finance", finance_build)
-    step("marketing", marketing_build, after=("finance",))
-    step("subs_daily_fact", subs_fact)
-    step("subs_customer_snapshot", subs_history)
-    rows = [(r.step, r.status, r.attempts, r.failed_checks, r.seconds, r.error) for r in log]
+    independent = [
+        ("source_freshness", freshness), ("shop", shop_build), ("sales", sales_build),
+        ("finance", finance_build), ("subs_daily_fact", subs_fact),
+        ("subs_customer_snapshot", subs_history),
+    ]
+    results: dict[str, StepResult] = {}
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(run_step, name, work, retries, backoff_seconds)
+                   for name, work in independent}
+        results["finance"] = futures["finance"].result()
+        if results["finance"].status == "success":
+            futures["marketing"] = pool.submit(
+                run_step, "marketing", marketing_build, retries, backoff_seconds
+            )
+        else:
+            results["marketing"] = StepResult("marketing", "skipped", 0, 0, 0.0,
+                                              "upstream step finance failed")
+        for name, future in futures.items():
+            results[name] = future.result()
+    order = [n for n, _ in independent[:4]] + ["marketing"] + [n for n, _ in independent[4:]]
+    rows = [(r.step, r.status, r.attempts, r.failed_checks, r.seconds, r.error)
+            for r in (results[n] for n in order)]
     return spark.createDataFrame(
         rows,
         "step string, status string, attempts int, failed_checks bigint, seconds double, error string",
