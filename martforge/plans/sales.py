@@ -22,7 +22,7 @@ from martforge.operators.quality import (
 )
 from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
-from martforge.sources.sinks import publish_table
+from martforge.sources.sinks import publish_table, publish_view
 from martforge.sources.tables import Sources
 
 ORDER_STATUSES = ("completed", "returned", "pending", "cancelled")
@@ -214,6 +214,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[st
     written.
     """
     src = Sources(spark, source_dir)
+    publish_view(stg_customers(src.raw_customers), "sales_stg_customers")
     orders = publish_table(stg_orders(src.raw_orders), f"{target_dir}/stg_orders")
     daily = publish_table(daily_sales(orders), f"{target_dir}/fct_daily_sales")
     dim = dim_customers(stg_customers(src.raw_customers), customer_order_summary(orders))

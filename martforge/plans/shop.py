@@ -17,7 +17,7 @@ from martforge.operators.incremental import backfill
 from martforge.operators.quality import Check, ChecksFailed, not_null, run_checks
 from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
-from martforge.sources.sinks import publish_table, replace_table
+from martforge.sources.sinks import publish_table, publish_view, replace_table
 from martforge.sources.tables import Sources
 
 # Raw order columns the staged orders use (current versions read only these).
@@ -336,6 +336,10 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[st
     rewrites the same tables.
     """
     src = Sources(spark, source_dir)
+    # staging models are views: named in the session, computed when queried
+    for name, model in (("shop_stg_customers", stg_customers(src.raw_customers)),
+                        ("shop_stg_order_items", stg_order_items(src.raw_order_items))):
+        publish_view(model, name)
     out: dict[str, DataFrame] = {}
     out["locations"] = publish_table(stg_locations(src.raw_stores), f"{target_dir}/locations")
     out["products"] = publish_table(stg_products(src.raw_products), f"{target_dir}/products")

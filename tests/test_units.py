@@ -24,6 +24,7 @@ from martforge.operators.incremental import (
     delete_insert,
     lookback_cutoff,
     merge_upsert,
+    replace_range,
 )
 from martforge.plans import shop, warehouse
 
@@ -271,3 +272,26 @@ def test_freshness_age_does_not_depend_on_session_zone(spark):
         assert quality.freshness(df, "s", "t", now).first()["age_seconds"] == 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_replace_range_swaps_only_days_inside(spark):
+    d = dt.date
+    target = spark.createDataFrame(
+        [("a", d(2026, 2, 28), 1), ("b", d(2026, 3, 5), 2), ("c", d(2026, 3, 9), 3), ("d", d(2026, 4, 1), 4)],
+        "k string, day date, v int",
+    )
+    rebuilt = spark.createDataFrame(
+        [("b", d(2026, 3, 5), 20), ("e", d(2026, 3, 20), 5), ("z", d(2026, 5, 1), 9)],
+        "k string, day date, v int",
+    )
+    out = {r["k"]: r["v"] for r in replace_range(target, rebuilt, "day", d(2026, 3, 1), d(2026, 4, 1)).collect()}
+    assert out == {"a": 1, "b": 20, "e": 5, "d": 4}
+
+
+def test_build_registers_staging_views(spark, small_dir):
+    from martforge.plans import sales
+    from martforge.session import new_work_dir
+
+    sales.full_build(spark, small_dir, new_work_dir(spark, "test-views"))
+    assert spark.table("sales_stg_customers").count() == spark.read.parquet(
+        f"{small_dir}/raw_customers.parquet").count()
