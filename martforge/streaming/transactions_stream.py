@@ -33,7 +33,7 @@ def land_transactions(
         lambda batch, batch_id: land_batch(batch, batch_id, landing_path),
         max_files_per_trigger,
     )
-    return spark.read.parquet(landing_path).select(*RAW_COLUMNS, "batch_id")
+    return read_landed(spark, landing_path).select(*RAW_COLUMNS, "batch_id")
 
 
 def refresh_touched_days(

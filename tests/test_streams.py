@@ -106,3 +106,9 @@ def test_snapshot_stream_split_extract_equals_batch(spark, small_dir):
         spark, folder, "*.parquet", state, max_files_per_trigger=2, input_complete=True
     )
     assert _same(hist, subs.run_snapshot(spark, small_dir))
+
+
+def test_landed_table_schema(spark, small_dir):
+    landed = transactions_stream.run_landing_stream(spark, small_dir)
+    assert landed.dtypes[-1] == ("batch_id", "bigint")
+    assert [c for c, _ in landed.dtypes[:-1]] == Sources(spark, small_dir).raw_transactions.columns
