@@ -3,6 +3,7 @@ revenue table current by recomputing only the customer-days a batch touches."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +48,14 @@ def refresh_touched_days(
     partitions of touched days are rewritten; a day left without
     transactions is emptied.
     """
-    landed = spark.read.parquet(landing_path).select(*RAW_COLUMNS, "batch_id")
-    batch_ids = landed.where(F.col("batch_id") == batch_id).select("transaction_id").distinct()
-    touched = (
-        landed.join(batch_ids, "transaction_id", "left_semi").select(*DAY_KEY).distinct()
+    landed = read_landed(spark, landing_path)
+    # one scan of the three key columns serves both lookups below
+    keys = landed.select("transaction_id", "batch_id", *DAY_KEY).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    on_touched = landed.join(touched, DAY_KEY, "left_semi").select("transaction_id").distinct()
+    batch_ids = keys.where(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+    touched = keys.join(batch_ids, "transaction_id", "left_semi").select(*DAY_KEY).distinct()
+    on_touched = keys.join(touched, DAY_KEY, "left_semi").select("transaction_id").distinct()
     candidates = landed.join(on_touched, "transaction_id", "left_semi").select(*RAW_COLUMNS)
     recomputed = finance.daily_revenue(finance.revenue_transactions(candidates)).join(
         touched, DAY_KEY, "left_semi"
@@ -60,6 +63,7 @@ def refresh_touched_days(
     if not path_exists(spark, revenue_path):
         publish_table(by_partition(recomputed, "transaction_date", "customer_id"), revenue_path,
                       partition_by=["transaction_date"], read_back=False)
+        keys.unpersist()
         return
     old = spark.read.parquet(revenue_path)
     touched_dates = touched.select("transaction_date").distinct()
@@ -74,6 +78,7 @@ def refresh_touched_days(
                   partition_by=["transaction_date"],
                   overwrite_partitions_only=True, read_back=False)
     empty_partitions(spark, revenue_path, "transaction_date", emptied)
+    keys.unpersist()
 
 
 def maintain_daily_revenue(
