@@ -42,6 +42,7 @@ from martforge.sources.sinks import (
     empty_partitions,
     path_exists,
     publish_table,
+    read_table,
     replace_table,
 )
 from martforge.sources.tables import RAW_SCHEMAS, Sources
@@ -50,6 +51,10 @@ REPLACE_RANGE_START = dt.date(2026, 3, 1)
 REPLACE_RANGE_END = dt.date(2026, 4, 1)
 APPEND_SPLIT_DATE = dt.date(2026, 1, 1)
 FACT_BUCKETS = 16
+FACT_SCHEMA = (
+    "customer_order_key string, customer_id string, order_date date, total_orders bigint, "
+    "total_revenue_usd decimal(38,6), last_updated_at timestamp_ntz"
+)
 
 # Raw order columns the staged orders use (current versions read only these).
 ORDER_COLUMNS_USED = ('customer', 'ordered_at', 'order_total', 'status')
@@ -123,7 +128,7 @@ def read_fact(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/fct_daily_customer_orders"
     if not path_exists(spark, f"{state_dir}/_applied_loads"):
         return None
-    return _fact_columns(spark.read.parquet(path))
+    return _fact_columns(read_table(spark, path, FACT_SCHEMA))
 
 
 def maintain_daily_fact(
@@ -143,7 +148,9 @@ def maintain_daily_fact(
     applied = None
     if prior is not None:
         applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-        pending_loads = versions.where(F.col("loaded_at") > ntz(applied)).select("loaded_at")
+        pending_loads = versions.select("loaded_at")
+        if applied is not None:
+            pending_loads = pending_loads.where(F.col("loaded_at") > ntz(applied))
         if pending_loads.isEmpty():
             return prior
     replay = replay_loads(versions, prior, applied, lookback_days)
@@ -305,8 +312,9 @@ def merge_latest_versions(
     target = None
     if path_exists(spark, marks):
         applied = spark.read.parquet(marks).agg(F.max("loaded_at")).first()[0]
-        batch = batch.where(F.col("loaded_at") > ntz(applied))
-        target = spark.read.parquet(path)
+        if applied is not None:
+            batch = batch.where(F.col("loaded_at") > ntz(applied))
+        target = read_table(spark, path, RAW_SCHEMAS["raw_orders"])
     if batch.isEmpty():
         return target
     conflicts = reject_conflicting_versions(
@@ -409,8 +417,9 @@ def maintain_snapshot(
     prior = None
     if path_exists(spark, marks_path):
         applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-        rows = rows.where(F.col("loaded_at") > ntz(applied))
-        prior = spark.read.parquet(hist_path)
+        if applied is not None:
+            rows = rows.where(F.col("loaded_at") > ntz(applied))
+        prior = read_table(spark, hist_path, HISTORY_SCHEMA)
     if rows.isEmpty():
         return prior
     history = apply_extracts(rows, prior, strategy)

@@ -182,3 +182,14 @@ def by_partition(df: DataFrame, partition_col: str, *sort_cols: str) -> DataFram
     return df.hint("rebalance", writers, partition_col).sortWithinPartitions(
         partition_col, *sort_cols
     )
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a stored table; a table written from an empty result has no data
+    files to take the schema from, so ``schema`` (DDL) is used then."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.read.schema(schema).parquet(path)

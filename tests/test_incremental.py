@@ -173,3 +173,12 @@ def test_replace_range_leaves_other_days_alone(spark, small_dir):
     assert outside and all(before[d] == after.get(d) for d in outside)
     inside = [d for d in before if "2026-03-01" <= d < "2026-04-01"]
     assert any(before[d] != after.get(d) for d in inside)
+
+
+def test_empty_log_then_loads(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_orders
+    state = new_work_dir(spark, "test-empty")
+    empty = subs.maintain_daily_fact(spark, raw.limit(0), state)
+    assert empty is None or empty.count() == 0
+    fact = subs.maintain_daily_fact(spark, raw, state)
+    assert fact.count() == subs.run_incremental(spark, small_dir).count()
