@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from martforge.functions.columns import differs
 
-STATUSES = ("in_legacy_only", "in_new_only", "in_both", "value_discrepancies")
-
-
 def reconcile_rows(
     legacy: DataFrame,
     new: DataFrame,

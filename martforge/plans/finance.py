@@ -66,8 +66,6 @@ REVENUE_V2_CONTRACT = Contract(
     primary_key="revenue_key",
 )
 
-TRANSACTION_STATUSES = ("completed", "refunded", "pending", "failed")
-
 # Raw transaction columns daily revenue uses.
 REVENUE_COLUMNS_USED = ("customer_id", "transaction_date", "amount_cents", "status")
 
