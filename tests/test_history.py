@@ -65,3 +65,11 @@ def test_current_and_as_of(spark, sf_dir):
     at = subs.run_snapshot_as_of(spark, sf_dir)
     assert at.groupBy("customer_id").count().where("count > 1").count() == 0
     assert at.where("valid_from > timestamp_ntz'2026-01-15 00:00:00'").count() == 0
+
+
+def test_empty_extracts_then_real_ones(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_subscription_extracts
+    state = new_work_dir(spark, "test-empty-history")
+    assert subs.maintain_snapshot(spark, raw.limit(0), state) is None
+    hist = subs.maintain_snapshot(spark, raw, state)
+    assert _sorted(rows_of_spark(hist)) == _sorted(_expected(spark, small_dir, "timestamp"))
