@@ -221,8 +221,7 @@ def run_document_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
     found = find_personal_data(documents, learn_credentials(documents))
     *counts, credentials = (
-        F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS)
+        F.size(F.expr(f"filter(spans, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in KINDS)
     by_pattern = F.filter("spans", lambda s: s.kind != CREDENTIAL)
     return found.select(
         "doc_id", *counts, F.sha2(joined(by_pattern).cast("binary"), 256).alias("base_sha256"),

@@ -1,5 +1,8 @@
+import hashlib
+import os
 import random
 import re
+from collections import Counter
 
 from martforge.llm import personal_data as pii
 from tests.llm.helpers import documents
@@ -39,6 +42,20 @@ def test_pattern_spans_equal_the_plain_patterns():
         assert pii.pattern_spans(text) == plain_spans(text), text
 
 
+def test_document_digests(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{source}/documents.parquet").collect()}
+    rows = pii.run_document_spans(spark, source).collect()
+    assert len(rows) == len(texts) and sum(r.n_credential for r in rows) > 0
+    for row in rows:
+        spans = plain_spans(texts[row.doc_id])
+        written = [":".join(map(str, span)) for span in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert row.spans.split(",")[:len(written)] == written
+        counts = Counter(kind for kind, *_ in spans)
+        assert [row[f"n_{kind}"] for kind in pii.PATTERN_KINDS] == [counts[kind] for kind in pii.PATTERN_KINDS]
+
+
 def test_long_runs_take_linear_time():
     for text in ("9" * 200_000, "a" * 200_000, "a@" * 100_000, "1." * 100_000, "+1" * 100_000, "a1" * 100_000):
         pii.pattern_spans(text)
