@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.components import connected_components
 from martforge.llm.store import Scratch
-from martforge.llm.text import ASCII_SPACE, byte_classes, gram_hashes, mix, text_slices, word_hashes
+from martforge.llm.text import ASCII_SPACE, byte_classes, gram_hashes, grouped, mix, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -161,26 +161,6 @@ def _first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {"gram": np.concatenate(grams), "node": np.repeat(batch.column("node").to_numpy(), links)})
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
-    """Tables of consecutive rows with equal keys."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        keys = list(zip(*(batch.column(k).to_pylist() for k in key)))
-        start = 0
-        for i, now in enumerate(keys):
-            if now != last:
-                if i > start:
-                    held.append(batch.slice(start, i - start))
-                if held:
-                    yield pa.Table.from_batches(held)
-                held, start, last = [], i, now
-        if len(keys) > start:
-            held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def similar_pairs(sets: list[np.ndarray], sizes: np.ndarray, percent: int,
                   left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which of the ``left`` rows (down) are similar to which of the ``right`` rows (across).
@@ -222,7 +202,7 @@ def _forest(pairs: np.ndarray, count: int) -> np.ndarray:
 
 def _multiply(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links found in each tile of a family's product, as a forest."""
-    for tile in _grouped(batches, ["family", "low", "high"]):
+    for tile in grouped(batches, ["family", "low", "high"]):
         if tile.num_rows < 2:
             continue
         nodes = tile.column("node").to_numpy()

@@ -117,3 +117,47 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         grams = grams * np.uint64(0xD6E8FEB86659FD93) + words[k:k + count]
     return mix(grams)
+
+
+def sliding(choose: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """Smallest (``np.minimum``) or largest (``np.maximum``) value of every window."""
+    size = 1
+    while 2 * size <= window:
+        values = choose(values[:-size], values[size:])
+        size *= 2
+    rest = window - size
+    return choose(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places whose hash is the smallest of some window of ``window`` places.
+
+    Every window has one, and equal stretches choose the same places. A row
+    shorter than a window counts as one window.
+    """
+    window = min(window, len(hashes))
+    if not window:
+        return np.zeros(0, np.int64)
+    edge = np.zeros(window - 1, np.uint64)
+    smallest = np.concatenate([edge, sliding(np.minimum, hashes, window), edge])
+    return np.flatnonzero(hashes == sliding(np.maximum, smallest, window))
+
+
+def grouped(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
+    """Tables of consecutive rows with equal keys, from sorted batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = list(zip(*(batch.column(k).to_pylist() for k in key)))
+        start = 0
+        for i, now in enumerate(keys):
+            if now != last:
+                if i > start:
+                    held.append(batch.slice(start, i - start))
+                if held:
+                    yield pa.Table.from_batches(held)
+                held, start, last = [], i, now
+        if len(keys) > start:
+            held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
