@@ -213,7 +213,7 @@ def score_texts(frame: DataFrame, training: DataFrame, key: str = "doc_id", text
     sample = scratch.store(
         learned.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
         .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-        .repartition(SAMPLE_PARTS, F.xxhash64("text")))
+        .repartition(SAMPLE_PARTS)).coalesce(SAMPLE_PARTS)  # so many changes reach the driver in a round
     model = spark.sparkContext.broadcast((vocabulary, train_classes(sample, vocabulary)))
 
     parts = frame.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
