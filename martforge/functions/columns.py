@@ -68,14 +68,13 @@ def bucket(rules: list[tuple[Column, object]], default: object) -> Column:
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str, scale: int = 4) -> Column:
-    """``numerator / denominator`` rounded half up to ``scale`` places when the
-    denominator is positive, else 0.0. Rounds on decimals, then gives a double."""
-    n = _col(numerator).cast("decimal(38,0)")
-    d = _col(denominator).cast("decimal(38,0)")
-    return (
-        F.when(_col(denominator) > 0, F.round(n / d, scale).cast("double"))
-        .otherwise(F.lit(0.0))
-    )
+    """``numerator / denominator`` of two counts, rounded half up to ``scale``
+    places when the denominator is positive, else 0.0. A decimal quotient would
+    be rounded twice, so the last place is found with whole numbers."""
+    n = _col(numerator).cast("decimal(19,0)")
+    d = _col(denominator).cast("decimal(19,0)")
+    steps = F.call_function("div", 2 * n * F.lit(10**scale) + d, 2 * d)
+    return F.when(_col(denominator) > 0, steps / F.lit(float(10**scale))).otherwise(F.lit(0.0))
 
 
 def differs(a: Column | str, b: Column | str, tolerance: str = "0.01") -> Column:
@@ -87,7 +86,7 @@ def month_start(text: Column | str) -> Column:
     """First day of the month for text ``YYYY-M`` or ``YYYY-MM`` with a month
     from 1 to 12; anything else, including blanks around it, gives NULL."""
     t = _col(text)
-    pattern = r"^([0-9]{4})-([0-9]{1,2})$"
+    pattern = r"^([0-9]{4})-([0-9]{1,2})\z"  # $ would allow a line end
     year = F.regexp_extract(t, pattern, 1).try_cast("int")
     month = F.regexp_extract(t, pattern, 2).try_cast("int")
     ok = t.rlike(pattern) & month.between(1, 12)

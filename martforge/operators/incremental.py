@@ -16,14 +16,14 @@ daily run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import ntz, surrogate_key
+from martforge.functions.columns import surrogate_key
 from martforge.operators.versions import latest_version
 
 # ---------------------------------------------------------------------------
@@ -137,7 +137,7 @@ def backfill(df: DataFrame, column: str, value: Column) -> DataFrame:
 # Daily customer-order fact
 
 
-def daily_customer_orders(orders: DataFrame) -> DataFrame:
+def daily_customer_orders(orders: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per (customer, order date) from current order versions.
 
     ``orders`` has ``order_id, customer_id, order_date, gross_amount_usd,
@@ -148,6 +148,7 @@ def daily_customer_orders(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("gross_amount_usd").cast("decimal(38,6)").alias("total_revenue_usd"),
         F.max("updated_at").alias("last_updated_at"),
+        *(aggregate.alias(name) for name, aggregate in (more or {}).items()),
     )
     return per_day.select(
         surrogate_key("customer_id", "order_date").alias("customer_order_key"),
@@ -156,6 +157,7 @@ def daily_customer_orders(orders: DataFrame) -> DataFrame:
         "total_orders",
         "total_revenue_usd",
         "last_updated_at",
+        *(more or {}),
     )
 
 
@@ -169,7 +171,6 @@ FACT_COLUMNS = (
 
 @dataclass
 class Replay:
-    fact: DataFrame
     replaced: DataFrame
     cached: list[DataFrame]
 
@@ -181,8 +182,9 @@ class Replay:
 def replay_loads(
     versions: DataFrame,
     prior_fact: DataFrame | None,
-    applied_through: dt.datetime | None,
+    pending: Sequence[dt.datetime],
     lookback_days: int = 3,
+    more: Mapping[str, Column] | None = None,
 ) -> Replay:
     """Apply every pending load of an order log to the daily fact at once.
 
@@ -190,15 +192,15 @@ def replay_loads(
     gross_amount_usd, updated_at, loaded_at`` (and optionally ``tie_break``,
     which orders rows loaded twice with the same ``updated_at``) for every
     load so far (earlier loads are needed to know each order's current
-    version). Loads with
-    ``loaded_at`` after ``applied_through`` are pending and are applied in
-    ascending order; ``prior_fact`` is the fact after ``applied_through``, or
-    None when nothing has run (the first load then takes every order).
+    version). The ``pending`` loads are applied in ascending order; all others
+    came before and are in ``prior_fact``, which is None when nothing has run
+    (the first load then takes every order).
+    ``more`` names further aggregates over columns of ``versions``.
 
-    Returns a ``Replay``: the fact after the last pending load, and the
-    pending loads' replaced rows (new or changed), so a caller can rewrite
-    only the partitions they touch. The per-order version table is persisted
-    while the caller writes; call ``release()`` afterwards.
+    Returns a ``Replay`` with the rows that the pending loads replace (new or
+    changed), so a caller can rewrite only the partitions they touch. These
+    rows and the versions behind them are persisted while the caller writes;
+    call ``release()`` afterwards.
 
     How it equals the load-by-load loop: load k's source holds, per order,
     the version current at k. A row loaded at k becomes current iff its
@@ -222,12 +224,11 @@ def replay_loads(
         lower = prior_max - dt.timedelta(days=lookback_days)
         active = versions.where(F.col("order_date") >= F.lit(lower)).select("order_id").distinct()
         versions = versions.join(active, "order_id", "left_semi")
-    pending = F.col("loaded_at") > ntz(applied_through) if applied_through else F.lit(True)
 
     # 1. Index the pending loads 1..n; everything already applied is load 0.
     # One row per load: the table is bounded by the load calendar, not by data.
-    loads = versions.where(pending).select("loaded_at").distinct()
-    loads = loads.withColumn("k", F.row_number().over(Window.orderBy("loaded_at")))
+    loads = versions.sparkSession.createDataFrame(
+        [(load, k) for k, load in enumerate(sorted(pending), 1)], "loaded_at timestamp_ntz, k int")
     indexed = versions.join(F.broadcast(loads), "loaded_at", "left").withColumn(
         "k", F.coalesce(F.col("k"), F.lit(0))
     )
@@ -251,8 +252,7 @@ def replay_loads(
     # a version still current after the last load is open-ended
     effective = (
         effective.withColumn("e", F.coalesce(F.lead("k").over(by_order), F.lit(_OPEN_END)))
-        .select("order_id", "customer_id", "order_date", "gross_amount_usd", "updated_at",
-                F.col("k").alias("s"), "e")
+        .withColumnRenamed("k", "s").drop("loaded_at", "tie_break", "_r", "_prev")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
@@ -277,7 +277,7 @@ def replay_loads(
     # 5. K(d): the last pending load whose cutoff admits day d (cutoffs never
     # decrease). Computed over the small union of cutoffs and days; both are
     # bounded by the calendar, not by data volume.
-    days = versions.select("order_date").distinct()
+    days = effective.select("order_date").distinct()
     events = cut.select(F.col("c").alias("_d"), "k", F.lit(0).alias("_t")).unionByName(
         days.select(F.col("order_date").alias("_d"), F.lit(None).cast("int").alias("k"),
                     F.lit(1).alias("_t"))
@@ -308,13 +308,8 @@ def replay_loads(
     current_at_j = relevant.join(lj, cond, "inner").where(
         (F.col("s") <= F.col("_j")) & (F.col("e") > F.col("_j"))
     )
-    replaced = daily_customer_orders(current_at_j)
-
-    if first_run:
-        return Replay(replaced, replaced, [effective])
-    kept = prior_fact.join(replaced.select("customer_order_key"), "customer_order_key", "left_anti")
-    fact = kept.unionByName(replaced, allowMissingColumns=True)
-    return Replay(fact, replaced, [effective])
+    replaced = daily_customer_orders(current_at_j, more).persist(StorageLevel.MEMORY_AND_DISK)
+    return Replay(replaced, [effective, replaced])
 
 
 def replace_range(

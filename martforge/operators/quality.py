@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import ntz
+from martforge.sources.sinks import replace_table
 
 # ---------------------------------------------------------------------------
 # Checks that return failing rows
@@ -88,9 +89,9 @@ def freshness(
     age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_lit)
     status = F.when(F.col("max_loaded_at").isNull(), "error")
     if error_after_hours is not None:
-        status = status.when(F.col("age_seconds") > int(error_after_hours * 3600), "error")
+        status = status.when(F.col("max_loaded_at") < ntz(now - dt.timedelta(hours=error_after_hours)), "error")
     if warn_after_hours is not None:
-        status = status.when(F.col("age_seconds") > int(warn_after_hours * 3600), "warn")
+        status = status.when(F.col("max_loaded_at") < ntz(now - dt.timedelta(hours=warn_after_hours)), "warn")
     status = status.otherwise("pass")
     return newest.select(
         F.lit(source_name).alias("source_name"),
@@ -205,5 +206,5 @@ def audit_and_publish(
     rows = results.collect()
     summary = spark.createDataFrame(rows, "check_name string, failures bigint, status string")
     if all(r["status"] == "pass" for r in rows):
-        staged.write.mode("overwrite").parquet(target_path)
+        replace_table(staged, target_path)
     return summary

@@ -9,6 +9,8 @@ summary with the new figures.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from martforge.operators.contracts import (
     ContractViolation,
     check_constraints,
     check_schema,
-    conform,
 )
 from martforge.operators.reconcile import reconcile_by, reconcile_rows, reconcile_summary
 from martforge.operators.versions import current_transactions, current_versions_sql
@@ -142,19 +143,23 @@ def daily_revenue(transactions: DataFrame, negate_refunds: bool = False) -> Data
 
 
 def revenue(daily: DataFrame) -> DataFrame:
-    """The contracted revenue table: exact sums published as doubles."""
-    return conform(daily, REVENUE_CONTRACT)
+    """The contracted revenue table: exact sums published as doubles.
+
+    Nothing else is cast or dropped, so that a contract check sees what the
+    model really produces.
+    """
+    money = ("gross_revenue_usd", "refund_amount_usd", "net_revenue_usd")
+    return daily.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def revenue_v1(contracted: DataFrame) -> DataFrame:
-    return conform(contracted, REVENUE_V1_CONTRACT)
+    return contracted.drop("refund_count")
 
 
 def revenue_v2(contracted: DataFrame) -> DataFrame:
-    v2 = contracted.withColumnRenamed("net_revenue_usd", "net_amount_usd").withColumn(
+    return contracted.withColumnRenamed("net_revenue_usd", "net_amount_usd").withColumn(
         "refund_rate", safe_ratio("refund_count", "transaction_count", 4)
     )
-    return conform(v2, REVENUE_V2_CONTRACT)
 
 
 def negative_net_without_refund(contracted: DataFrame) -> DataFrame:
@@ -200,11 +205,12 @@ def run_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_contracted(daily: DataFrame, target_dir: str) -> dict[str, DataFrame]:
     """Check and publish the contracted table and both versions.
 
-    The exact daily revenue is stored first (cutting lineage), every version is
-    checked against its contract over all rows, and only then are the three
-    tables written; a failed contract raises before anything is published.
+    The exact daily revenue is stored beside the target first (cutting
+    lineage), every version is checked against its contract over all rows, and
+    only then are the three tables written; a failed contract raises before
+    anything is in ``target_dir``.
     """
-    staged = publish_table(daily, f"{target_dir}/int_daily_revenue")
+    staged = publish_table(daily, f"{target_dir.rstrip('/')}-staged-{uuid.uuid4().hex}/int_daily_revenue")
     contracted = revenue(staged)
     v1 = revenue_v1(contracted)
     v2 = revenue_v2(contracted)
@@ -246,12 +252,13 @@ def run_contracted_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_revenue_v1(spark: SparkSession, source_dir: str) -> DataFrame:
-    v1 = revenue_v1(revenue(_daily(spark, source_dir)))
-    return v1
+    """Version 1 of the revenue table, published with the others after all contracts held."""
+    return publish_contracted(_daily(spark, source_dir), new_work_dir(spark, "finance-v1"))["revenue_v1"]
 
 
 def run_revenue_v2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_v2(revenue(_daily(spark, source_dir)))
+    """Version 2 of the revenue table, published with the others after all contracts held."""
+    return publish_contracted(_daily(spark, source_dir), new_work_dir(spark, "finance-v2"))["revenue_v2"]
 
 
 def run_negative_net_without_refund(spark: SparkSession, source_dir: str) -> DataFrame:

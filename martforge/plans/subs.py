@@ -2,17 +2,20 @@
 fact, its full-refresh twin and the tools that keep the two honest.
 
 The fact has one row per (customer, order date) with a surrogate key. It is
-stored as Parquet partitioned by ``order_date`` (so the lookback reads and
-rewrites only recent days) and range-clustered by customer within each day.
-A small table of applied loads sits next to it, so rerunning a load is a
-no-op and a stopped catch-up resumes where it ended.
+stored as Parquet partitioned by ``order_date``, so the lookback reads and
+rewrites only recent days, with each day's files sorted by customer. The loads
+that a table holds, with their row counts, are committed together with its
+files. So rerunning a load is a no-op, a failed run changes nothing, and rows
+that arrive late in an old load are noticed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import cents_to_dollars, normalize, ntz, to_day
@@ -33,24 +36,18 @@ from martforge.operators.incremental import (
     replace_range,
     replay_loads,
 )
+from martforge.operators.quality import ChecksFailed
 from martforge.operators.reconcile import compare_relations, row_count_parity
 from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
-from martforge.sources.sinks import (
-    by_partition,
-    clustered_write,
-    empty_partitions,
-    path_exists,
-    publish_table,
-    read_table,
-    replace_table,
-)
+from martforge.sources.sinks import by_partition, clustered_write, publish_table, replace_table
+from martforge.sources.state import StoredState
 from martforge.sources.tables import RAW_SCHEMAS, Sources
 
 REPLACE_RANGE_START = dt.date(2026, 3, 1)
 REPLACE_RANGE_END = dt.date(2026, 4, 1)
 APPEND_SPLIT_DATE = dt.date(2026, 1, 1)
-FACT_BUCKETS = 16
+FACT = "fct_daily_customer_orders"
 FACT_SCHEMA = (
     "customer_order_key string, customer_id string, order_date date, total_orders bigint, "
     "total_revenue_usd decimal(38,6), last_updated_at timestamp_ntz"
@@ -124,51 +121,95 @@ def _clustered(df: DataFrame) -> DataFrame:
     return by_partition(df, "order_date", "customer_id")
 
 
+class LateRows(ValueError):
+    """Rows arrived in a load that is already part of a table built load by load."""
+
+
+def load_counts(rows: DataFrame) -> dict[str, int]:
+    """Rows of each load; there is one load a day, so this is a short list."""
+    return {str(r["loaded_at"]): r["count"] for r in rows.groupBy("loaded_at").count().collect()}
+
+
+def changed_loads(counts: dict[str, int], applied: dict[str, int]) -> list[str]:
+    """Loads that are new or hold other rows than when they were applied."""
+    return sorted(load for load, count in counts.items() if applied.get(load) != count)
+
+
+def _reject_late_rows(changed: list[str], applied: dict[str, int], what: str) -> None:
+    newest = max(applied, default="")
+    late = [load for load in changed if load <= newest]
+    if late:
+        raise LateRows(f"{what} is built load by load and cannot take late rows of {', '.join(late)}; "
+                       "rebuild it from all loads")
+
+
 def read_fact(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    path = f"{state_dir}/fct_daily_customer_orders"
-    if not path_exists(spark, f"{state_dir}/_applied_loads"):
-        return None
-    return _fact_columns(read_table(spark, path, FACT_SCHEMA))
+    fact = StoredState(spark, state_dir).read(FACT)
+    return None if fact is None else _fact_columns(fact)
+
+
+def check_fact(fact: DataFrame) -> None:
+    """Every row of the fact has a key of its own; raises before anything is committed."""
+    wrong = fact.groupBy("customer_order_key").count().where("count > 1 or customer_order_key is null")
+    if not wrong.isEmpty():
+        raise ChecksFailed(f"{FACT}: {wrong.count()} keys are NULL or repeated")
+
+
+def _store_fact(state: StoredState, rows: DataFrame, days: list[dt.date] | None) -> None:
+    """Write the whole fact, or the given days of it, and check what was written."""
+    state.write(FACT, _clustered(rows), partition_by="order_date",
+                replace=None if days is None else [d.isoformat() for d in days])
+    written = state.read(FACT)
+    check_fact(written if days is None else written.where(F.col("order_date").isin(days)))
 
 
 def maintain_daily_fact(
-    spark: SparkSession, raw_orders: DataFrame, state_dir: str, lookback_days: int = 3
+    spark: SparkSession, raw_orders: DataFrame, state_dir: str, lookback_days: int = 3,
+    more: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Apply every load in ``raw_orders`` not yet applied to the stored fact.
 
     ``raw_orders`` is the order log as loaded so far. The first run builds the
     whole fact. Later runs rewrite only the day partitions whose keys were
     replaced; all other days, and stale rows of orders that moved days, stay.
-    Loads already applied are skipped, so rerunning changes nothing.
+    Loads already applied are skipped, so rerunning changes nothing; an
+    applied load that has gained rows raises ``LateRows``.
+
+    ``more`` adds columns to the fact: names with aggregates over staged order
+    columns. Rows that no later run replaces keep NULL in them.
     """
-    fact_path = f"{state_dir}/fct_daily_customer_orders"
-    marks_path = f"{state_dir}/_applied_loads"
-    versions = order_versions(raw_orders)
-    prior = read_fact(spark, state_dir)
-    applied = None
-    if prior is not None:
-        applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-        pending_loads = versions.select("loaded_at")
-        if applied is not None:
-            pending_loads = pending_loads.where(F.col("loaded_at") > ntz(applied))
-        if pending_loads.isEmpty():
-            return prior
-    replay = replay_loads(versions, prior, applied, lookback_days)
-    if prior is None:
-        publish_table(_clustered(replay.fact), fact_path, partition_by=["order_date"],
-                      read_back=False)
+    state = StoredState(spark, state_dir)
+    counts, applied = load_counts(raw_orders), state.notes.get("loads", {})
+    changed = changed_loads(counts, applied)
+    _reject_late_rows(changed, applied, FACT)
+    prior = state.read(FACT)
+    if not changed and (prior is not None or not counts):
+        return prior
+    pending = [dt.datetime.fromisoformat(load) for load in changed]
+    replay = replay_loads(order_versions(raw_orders), prior if applied else None, pending,
+                          lookback_days, more)
+    days = None
+    if applied:
+        days = [r["order_date"] for r in replay.replaced.select("order_date").distinct().collect()]
+        kept = prior.where(F.col("order_date").isin(days)).join(
+            replay.replaced.select("customer_order_key"), "customer_order_key", "left_anti")
+        rows = kept.unionByName(replay.replaced, allowMissingColumns=True)
     else:
-        touched_days = replay.replaced.select("order_date").distinct()
-        rewritten = replay.fact.join(F.broadcast(touched_days), "order_date", "left_semi")
-        replace_table(_clustered(rewritten), fact_path, partition_by=["order_date"],
-                      overwrite_partitions_only=True, read_back=False)
+        rows = replay.replaced
+    if days != []:
+        _store_fact(state, rows, days)
     replay.release()
-    all_loads = versions.select("loaded_at").distinct()
-    if applied is None:
-        publish_table(all_loads.coalesce(1), marks_path, read_back=False)
-    else:
-        all_loads = all_loads.unionByName(spark.read.parquet(marks_path)).distinct()
-        replace_table(all_loads.coalesce(1), marks_path, read_back=False)
+    state.notes["loads"] = applied | counts
+    state.commit()
+    return read_fact(spark, state_dir)
+
+
+def refresh_daily_fact(spark: SparkSession, raw_orders: DataFrame, state_dir: str) -> DataFrame:
+    """Replace the stored fact by a full rebuild; later runs go on from there."""
+    state = StoredState(spark, state_dir)
+    _store_fact(state, full_refresh(raw_orders), None)
+    state.notes["loads"] = load_counts(raw_orders)
+    state.commit()
     return read_fact(spark, state_dir)
 
 
@@ -184,21 +225,10 @@ def replace_days(
     Only the day partitions in the range are rewritten; days the range leaves
     without rows are dropped; other days, stale rows included, are untouched.
     """
-    fact_path = f"{state_dir}/fct_daily_customer_orders"
-    target = read_fact(spark, state_dir)
-    in_range = (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
-    new_rows = rebuilt.where(in_range)
-    # days that exist now but get no rows: a list bounded by the range length
-    emptied = [
-        r["order_date"]
-        for r in target.where(in_range).select("order_date").distinct()
-        .join(new_rows.select("order_date").distinct(), "order_date", "left_anti")
-        .collect()
-    ]
-    if not new_rows.isEmpty():
-        replace_table(_clustered(new_rows), fact_path, partition_by=["order_date"],
-                      overwrite_partitions_only=True, read_back=False)
-    empty_partitions(spark, fact_path, "order_date", [d.isoformat() for d in emptied])
+    state = StoredState(spark, state_dir)
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days)]
+    _store_fact(state, rebuilt.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))), days)
+    state.commit()
     return read_fact(spark, state_dir)
 
 
@@ -216,8 +246,7 @@ def run_stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full-refresh run: rebuild the whole fact table and return it."""
-    path = f"{new_work_dir(spark, 'subs-full-refresh')}/fct_daily_customer_orders"
-    return publish_table(full_refresh(Sources(spark, source_dir).raw_orders), path)
+    return refresh_daily_fact(spark, Sources(spark, source_dir).raw_orders, new_work_dir(spark, "subs-full-refresh"))
 
 
 def run_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,7 +310,7 @@ def run_clustered_write(spark: SparkSession, source_dir: str) -> DataFrame:
     name = "fct_daily_customer_orders_" + work.rsplit("-", 1)[-1]
     table = clustered_write(
         full_refresh(Sources(spark, source_dir).raw_orders), name, f"{work}/{name}",
-        cluster_by="customer_id", sort_by="order_date", buckets=FACT_BUCKETS,
+        cluster_by="customer_id", sort_by="order_date", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
     return table.select(*FACT_COLUMNS)
 
@@ -304,31 +333,27 @@ def merge_latest_versions(
 
     Status and payment method are normalised first, so copies that differ
     only in spelling collapse. A load that still holds two different newest
-    rows for one id is rejected before anything is written.
+    rows for one id is rejected: all such ids are stored and the error says
+    where. A load that has gained rows since it was merged is merged again,
+    which is safe because only newer versions replace older ones.
     """
-    path = f"{state_dir}/current_orders"
-    marks = f"{state_dir}/_applied_loads"
-    batch = normalized_order_rows(raw_orders)
-    target = None
-    if path_exists(spark, marks):
-        applied = spark.read.parquet(marks).agg(F.max("loaded_at")).first()[0]
-        if applied is not None:
-            batch = batch.where(F.col("loaded_at") > ntz(applied))
-        target = read_table(spark, path, RAW_SCHEMAS["raw_orders"])
-    if batch.isEmpty():
+    state = StoredState(spark, state_dir)
+    counts, applied = load_counts(raw_orders), state.notes.get("loads", {})
+    changed = changed_loads(counts, applied)
+    target = state.read("current_orders")
+    if not changed and target is not None:
         return target
-    conflicts = reject_conflicting_versions(
-        batch, "id", "updated_at", "loaded_at", [F.col(c) for c in batch.columns]
-    )
+    batch = normalized_order_rows(raw_orders).where(
+        F.col("loaded_at").isin([ntz(dt.datetime.fromisoformat(load)) for load in changed]))
+    path = f"{state.folder}/conflicts/{uuid.uuid4().hex}"
+    conflicts = publish_table(reject_conflicting_versions(
+        batch, "id", "updated_at", "loaded_at", [F.col(c) for c in batch.columns]), path)
     if not conflicts.isEmpty():
-        raise DuplicateBatchKey(f"conflicting versions: {conflicts.limit(5).collect()}")
-    merged = merge_upsert(target, batch, "id", "updated_at", "loaded_at")
-    result = replace_table(merged, path)
-    loads = batch.select("loaded_at").distinct()
-    if target is not None:
-        loads = loads.unionByName(spark.read.parquet(marks)).distinct()
-    replace_table(loads.coalesce(1), marks, read_back=False)
-    return result.select(*[c.split(" ")[0] for c in RAW_SCHEMAS["raw_orders"].split(", ")])
+        raise DuplicateBatchKey(f"{conflicts.count()} ids have two newest rows in one load; they are listed in {path}")
+    state.write("current_orders", merge_upsert(target, batch, "id", "updated_at", "loaded_at"))
+    state.notes["loads"] = applied | counts
+    state.commit()
+    return state.read("current_orders").select(*[c.split(" ")[0] for c in RAW_SCHEMAS["raw_orders"].split(", ")])
 
 
 def run_latest_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,6 +421,7 @@ qualify row_number() over (partition by id order by updated_at desc, loaded_at d
 # ---------------------------------------------------------------------------
 # Type 2 history of subscribing customers
 
+HISTORY = "snap_customers"
 SNAPSHOT_AS_OF = dt.datetime(2026, 1, 15)
 HISTORY_SCHEMA = (
     "customer_id string, customer_name string, email string, subscription_status string, "
@@ -408,27 +434,37 @@ def maintain_snapshot(
 ) -> DataFrame:
     """Apply every extract not yet applied to the stored history.
 
-    Extracts are applied in ``loaded_at`` order; the list of applied extracts
-    is stored beside the history, so rerunning an extract changes nothing.
+    Extracts are applied in ``loaded_at`` order. The applied extracts are
+    committed with the history, so rerunning one changes nothing; one that has
+    gained rows since raises ``LateRows``.
     """
-    hist_path = f"{state_dir}/snap_customers"
-    marks_path = f"{state_dir}/_applied_extracts"
-    rows = stage_extract_rows(raw_extracts)
-    prior = None
-    if path_exists(spark, marks_path):
-        applied = spark.read.parquet(marks_path).agg(F.max("loaded_at")).first()[0]
-        if applied is not None:
-            rows = rows.where(F.col("loaded_at") > ntz(applied))
-        prior = read_table(spark, hist_path, HISTORY_SCHEMA)
-    if rows.isEmpty():
+    state = StoredState(spark, state_dir)
+    counts, applied = load_counts(raw_extracts), state.notes.get("loads", {})
+    changed = changed_loads(counts, applied)
+    _reject_late_rows(changed, applied, HISTORY)
+    prior = state.read(HISTORY)
+    if not changed:
         return prior
-    history = apply_extracts(rows, prior, strategy)
-    result = replace_table(history.repartition("customer_id"), hist_path)
-    loads = rows.select("loaded_at").distinct()
-    if prior is not None:
-        loads = loads.unionByName(spark.read.parquet(marks_path)).distinct()
-    replace_table(loads.coalesce(1), marks_path, read_back=False)
-    return result.select(*HISTORY_COLUMNS)
+    rows = stage_extract_rows(raw_extracts)
+    if applied:
+        rows = rows.where(F.col("loaded_at") > ntz(dt.datetime.fromisoformat(max(applied))))
+    state.write(HISTORY, apply_extracts(rows, prior, strategy).select(*HISTORY_COLUMNS))
+    check_history(state.read(HISTORY))
+    state.notes["loads"] = applied | counts
+    state.commit()
+    return state.read(HISTORY)
+
+
+def check_history(history: DataFrame) -> None:
+    """A customer has one open version at most; raises before anything is committed."""
+    wrong = history.where("valid_to is null").groupBy("customer_id").count().where("count > 1")
+    if not wrong.isEmpty():
+        raise ChecksFailed(f"{HISTORY}: {wrong.count()} customers have more than one open version")
+
+
+def read_history(spark: SparkSession, state_dir: str) -> DataFrame:
+    history = StoredState(spark, state_dir).read(HISTORY)
+    return history if history is not None else spark.createDataFrame([], HISTORY_SCHEMA)
 
 
 def run_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

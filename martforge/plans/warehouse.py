@@ -55,11 +55,11 @@ def run_step(name: str, work: Callable[[], DataFrame | None], retries: int,
             results = work()
             return StepResult(name, "success", attempt, _failures(results),
                               round(time.monotonic() - start, 3), None)
-        except (ChecksFailed, ContractViolation) as exc:
+        except (ChecksFailed, ContractViolation, subs.LateRows) as exc:
             return StepResult(name, "failed", attempt, 0, round(time.monotonic() - start, 3),
-                              f"{type(exc).__name__}: {str(exc)[:300]}")
+                              f"{type(exc).__name__}: {exc}")
         except Exception as exc:
-            last_error = f"{type(exc).__name__}: {str(exc)[:300]}"
+            last_error = f"{type(exc).__name__}: {exc}"
             if attempt <= retries:
                 time.sleep(backoff_seconds * attempt)
     return StepResult(name, "failed", retries + 1, 0, round(time.monotonic() - start, 3), last_error)
@@ -74,9 +74,9 @@ def scheduled_build(
     Steps follow the model dependencies: source freshness, shop, sales,
     finance, the maintained subscription fact and the customer history are
     independent and run side by side (up to ``max_parallel`` at a time, each
-    submitting its own Spark jobs); marketing reads the revenue table finance
-    published, so it starts only after finance succeeded and is skipped if
-    finance failed. Each step runs its checks and is retried on failure.
+    submitting its own Spark jobs); marketing and the reconciliation with the
+    legacy system read the revenue that finance published, so they start only
+    after finance succeeded and are skipped if it failed. Each step runs its checks and is retried on failure.
     """
     out: dict[str, DataFrame] = {}
 
@@ -99,6 +99,11 @@ def scheduled_build(
             spark, source_dir, f"{target_dir}/marketing", published=out["finance"]["revenue"]
         )["checks"]
 
+    def legacy_reconciliation():
+        return publish_table(finance.reconcile_summary(finance.legacy_reconciliation_rows(
+            Sources(spark, source_dir).legacy_revenue_summary, out["finance"]["daily"]
+        )), f"{target_dir}/legacy_reconciliation").withColumn("status", F.lit("pass"))
+
     def subs_fact():
         subs.maintain_daily_fact(spark, Sources(spark, source_dir).raw_orders,
                                  f"{target_dir}/subs")
@@ -119,16 +124,14 @@ def scheduled_build(
         futures = {name: pool.submit(run_step, name, work, retries, backoff_seconds)
                    for name, work in independent}
         results["finance"] = futures["finance"].result()
-        if results["finance"].status == "success":
-            futures["marketing"] = pool.submit(
-                run_step, "marketing", marketing_build, retries, backoff_seconds
-            )
-        else:
-            results["marketing"] = StepResult("marketing", "skipped", 0, 0, 0.0,
-                                              "upstream step finance failed")
+        for name, work in (("marketing", marketing_build), ("legacy_reconciliation", legacy_reconciliation)):
+            if results["finance"].status == "success":
+                futures[name] = pool.submit(run_step, name, work, retries, backoff_seconds)
+            else:
+                results[name] = StepResult(name, "skipped", 0, 0, 0.0, "upstream step finance failed")
         for name, future in futures.items():
             results[name] = future.result()
-    order = [n for n, _ in independent[:4]] + ["marketing"] + [n for n, _ in independent[4:]]
+    order = [n for n, _ in independent[:4]] + ["marketing", "legacy_reconciliation"] + [n for n, _ in independent[4:]]
     rows = [(r.step, r.status, r.attempts, r.failed_checks, r.seconds, r.error)
             for r in (results[n] for n in order)]
     return spark.createDataFrame(

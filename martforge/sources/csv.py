@@ -6,21 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.sources.sinks import publish_table
+
 
 def load_csv_typed(
     spark: SparkSession,
     path: str,
     schema: str,
+    table_path: str,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS",
 ) -> DataFrame:
-    """Read header CSV files with a declared schema, never inferring it.
+    """Load header CSV files with a declared schema into a Parquet table.
 
     Text keeps its blanks, case and Unicode. Empty unquoted fields are NULL
     and a quoted empty string stays empty text. Any field that does not fit
-    its declared type fails the whole load (``FAILFAST``), so a partial table
-    is never returned.
+    its declared type fails the whole load (``FAILFAST``). Spark parses only
+    the columns that a query reads, so the load stores all of them at
+    ``table_path`` before anything is returned.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
@@ -38,6 +42,7 @@ def load_csv_typed(
         .option("enforceSchema", False)
         .csv(path)
     )
+    return publish_table(rows, table_path, mode="errorifexists")
 
 
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Where models land: views, Parquet tables, clustered and compacted tables.
 
-All writes are full rewrites of their target (safe to repeat). A table that is
-rebuilt from its own previous contents is first written to a staging folder,
-because Spark cannot overwrite files it is still reading; the staged copy is
-kept until the final write has succeeded.
+All writes are full rewrites of their target (safe to repeat). Tables that a
+job keeps between runs are in ``state.py``.
 """
 
 from __future__ import annotations
@@ -55,37 +53,30 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def replace_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] | None = None,
-    overwrite_partitions_only: bool = False,
-    read_back: bool = True,
-) -> DataFrame | None:
-    """Rewrite the table at ``path`` with ``df``, even when ``df`` reads ``path``.
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df``, even when ``df`` reads ``path``.
 
-    ``df`` is materialised in a staging folder beside the target, which also
-    cuts its lineage; the target is then overwritten from the staged files.
-    With ``overwrite_partitions_only`` only the partitions present in ``df``
-    are replaced and all others are left as they are.
+    The new table is written beside the old one and only then takes its name;
+    the old one is kept under another name. If the write fails, the old table
+    is still in place; if the run ends between the two renames, it lies beside
+    it and readers fail instead of seeing an empty table.
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if partition_by and overwrite_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    elif partition_by:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
-    remove_own_path(spark, staging)
-    return spark.read.parquet(path) if read_back else None
+    path = path.rstrip("/")
+    run = uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}__new-{run}")
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}__replaced-{run}")
+    _rename(spark, f"{path}__new-{run}", path)
+    return spark.read.parquet(path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def clustered_write(
@@ -106,7 +97,8 @@ def clustered_write(
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table_name}")
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, cluster_by)  # as the buckets are, so each one is a single sorted file
+        .write.mode("overwrite")
         .bucketBy(buckets, cluster_by)
         .sortBy(sort_by)
         .option("path", path)
@@ -138,38 +130,6 @@ def compact_and_analyze(
     return spark.table(table_name)
 
 
-def empty_partitions(
-    spark: SparkSession, path: str, partition_col: str, values: Sequence[object]
-) -> None:
-    """Remove every row of the listed partitions of the Parquet table at ``path``.
-
-    The table is registered as an external table for the duration of the call
-    and each partition is overwritten with an empty query, so Spark's own
-    partition overwrite clears it; dropping the registration keeps the data.
-    """
-    if not values:
-        return
-    schema = spark.read.parquet(path).schema
-    name = f"_partition_edit_{uuid.uuid4().hex[:12]}"
-    data_cols = [f for f in schema.fields if f.name != partition_col]
-    part_type = schema[partition_col].dataType.simpleString()
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl}, `{partition_col}` {part_type}) USING parquet "
-        f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
-    )
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
-        for value in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{value}') "
-                f"SELECT {nothing} WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def by_partition(df: DataFrame, partition_col: str, *sort_cols: str) -> DataFrame:
     """Arrange ``df`` for a write partitioned by ``partition_col``.
 
@@ -182,14 +142,3 @@ def by_partition(df: DataFrame, partition_col: str, *sort_cols: str) -> DataFram
     return df.hint("rebalance", writers, partition_col).sortWithinPartitions(
         partition_col, *sort_cols
     )
-
-
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a stored table; a table written from an empty result has no data
-    files to take the schema from, so ``schema`` (DDL) is used then."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.read.schema(schema).parquet(path)

@@ -1,0 +1,103 @@
+"""Tables that a job keeps between runs and that change together or not at all.
+
+Data files are never overwritten. A run writes new files, and its last step
+adds one small commit that lists the files of every table together with the
+job's own notes, such as which loads it has applied. A run that fails before
+that leaves the state as it was, and files that a commit lists but that are
+gone raise an error instead of reading as an empty table. Files of earlier
+commits stay in place; a storage rule may expire them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMIT_DIGITS = 12  # so that names sort by number
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another run has committed to the same state since this one read it."""
+
+
+class StoredState:
+    """The latest commit below ``folder`` and the changes made since."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        commits = self._path(f"{self.folder}/_commits")
+        names = [s.getPath().getName() for s in self._fs.listStatus(commits)] if self._fs.exists(commits) else []
+        done = sorted(n for n in names if n.endswith(".json"))
+        self.number = int(done[-1].split(".")[0]) if done else 0
+        content = {"tables": {}, "notes": {}}
+        if done:
+            content = json.loads(spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(
+                self._fs.open(self._path(f"{self.folder}/_commits/{done[-1]}"))))
+        self.tables: dict[str, dict] = content["tables"]
+        self.notes: dict = content["notes"]
+
+    @property
+    def exists(self) -> bool:
+        return self.number > 0
+
+    def read(self, table: str) -> DataFrame | None:
+        """The table as of the last commit or write; None if there is none."""
+        if table not in self.tables:
+            return None
+        entry = self.tables[table]
+        columns = [c.split(" ")[0] for c in entry["schema"]]
+        if not entry["files"]:
+            return self.spark.createDataFrame([], ", ".join(entry["schema"]))
+        root = f"{self.folder}/{table}"
+        paths = [f"{root}/version={version}/{part}".rstrip("/") for part, version in entry["files"].items()]
+        return (
+            self.spark.read.schema(", ".join([*entry["schema"], "version string"]))
+            .option("basePath", root).parquet(*paths).select(*columns)
+        )
+
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None,
+              replace: Sequence[str] | None = None) -> None:
+        """Write new files for a table.
+
+        Without ``replace`` they are the whole table. With it, they take the
+        place of the listed partition values only; a listed value without new
+        rows ends empty. Columns that the table does not have yet are added
+        and are NULL in the rows that stay.
+        """
+        version = uuid.uuid4().hex
+        target = f"{self.folder}/{table}/version={version}"
+        writer = rows.write
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(target)
+        files = {"": version}
+        if partition_by:
+            names = [s.getPath().getName() for s in self._fs.listStatus(self._path(target))]
+            files = {name: version for name in names if name.startswith(f"{partition_by}=")}
+        schema = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema]
+        if replace is not None and table in self.tables:
+            old = self.tables[table]
+            gone = {f"{partition_by}={value}" for value in replace}
+            files = {n: v for n, v in old["files"].items() if n not in gone} | files
+            known = {c.split(" ")[0] for c in old["schema"]}
+            schema = [*old["schema"], *(c for c in schema if c.split(" ")[0] not in known)]
+        self.tables[table] = {"schema": schema, "files": files}
+
+    def commit(self) -> None:
+        """Make all writes and notes since the last commit the new state."""
+        folder = f"{self.folder}/_commits"
+        draft = self._path(f"{folder}/draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft)
+        out.write(bytearray(json.dumps({"tables": self.tables, "notes": self.notes}).encode()))
+        out.close()
+        final = self._path(f"{folder}/{self.number + 1:0{COMMIT_DIGITS}d}.json")
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise ConcurrentCommit(f"{final} exists; read the state again and repeat the run")
+        self.number += 1

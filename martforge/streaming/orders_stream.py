@@ -22,12 +22,11 @@ def apply_complete_loads(spark: SparkSession, landing: str, state_dir: str, fina
     earlier one is complete; the newest load waits until a later one appears
     or the input ends (``final``).
     """
-    landed = read_landed(spark, landing)
-    if landed is None:
-        return
-    rows = landed.select(*RAW_COLUMNS)
+    rows = read_landed(spark, landing, RAW_SCHEMAS["raw_orders"]).select(*RAW_COLUMNS)
     if not final:
         newest = rows.agg(F.max("loaded_at")).first()[0]
+        if newest is None:
+            return
         rows = rows.where(F.col("loaded_at") < ntz(newest))
     subs.maintain_daily_fact(spark, rows, state_dir)
 
@@ -54,7 +53,8 @@ def maintain_fact_from_stream(
                   process, max_files_per_trigger)
     if input_complete:
         apply_complete_loads(spark, landing, f"{state_dir}/fact", final=True)
-    return subs.read_fact(spark, f"{state_dir}/fact")
+    fact = subs.read_fact(spark, f"{state_dir}/fact")
+    return fact if fact is not None else spark.createDataFrame([], subs.FACT_SCHEMA)
 
 
 def run_daily_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:

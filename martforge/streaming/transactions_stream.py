@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from martforge.plans import finance
 from martforge.session import new_work_dir
-from martforge.sources.sinks import (
-    by_partition,
-    empty_partitions,
-    path_exists,
-    publish_table,
-    replace_table,
-)
+from martforge.sources.sinks import by_partition
+from martforge.sources.state import StoredState
 from martforge.sources.tables import RAW_SCHEMAS
 from martforge.streaming.landing import land_batch, read_landed, run_available
 
+REVENUE = "int_daily_revenue"
 DAY_KEY = ["customer_id", "transaction_date"]
 RAW_COLUMNS = [c.split(" ")[0] for c in RAW_SCHEMAS["raw_transactions"].split(", ")]
 
@@ -34,11 +30,11 @@ def land_transactions(
         lambda batch, batch_id: land_batch(batch, batch_id, landing_path),
         max_files_per_trigger,
     )
-    return read_landed(spark, landing_path).select(*RAW_COLUMNS, "batch_id")
+    return read_landed(spark, landing_path, RAW_SCHEMAS["raw_transactions"])
 
 
 def refresh_touched_days(
-    spark: SparkSession, landing_path: str, revenue_path: str, batch_id: int
+    spark: SparkSession, landing_path: str, revenue_dir: str, batch_id: int
 ) -> None:
     """Recompute the daily revenue rows of the customer-days batch
     ``batch_id`` touches, from every landed version.
@@ -48,7 +44,7 @@ def refresh_touched_days(
     partitions of touched days are rewritten; a day left without
     transactions is emptied.
     """
-    landed = read_landed(spark, landing_path)
+    landed = read_landed(spark, landing_path, RAW_SCHEMAS["raw_transactions"])
     # one scan of the three key columns serves both lookups below
     keys = landed.select("transaction_id", "batch_id", *DAY_KEY).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -60,24 +56,16 @@ def refresh_touched_days(
     recomputed = finance.daily_revenue(finance.revenue_transactions(candidates)).join(
         touched, DAY_KEY, "left_semi"
     )
-    if not path_exists(spark, revenue_path):
-        publish_table(by_partition(recomputed, "transaction_date", "customer_id"), revenue_path,
-                      partition_by=["transaction_date"], read_back=False)
-        keys.unpersist()
-        return
-    old = spark.read.parquet(revenue_path)
-    touched_dates = touched.select("transaction_date").distinct()
-    kept = old.join(touched_dates, "transaction_date", "left_semi").join(touched, DAY_KEY, "left_anti")
-    new_days = kept.unionByName(recomputed)
-    emptied = [
-        r["transaction_date"].isoformat()
-        for r in touched_dates.join(new_days.select("transaction_date").distinct(),
-                                    "transaction_date", "left_anti").collect()
-    ]
-    replace_table(by_partition(new_days, "transaction_date", "customer_id"), revenue_path,
-                  partition_by=["transaction_date"],
-                  overwrite_partitions_only=True, read_back=False)
-    empty_partitions(spark, revenue_path, "transaction_date", emptied)
+    state = StoredState(spark, revenue_dir)
+    days = [r["transaction_date"] for r in touched.select("transaction_date").distinct().collect()]
+    old = state.read(REVENUE)
+    if old is not None:
+        kept = old.where(F.col("transaction_date").isin(days)).join(touched, DAY_KEY, "left_anti")
+        recomputed = kept.unionByName(recomputed)
+    if days or old is None:
+        state.write(REVENUE, by_partition(recomputed, "transaction_date", "customer_id"), "transaction_date",
+                    replace=[day.isoformat() for day in days])
+        state.commit()
     keys.unpersist()
 
 
@@ -92,7 +80,7 @@ def maintain_daily_revenue(
     same result, so a restart never loses or double-counts a transaction.
     """
     landing = f"{state_dir}/landed_transactions"
-    revenue = f"{state_dir}/int_daily_revenue"
+    revenue = f"{state_dir}/revenue"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, landing)
@@ -104,8 +92,11 @@ def maintain_daily_revenue(
 
 
 def read_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{state_dir}/int_daily_revenue")
-    return df.select(
+    revenue = StoredState(spark, f"{state_dir}/revenue").read(REVENUE)
+    if revenue is None:
+        nothing = spark.createDataFrame([], RAW_SCHEMAS["raw_transactions"])
+        revenue = finance.daily_revenue(finance.revenue_transactions(nothing))
+    return revenue.select(
         "revenue_key", "customer_id", "transaction_date", "transaction_count", "refund_count",
         "gross_revenue_usd", "refund_amount_usd", "net_revenue_usd", "last_updated_at",
     )

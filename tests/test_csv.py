@@ -20,7 +20,8 @@ def test_typed_load_keeps_text_and_nulls(spark, tmp_path):
         '"a"," Zoë, “café” ",12,2026-01-02 03:04:05.123456\n'
         '"b","",,\n'
     ))
-    rows = load_csv_typed(spark, path, "id string, name string, amount bigint, at timestamp_ntz").collect()
+    rows = load_csv_typed(
+        spark, path, "id string, name string, amount bigint, at timestamp_ntz", str(tmp_path / "table")).collect()
     assert rows[0]["name"] == " Zoë, “café” "
     assert rows[0]["at"] == dt.datetime(2026, 1, 2, 3, 4, 5, 123456)
     assert rows[1]["name"] == "" and rows[1]["amount"] is None and rows[1]["at"] is None
@@ -29,7 +30,7 @@ def test_typed_load_keeps_text_and_nulls(spark, tmp_path):
 def test_typed_load_fails_on_malformed_value(spark, tmp_path):
     path = _write(tmp_path, "bad", 'id,amount\n"a",12\n"b",twelve\n')
     with pytest.raises(Exception):
-        load_csv_typed(spark, path, "id string, amount bigint").collect()
+        load_csv_typed(spark, path, "id string, amount bigint", str(tmp_path / "table")).select("id").count()
 
 
 def test_inferred_seed_with_crlf_and_quotes(spark, tmp_path):

@@ -139,7 +139,7 @@ def _files_by_day(path):
     import os
 
     out = {}
-    for f in glob.glob(f"{path}/order_date=*/*.parquet"):
+    for f in glob.glob(f"{path}/version=*/order_date=*/*.parquet"):
         day = f.split("order_date=")[1].split("/")[0]
         out.setdefault(day, set()).add((os.path.basename(f), os.path.getmtime(f)))
     return out

@@ -1,0 +1,86 @@
+"""State that jobs keep: commits, failed runs, late rows and new columns."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from martforge.plans import subs
+from martforge.session import new_work_dir
+from martforge.sources.state import ConcurrentCommit, StoredState
+from martforge.sources.tables import Sources
+
+
+def test_only_commits_count(spark):
+    folder = new_work_dir(spark, "test-state")
+    days = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2)), (3, dt.date(2026, 1, 3))],
+                                 "v int, d date")
+    state = StoredState(spark, folder)
+    assert not state.exists and state.read("t") is None
+    state.write("t", days, "d")
+    assert not StoredState(spark, folder).exists
+    state.commit()
+    # a day replaced with a new column, a day emptied, a day left alone
+    later, other = StoredState(spark, folder), StoredState(spark, folder)
+    later.write("t", days.where("v = 2").selectExpr("20 as v", "d", "'new' as note"), "d",
+                replace=["2026-01-01", "2026-01-02"])
+    assert sorted(r["v"] for r in StoredState(spark, folder).read("t").collect()) == [1, 2, 3]
+    later.commit()
+    rows = {r["v"]: r["note"] for r in StoredState(spark, folder).read("t").collect()}
+    assert rows == {3: None, 20: "new"}
+    with pytest.raises(ConcurrentCommit):
+        other.commit()
+    later.write("t", days.limit(0))
+    assert later.read("t").count() == 0
+
+
+def _loads(raw):
+    return sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+
+
+def test_failed_merge_keeps_every_row(spark, small_dir, monkeypatch):
+    raw = Sources(spark, small_dir).raw_orders
+    folder = new_work_dir(spark, "test-failed-merge")
+    first = subs.merge_latest_versions(spark, raw.where(F.col("loaded_at") <= _loads(raw)[200]), folder).count()
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredState, "commit", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            subs.merge_latest_versions(spark, raw, folder)
+    assert StoredState(spark, folder).read("current_orders").count() == first
+    assert subs.merge_latest_versions(spark, raw, folder).count() == raw.select("id").distinct().count()
+
+
+def test_late_rows_are_merged_or_named(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_orders
+    on_time = raw.where(F.pmod(F.xxhash64("id"), F.lit(16)) != 0)
+    folder = new_work_dir(spark, "test-late")
+    assert subs.merge_latest_versions(spark, on_time, folder).count() < raw.select("id").distinct().count()
+    assert subs.merge_latest_versions(spark, raw, folder).count() == raw.select("id").distinct().count()
+    state = new_work_dir(spark, "test-late-fact")
+    fact = subs.maintain_daily_fact(spark, on_time, state).count()
+    with pytest.raises(subs.LateRows, match="20"):
+        subs.maintain_daily_fact(spark, raw, state)
+    assert subs.read_fact(spark, state).count() == fact
+    refreshed = subs.refresh_daily_fact(spark, raw, state)
+    assert refreshed.count() == subs.full_refresh(raw).count()
+    assert subs.maintain_daily_fact(spark, raw, state).count() == refreshed.count()
+
+
+def test_new_columns_and_few_scans_in_a_daily_run(spark, small_dir, monkeypatch):
+    raw = Sources(spark, small_dir).raw_orders
+    state = new_work_dir(spark, "test-new-columns")
+    before = subs.maintain_daily_fact(spark, raw.where(F.col("loaded_at") < _loads(raw)[-1]), state)
+    plans = []
+    replay = subs.replay_loads
+
+    def watched(*args, **kwargs):
+        result = replay(*args, **kwargs)
+        plans.append(str(result.cached[0]._jdf.queryExecution().optimizedPlan()))
+        return result
+
+    monkeypatch.setattr(subs, "replay_loads", watched)
+    fact = subs.maintain_daily_fact(spark, raw, state, more={"largest_order_usd": F.max("gross_amount_usd")})
+    assert fact.columns == [*before.columns, "largest_order_usd"]
+    assert 0 < fact.where("largest_order_usd is not null").count() < fact.count()
+    # the order versions are cached from two scans of the log; the third one counts the rows of each load
+    assert plans[0].count("FileScan parquet") == 2

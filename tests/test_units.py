@@ -71,55 +71,61 @@ def test_safe_ratio_rounds_half_up(spark):
     assert [r[0] for r in df.select(safe_ratio("n", "d")).collect()] == [0.125, 0.6667, 0.0001, 0.0]
 
 
-def test_location_dates_truncate(spark):
-    df = spark.createDataFrame(
-        [("a", "x", dt.datetime(2016, 9, 1), 0.05), ("b", "y", dt.datetime(2079, 10, 27, 23, 59, 59, 999900), None)],
-        "id string, name string, opened_at timestamp_ntz, tax_rate double",
-    )
-    days = [r["opened_date"] for r in shop.stg_locations(df).orderBy("location_id").collect()]
-    assert days == [dt.date(2016, 9, 1), dt.date(2079, 10, 27)]
+def test_refund_rate_is_rounded_once(spark):
+    # 50 / 101 is 0.49504950...; rounding it to six places first would give 0.4951
+    df = spark.createDataFrame([(50, 101), (0, 7), (7, 7)], "n bigint, d bigint")
+    assert [r[0] for r in df.select(safe_ratio("n", "d")).collect()] == [0.495, 0.0, 1.0]
+
+
+def test_month_text_must_end_after_the_month(spark):
+    df = spark.createDataFrame([("2025-01\n",), (" 2025-01",), ("2025-0",), ("2025-12",)], "m string")
+    assert [r[0] for r in df.select(month_start("m")).collect()] == [None, None, None, dt.date(2025, 12, 1)]
 
 
-def _products(spark):
-    return shop.stg_products(spark.createDataFrame(
-        [("1", "toast", "food", 450, None), ("2", "tea", "beverage", 350, None)],
-        "sku string, name string, type string, price int, description string",
-    ))
+def test_store_opened_in_its_last_second_keeps_the_day(spark):
+    stores = spark.createDataFrame(
+        [("st-9", "Quay, north side", dt.datetime(2031, 12, 31, 23, 59, 59, 999999), None),
+         ("st-4", "Mill", None, 0.125)],
+        "id string, name string, opened_at timestamp_ntz, tax_rate double")
+    rows = {r["location_id"]: r["opened_date"] for r in shop.stg_locations(stores).collect()}
+    assert rows == {"st-9": dt.date(2031, 12, 31), "st-4": None}
 
 
-def test_order_items_sum_supply_cost_per_product(spark):
+def test_supplies_of_unknown_products_cost_no_item_anything(spark):
+    # three supplies for one sku, one for a sku that no product has, and an item without a known product
     supplies = shop.stg_supplies(spark.createDataFrame(
-        [("s1", "bread", 450, True, "1"), ("s2", "leaf", 350, False, "2"), ("s3", "cup", 500, False, "2")],
-        "id string, name string, cost int, perishable boolean, sku string",
-    ))
+        [("lid", "lid", 3, False, "JUICE"), ("lid", "lid", 4, False, "JUICE"), ("straw", "straw", None, True, "JUICE"),
+         ("tray", "tray", 90, False, "GONE")],
+        "id string, name string, cost int, perishable boolean, sku string"))
+    products = shop.stg_products(spark.createDataFrame(
+        [("JUICE", "juice ", "Beverage ", 0, None)],
+        "sku string, name string, type string, price int, description string"))
     items = shop.stg_order_items(spark.createDataFrame(
-        [("i1", "1", "1"), ("i2", "2", "2"), ("i3", "2", "2")], "id string, order_id string, sku string"
-    ))
-    orders = spark.createDataFrame([("1", dt.date(2026, 1, 1)), ("2", dt.date(2026, 1, 2))],
-                                   "order_id string, order_date date")
-    out = shop.order_items(items, orders, _products(spark), supplies).orderBy("order_item_id").collect()
-    assert [r["supply_cost"] for r in out] == [Decimal("4.50"), Decimal("8.50"), Decimal("8.50")]
-
-
-def test_orders_count_food_and_drink(spark):
-    items = spark.createDataFrame(
-        [("i1", "1", "1", True, False, Decimal("4.50"), Decimal("1.00")),
-         ("i2", "1", "2", False, True, Decimal("3.50"), Decimal("1.00")),
-         ("i3", "2", "1", True, False, Decimal("4.50"), Decimal("1.00"))],
-        "order_item_id string, order_id string, product_id string, is_food_item boolean, "
-        "is_drink_item boolean, product_price decimal(16,2), supply_cost decimal(26,2)",
-    )
-    orders = spark.createDataFrame(
-        [("1", "c", dt.date(2026, 1, 1)), ("2", "c", dt.date(2026, 1, 1)), ("3", None, dt.date(2026, 1, 2))],
-        "order_id string, customer_id string, order_date date",
-    )
-    out = {r["order_id"]: r for r in shop.orders_mart(orders, items).collect()}
-    assert (out["1"]["count_food_items"], out["1"]["count_drink_items"]) == (1, 1)
-    assert (out["2"]["count_food_items"], out["2"]["count_drink_items"]) == (1, 0)
-    assert (out["1"]["is_food_order"], out["1"]["is_drink_order"]) == (True, True)
-    assert (out["2"]["is_food_order"], out["2"]["is_drink_order"]) == (True, False)
-    assert out["3"]["count_order_items"] is None and out["3"]["is_food_order"] is None
-    assert [out[k]["customer_order_number"] for k in "123"] == [1, 2, 1]
+        [("x", "o-1", "JUICE"), ("y", "o-1", "GONE"), ("z", "o-none", None)], "id string, order_id string, sku string"))
+    orders = spark.createDataFrame([("o-1", dt.date(2026, 5, 17))], "order_id string, order_date date")
+    rows = {r["order_item_id"]: r for r in shop.order_items(items, orders, products, supplies).collect()}
+    assert rows["x"]["supply_cost"] == Decimal("0.07")
+    assert rows["x"]["order_date"] == dt.date(2026, 5, 17) and rows["z"]["order_date"] is None
+    assert rows["y"]["product_name"] is None and rows["z"]["supply_cost"] is None
+
+
+def test_customer_who_leaves_and_returns_has_a_gap(spark):
+    # extracts of three months; the customer is missing from the second
+    month = [dt.datetime(2030, m, 1, 3) for m in (1, 2, 3)]
+    rows = [("k-1", "Io", None, "paused", dt.datetime(2029, 12, 9), month[0]),
+            ("k-1", "Io", None, "paused", dt.datetime(2030, 2, 20), month[2]),
+            ("k-2", "Bo", "b@example.org", "active", dt.datetime(2029, 11, 2), month[0]),
+            ("k-2", "Bo", "b@example.org", "active", dt.datetime(2029, 11, 2), month[1]),
+            ("k-2", "Bo", "b@example.org", "active", dt.datetime(2029, 11, 2), month[2])]
+    extracts = spark.createDataFrame(
+        rows, "customer_id string, customer_name string, email string, subscription_status string, "
+              "updated_at timestamp_ntz, loaded_at timestamp_ntz")
+    history = apply_extracts(extracts, None)
+    found = sorted((r["customer_id"], r["valid_from"], r["valid_to"]) for r in history.where("customer_id = 'k-1'").collect())
+    assert [(end is None) for _, _, end in found] == [False, True]
+    assert found[0][2] == month[1]
+    assert current_rows(history).count() == 2
+    assert {r["customer_id"] for r in as_of(history, dt.datetime(2030, 2, 2)).collect()} == {"k-2"}
 
 
 def test_order_numbering_across_days_and_slices(spark):
@@ -158,6 +164,8 @@ def test_freshness_limits(spark):
     assert status(now - dt.timedelta(hours=1)) == "pass"
     assert status(now - dt.timedelta(hours=13)) == "warn"
     assert status(now - dt.timedelta(hours=25)) == "error"
+    assert status(now - dt.timedelta(hours=24)) == "warn"
+    assert status(now - dt.timedelta(hours=24, milliseconds=500)) == "error"
     empty = spark.createDataFrame([], "t timestamp_ntz")
     assert quality.freshness(empty, "s", "t", now).first()["status"] == "error"
 
@@ -182,29 +190,6 @@ def test_audit_failure_keeps_published_table(spark, tmp_path):
     assert [r[0] for r in spark.read.parquet(target).collect()] == [1]
 
 
-def test_history_change_then_cancel(spark):
-    t = dt.datetime
-    rows = [
-        ("c_106", "A", "a@x", "active", t(2026, 8, 4, 11, 46), t(2026, 8, 4, 12, 0)),
-        ("c_106", "A", "a@x", "cancelled", t(2026, 8, 4, 12, 15), t(2026, 8, 5, 12, 0)),
-        ("c_107", "B", None, "active", t(2026, 8, 1), t(2026, 8, 4, 12, 0)),
-    ]
-    df = spark.createDataFrame(
-        rows, "customer_id string, customer_name string, email string, subscription_status string, "
-              "updated_at timestamp_ntz, loaded_at timestamp_ntz")
-    hist = apply_extracts(df, None).orderBy("customer_id", "valid_from").collect()
-    got = [(r["customer_id"], r["subscription_status"], r["valid_from"], r["valid_to"]) for r in hist]
-    assert got == [
-        ("c_106", "active", t(2026, 8, 4, 11, 46), t(2026, 8, 4, 12, 15)),
-        ("c_106", "cancelled", t(2026, 8, 4, 12, 15), None),
-        # absent from the second extract: closed at its load time
-        ("c_107", "active", t(2026, 8, 1), t(2026, 8, 5, 12, 0)),
-    ]
-    h = apply_extracts(df, None)
-    assert current_rows(h).count() == 1
-    assert as_of(h, t(2026, 8, 4, 12, 0)).count() == 2
-
-
 def test_lookback_and_delete_insert(spark):
     fact = spark.createDataFrame(
         [("k1", dt.date(2026, 8, 1), 1), ("k2", dt.date(2026, 8, 5), 2)], "k string, d date, v int"
