@@ -181,7 +181,8 @@ def shared_passages(frame: DataFrame, key: str = "doc_id", text: str = "text") -
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = frame.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     seeds = scratch.store(texts.mapInArrow(_seeds, "seed long, doc long, at int"))
-    first = (
+    # stored, so that the join below has its own shuffle and Spark can split a seed that very many texts hold
+    first = scratch.store(
         seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
         .where("first.doc != last").select("seed", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at"))
     )
