@@ -112,3 +112,33 @@ def test_landed_table_schema(spark, small_dir):
     landed = transactions_stream.run_landing_stream(spark, small_dir)
     assert landed.dtypes[-1] == ("batch_id", "bigint")
     assert [c for c, _ in landed.dtypes[:-1]] == Sources(spark, small_dir).raw_transactions.columns
+
+
+def _empty_file_first(spark, df, folder):
+    """An arriving file without rows, then all rows in one file."""
+    files = _write_chunks(spark, df, F.lit(1), folder)
+    staging = tempfile.mkdtemp(prefix="no-rows-")
+    df.limit(0).coalesce(1).write.parquet(f"{staging}/0")
+    empty = glob.glob(f"{staging}/0/part-*.parquet")[0]
+    return [(empty, os.path.join(folder, "chunk-000-empty.parquet")), *files]
+
+
+def test_streams_pass_an_empty_first_file_and_restart(spark, small_dir):
+    source = Sources(spark, small_dir)
+    streams = [
+        (source.raw_orders, lambda d, s: orders_stream.maintain_fact_from_stream(
+            spark, d, "*.parquet", s, input_complete=True), lambda: subs.run_incremental(spark, small_dir)),
+        (source.raw_transactions, lambda d, s: transactions_stream.maintain_daily_revenue(spark, d, "*.parquet", s),
+         lambda: finance.run_daily_revenue(spark, small_dir)),
+        (source.raw_subscription_extracts, lambda d, s: subscriptions_stream.maintain_history_from_stream(
+            spark, d, "*.parquet", s, input_complete=True), lambda: subs.run_snapshot(spark, small_dir)),
+    ]
+    for rows, run, batch in streams:
+        folder = tempfile.mkdtemp(prefix="arriving-")
+        files = _empty_file_first(spark, rows, folder)
+        state = new_work_dir(spark, "test-empty-first")
+        _arrive(files, until=1)
+        assert run(folder, state).count() == 0
+        assert run(folder, state).count() == 0
+        _arrive(files)
+        assert _same(run(folder, state), batch())
