@@ -213,6 +213,59 @@ def refresh_daily_fact(spark: SparkSession, raw_orders: DataFrame, state_dir: st
     return read_fact(spark, state_dir)
 
 
+TOTAL_SLICES = 64
+TOTALS_SCHEMA = "customer_id string, count_lifetime_orders bigint, lifetime_spend_usd decimal(38,6)"
+
+
+def maintain_customer_totals(spark: SparkSession, raw_orders: DataFrame, state_dir: str) -> DataFrame:
+    """Lifetime order count and spend per customer, kept current with the daily fact.
+
+    The totals remember which files of the fact they include. After a run only
+    the days with other files are compared: their old rows leave the totals and
+    their new rows enter, and only the slices of customers that this changes
+    are rewritten. A run that stops in between is made up for by the next one.
+    """
+    maintain_daily_fact(spark, raw_orders, f"{state_dir}/fact")
+    fact, totals = StoredState(spark, f"{state_dir}/fact"), StoredState(spark, f"{state_dir}/totals")
+    columns = [c.split(" ")[0] for c in TOTALS_SCHEMA.split(", ")]
+    now, seen = fact.tables.get(FACT), totals.notes.get(FACT)
+    if now is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    if now != seen:
+        def rows(entry: dict | None, other: dict | None, sign: int) -> DataFrame:
+            files = {} if entry is None else {
+                day: version for day, version in entry["files"].items()
+                if other is None or other["files"].get(day) != version}
+            known = fact.read_files(FACT, {"schema": now["schema"], "files": files})
+            return known.select("customer_id", (sign * F.col("total_orders")).alias("orders"),
+                                (sign * F.col("total_revenue_usd")).cast("decimal(38,6)").alias("spend"),
+                                F.when(F.col("total_revenue_usd").isNotNull(), sign).otherwise(0).alias("amounts"))
+
+        change = rows(now, seen, 1).union(rows(seen, now, -1)).groupBy("customer_id").agg(
+            F.sum("orders").alias("orders"), F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,6)").alias("spend"),
+            F.sum("amounts").alias("amounts"),
+        ).where("orders != 0 or spend != 0 or amounts != 0").withColumn(
+            "slice", F.pmod(F.xxhash64("customer_id"), F.lit(TOTAL_SLICES)).cast("int")).persist()
+        slices = [r["slice"] for r in change.select("slice").distinct().collect()]
+        old = totals.read("customer_totals")
+        changed = change if old is None else change.unionByName(old.where(F.col("slice").isin(slices)))
+        totals.write("customer_totals", changed.groupBy("customer_id", "slice").agg(
+            F.sum("orders").alias("orders"), F.sum("spend").cast("decimal(38,6)").alias("spend"),
+            F.sum("amounts").alias("amounts")).where("orders != 0").repartition("slice"),
+            partition_by="slice", replace=[str(n) for n in slices])
+        totals.notes[FACT] = now
+        totals.commit()
+        change.unpersist()
+    return totals.read("customer_totals").select(
+        "customer_id", "orders", F.when(F.col("amounts") > 0, F.col("spend"))).toDF(*columns)
+
+
+def run_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the fact and the customers' lifetime totals from every load."""
+    return maintain_customer_totals(
+        spark, Sources(spark, source_dir).raw_orders, new_work_dir(spark, "customer-totals"))
+
+
 def replace_days(
     spark: SparkSession,
     state_dir: str,

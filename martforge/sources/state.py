@@ -49,9 +49,10 @@ class StoredState:
 
     def read(self, table: str) -> DataFrame | None:
         """The table as of the last commit or write; None if there is none."""
-        if table not in self.tables:
-            return None
-        entry = self.tables[table]
+        return self.read_files(table, self.tables[table]) if table in self.tables else None
+
+    def read_files(self, table: str, entry: dict) -> DataFrame:
+        """The rows of a table as one entry of ``tables`` lists them, now or in an earlier commit."""
         columns = [c.split(" ")[0] for c in entry["schema"]]
         if not entry["files"]:
             return self.spark.createDataFrame([], ", ".join(entry["schema"]))
