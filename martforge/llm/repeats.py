@@ -34,6 +34,7 @@ from martforge.llm.text import minimizers, mix, sliding, text_bytes, text_slices
 
 LENGTH = 400
 KEY_LENGTH = 200
+BLOCK = 1 << 18
 RANGES_PER_PARTITION = 8
 CROWDED = 100_000  # places of one key
 BROADCAST_VALUES = 4_000_000  # a joined side with fewer numbers than this is broadcast
@@ -41,20 +42,29 @@ _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    values = np.full(1 << bits, base, np.uint64)
+def _powers(base: int, count: int) -> np.ndarray:
+    values = np.full(count, base, np.uint64)
     values[0] = 1
     return np.cumprod(values)
 
 
 def string_hashes(data: np.ndarray, starts: np.ndarray, length: int, base: int = _BASES[0]) -> np.ndarray:
-    """Hashes of the strings of one length at the given places, from prefix hashes."""
-    bits = max(10, int(len(data)).bit_length())
+    """Hashes of the strings of one length at the given ascending places, from prefix hashes.
+
+    The prefixes are those of one block at a time, which bounds the memory.
+    """
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(base))
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _powers(base, bits)[:len(data)], out=prefix[1:])
-    inverse = _powers(pow(base, -1, 1 << 64), bits)
-    return mix((prefix[starts + length] - prefix[starts]) * inverse[starts])
+    powers, inverse = _powers(base, BLOCK + length), _powers(pow(base, -1, 1 << 64), BLOCK)
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + BLOCK, BLOCK))
+    for block, (low, high) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+        if low < high:
+            part = data[block * BLOCK:(block + 1) * BLOCK + length]
+            prefix = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(values[part] * powers[:len(part)], out=prefix[1:])
+            at = starts[low:high] - block * BLOCK
+            hashes[low:high] = mix((prefix[at + length] - prefix[at]) * inverse[at])
+    return hashes
 
 
 def part_hashes(text: np.ndarray) -> np.ndarray:
@@ -230,7 +240,8 @@ def remove_repeats(frame: DataFrame, key: str = "doc_id", text: str = "text") ->
         .groupBy("range").applyInArrow(_compare, "key long, start long, end long"))
     if crowded:
         strings = scratch.store(found.mapInArrow(_spread, "one long, two long, key long, start long"))
-        twice = strings.groupBy("one", "two").agg(F.count("*").alias("places")).where("places > 1")
+        # stored, so that Spark can split the join where very many places have one string
+        twice = scratch.store(strings.groupBy("one", "two").agg(F.count("*").alias("places")).where("places > 1"))
         spans = spans.union(strings.join(twice, ["one", "two"], "left_semi")
                             .select("key", "start", (F.col("start") + LENGTH).alias("end")))
     gone = scratch.store(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))

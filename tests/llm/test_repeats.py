@@ -43,6 +43,16 @@ def test_equals_brute_force(spark, monkeypatch, crowded, broadcast):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_force(texts, 400)
 
 
+def test_hashes_do_not_depend_on_the_place(monkeypatch):
+    rng = np.random.default_rng(1)
+    data = np.tile(rng.integers(0, 256, 500, dtype=np.uint8), 5)
+    starts = np.arange(len(data) - repeats.LENGTH + 1)
+    whole = repeats.string_hashes(data, starts, repeats.LENGTH)
+    monkeypatch.setattr(repeats, "BLOCK", 64)
+    assert (repeats.string_hashes(data, starts, repeats.LENGTH) == whole).all()
+    assert (whole[:500] == whole[500:1000]).all() and len(np.unique(whole)) == 500
+
+
 def test_strings_with_one_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(repeats, "string_hashes", lambda data, starts, length: np.zeros(len(starts), np.uint64))
     rng = np.random.default_rng(0)
