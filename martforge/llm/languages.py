@@ -103,12 +103,18 @@ def code_lengths(texts: pa.Array, trees: ContextTrees) -> np.ndarray:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = ORDER,
                     sample_texts: int = SAMPLE_TEXTS) -> ContextTrees | None:
     """Fit the models on a bounded sample of texts with a known language; None if there are none."""
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
+    counts = rows.groupBy("lang").count().collect()
+    if not counts:
+        return None
+    # the hash leaves about twice the sample of each language, however many texts there are
+    share = F.create_map([F.lit(x) for r in counts for x in (r["lang"], 2.0 * sample_texts / r["count"] * (1 << 30))])
+    by_turn = Window.partitionBy("lang").orderBy("turn", "text")
     sample = (
-        labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+        rows.withColumn("turn", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
+        .where((F.col("turn") < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}")
                & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-        .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample_texts)
+        .withColumn("turn", F.row_number().over(by_turn)).where(F.col("turn") <= sample_texts)
     )
     samples: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "turn").toLocalIterator():
