@@ -267,10 +267,10 @@ def similar_documents(frame: DataFrame, key: str = "doc_id", text: str = "text",
     )
     links = connected_components(tiles.mapInArrow(lambda rows: _multiply(rows, percent), "a long, b long"), scratch)
 
-    members = (
+    # stored, so that Spark can split the join below where very many documents have one set
+    members = scratch.store(
         nodes.join(links, "node", "left")
-        .select(*digest, F.coalesce("component", "node").alias("component_id"))
-    )
+        .select(*digest, F.coalesce("component", "node").alias("component_id")))
     return (
         documents.select("key", *digest).join(members, digest, "left")
         .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
