@@ -282,79 +282,63 @@ def run_money_identity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return money_identity_check(stg_orders(Sources(spark, source_dir).raw_orders))
 
 
-def shop_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """The shop's declared tests over its stored tables, one status row each."""
-    results = [
-        run_checks(tables["customers"], [
-            Check("not_null_customers_customer_id", "not_null", column="customer_id"),
-            Check("unique_customers_customer_id", "unique", column="customer_id"),
+def declared_checks(table: str, built: dict[str, DataFrame]) -> list[Check]:
+    """The tests a shop table declares; parents are among the models built before it."""
+    key = {"locations": "location_id", "products": "product_id", "supplies": "supply_uuid",
+           "order_items": "order_item_id", "orders": "order_id", "customers": "customer_id"}[table]
+    checks = [Check(f"not_null_{table}_{key}", "not_null", column=key), Check(f"unique_{table}_{key}", "unique", column=key)]
+    if table == "order_items":
+        checks.append(Check("relationships_order_items_order_id", "relationships", column="order_id",
+                            parent=built["stg_orders"], parent_field="order_id"))
+    elif table == "orders":
+        checks += [
+            Check("orders_total_identity", "expression", expression="order_total - tax_paid = subtotal"),
+            Check("orders_items_subtotal_identity", "expression", expression="order_items_subtotal = subtotal"),
+            Check("relationships_orders_customer_id", "relationships", column="customer_id",
+                  parent=built["stg_customers"], parent_field="customer_id"),
+        ]
+    elif table == "customers":
+        checks += [
             Check("accepted_values_customers_customer_type", "accepted_values",
                   column="customer_type", values=("new", "returning")),
             Check("customers_lifetime_spend_identity", "expression",
                   expression="lifetime_spend_pretax + lifetime_tax_paid = lifetime_spend"),
-        ]),
-        run_checks(tables["orders"], [
-            Check("not_null_orders_order_id", "not_null", column="order_id"),
-            Check("unique_orders_order_id", "unique", column="order_id"),
-            Check("orders_total_identity", "expression",
-                  expression="order_total - tax_paid = subtotal"),
-            Check("orders_items_subtotal_identity", "expression",
-                  expression="order_items_subtotal = subtotal"),
-            Check("relationships_orders_customer_id", "relationships", column="customer_id",
-                  parent=tables["customers"], parent_field="customer_id"),
-        ]),
-        run_checks(tables["order_items"], [
-            Check("not_null_order_items_order_item_id", "not_null", column="order_item_id"),
-            Check("relationships_order_items_order_id", "relationships", column="order_id",
-                  parent=tables["orders"], parent_field="order_id"),
-        ]),
-        run_checks(tables["locations"], [
-            Check("not_null_locations_location_id", "not_null", column="location_id"),
-            Check("unique_locations_location_id", "unique", column="location_id"),
-        ]),
-        run_checks(tables["products"], [
-            Check("not_null_products_product_id", "not_null", column="product_id"),
-            Check("unique_products_product_id", "unique", column="product_id"),
-        ]),
-        run_checks(tables["supplies"], [
-            Check("not_null_supplies_supply_uuid", "not_null", column="supply_uuid"),
-            Check("unique_supplies_supply_uuid", "unique", column="supply_uuid"),
-        ]),
-    ]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        ]
+    return checks
 
 
 def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
-    """Stage the raw shop tables, store every mart below ``target_dir`` and run
-    the shop checks; returns the stored tables plus ``checks``.
+    """Stage the raw shop tables and store every mart below ``target_dir``, each
+    followed by its checks; returns the stored tables plus ``checks``.
 
     Each mart is read back from storage by the next one, so nothing upstream
-    is recomputed and lineage stays short. Rerunning on the same input
+    is recomputed and lineage stays short. Failed checks are reported, not
+    fatal: the raw tables are known to hold some. Rerunning on the same input
     rewrites the same tables.
     """
     src = Sources(spark, source_dir)
+    out = {"stg_customers": stg_customers(src.raw_customers)}
     # staging models are views: named in the session, computed when queried
-    for name, model in (("shop_stg_customers", stg_customers(src.raw_customers)),
+    for name, model in (("shop_stg_customers", out["stg_customers"]),
                         ("shop_stg_order_items", stg_order_items(src.raw_order_items))):
         publish_view(model, name)
-    out: dict[str, DataFrame] = {}
-    out["locations"] = publish_table(stg_locations(src.raw_stores), f"{target_dir}/locations")
-    out["products"] = publish_table(stg_products(src.raw_products), f"{target_dir}/products")
-    out["supplies"] = publish_table(stg_supplies(src.raw_supplies), f"{target_dir}/supplies")
-    orders = publish_table(stg_orders(src.raw_orders), f"{target_dir}/stg_orders")
-    out["order_items"] = publish_table(
-        order_items(stg_order_items(src.raw_order_items), orders, out["products"], out["supplies"]),
-        f"{target_dir}/order_items",
-    )
-    out["orders"] = publish_table(orders_mart(orders, out["order_items"]), f"{target_dir}/orders")
-    out["customers"] = publish_table(
-        customers_mart(stg_customers(src.raw_customers), out["orders"]),
-        f"{target_dir}/customers",
-    )
-    out["checks"] = publish_table(shop_checks(out), f"{target_dir}/check_results")
+    results = []
+
+    def store(name: str, model: DataFrame) -> DataFrame:
+        out[name] = publish_table(model, f"{target_dir}/{name}")
+        results.extend(run_checks(out[name], declared_checks(name, out)).collect())
+        return out[name]
+
+    store("locations", stg_locations(src.raw_stores))
+    products = store("products", stg_products(src.raw_products))
+    supplies = store("supplies", stg_supplies(src.raw_supplies))
+    orders = out["stg_orders"] = publish_table(stg_orders(src.raw_orders), f"{target_dir}/stg_orders")
+    items = store("order_items", order_items(stg_order_items(src.raw_order_items), orders, products, supplies))
+    customers_orders = store("orders", orders_mart(orders, items))
+    store("customers", customers_mart(out["stg_customers"], customers_orders))
+    out["checks"] = publish_table(
+        spark.createDataFrame(results, "check_name string, failures bigint, status string"),
+        f"{target_dir}/check_results")
     return out
 
 

@@ -33,7 +33,6 @@ from martforge.operators.incremental import (
     daily_customer_orders,
     merge_upsert,
     reject_conflicting_versions,
-    replace_range,
     replay_loads,
 )
 from martforge.operators.quality import ChecksFailed
