@@ -15,7 +15,9 @@ their own. So a conversation of any length is never in one task as a whole.
 Results: one row for each turn; the rows of a conversation, joined in order,
 are its chat. Roles count without case and blanks, other names for the roles
 are known, and a missing or unknown role takes whatever fits. NULL texts are
-empty. Repeated turns are kept and ordered by role and text. Other columns are
+empty. Repeated turns are kept and ordered by role and text. A turn with a NULL
+conversation key belongs to no other turn: it is repaired and closed as a chat
+of its own, so any number of them spread over all tasks. Other columns are
 ignored.
 """
 
@@ -121,6 +123,22 @@ def _segment_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["conv", "segment", "before", "after", "last"])
 
 
+def _single_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Render every row as a whole conversation."""
+    for batch in batches:
+        steps = [repair([role_of(name)])[0] for name in batch.column("role").to_pylist()]
+        inserted = [between and NAMES[between] for _, between, _ in steps]
+        chats = [(f"<|{between}|>\n<|end|>\n" if between else "") + f"<|{NAMES[role]}|>\n{text or ''}<|end|>\n"
+                 for (role, *_), between, text in zip(steps, inserted, batch.column("text").to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("conv"), batch.column("segment"), pa.array([0] * len(steps), pa.int64()), batch.column("turn"),
+             pa.array([NAMES[role] for role, *_ in steps], pa.string()), pa.array([False] * len(steps), pa.bool_()),
+             pa.array(inserted, pa.string()), pa.array(chats, pa.string())], _RENDERED)
+
+
+_RENDERED = ["conv", "segment", "place", "turn", "role", "merged", "inserted", "chat"]
+
+
 def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment in grouped(batches, ["conv", "segment"]):
         before, after, last = (segment.column(name)[0].as_py() for name in ("before", "after", "last"))
@@ -138,7 +156,7 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(range(len(turns)), pa.int64()), segment.column("turn").combine_chunks(),
              pa.array([NAMES[role] for role, *_ in turns]), pa.array([merged for *_, merged in turns]),
              pa.array([inserted and NAMES[inserted] for _, inserted, _ in turns], pa.string()), pa.array(pieces)],
-            ["conv", "segment", "place", "turn", "role", "merged", "inserted", "chat"])
+            _RENDERED)
 
 
 def format_chats(frame: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -151,10 +169,13 @@ def format_chats(frame: DataFrame, key: str = "conv_id", turn: str = "turn", rol
     before it, and its part of the ``chat``.
     """
     scratch = Scratch(frame.sparkSession, "chats")
-    rows = frame.select(
+    turns = frame.select(
         F.col(key).alias("conv"), F.coalesce(F.floor(F.col(turn) / SEGMENT_TURNS), F.lit(-1 << 62)).alias("segment"),
         F.col(turn).cast("long").alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
-    kind = rows.schema["conv"].dataType.simpleString()
+    kind = turns.schema["conv"].dataType.simpleString()
+    rendered = (f"conv {kind}, segment long, place long, turn long, role string, merged boolean, "
+                "inserted string, chat string")
+    rows = turns.where("conv is not null")
     order = ["conv", "segment", "turn", "role", "text"]
 
     costs = (
@@ -165,8 +186,8 @@ def format_chats(frame: DataFrame, key: str = "conv_id", turn: str = "turn", rol
         .mapInArrow(_segment_ends, f"conv {kind}, segment long, before int, after int, last boolean"))
     return (
         rows.join(ends, ["conv", "segment"]).repartition("conv", "segment").sortWithinPartitions(*order)
-        .mapInArrow(_render, f"conv {kind}, segment long, place long, turn long, role string, merged boolean, "
-                             "inserted string, chat string")
+        .mapInArrow(_render, rendered)
+        .union(turns.where("conv is null").mapInArrow(_single_turns, rendered))
         .withColumnRenamed("conv", key)
     )
 

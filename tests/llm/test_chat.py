@@ -65,6 +65,17 @@ def test_every_text_is_kept_in_order(spark, monkeypatch, segment):
                 cost for cost, _ in chat._costs(roles, chat.START)[-1])
 
 
+def test_turns_without_a_conversation_are_chats_of_their_own(spark):
+    # made-up turns
+    rows = [(None, 0, "user", "a"), (None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, None, None, None),
+            (7, 0, "user", "c"), (7, 1, "assistant", "d")]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    alone = [r for r in found if r.conv_id is None]
+    assert len(found) == len(rows)
+    assert sorted(text for r in alone for _, text in turns_of([r])) == ["", "a", "a", "b"]
+    assert [text for _, text in turns_of([r for r in found if r.conv_id == 7])] == ["c", "d"]
+
+
 def test_stored_conversations(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = chat.run_formatted_conversations(spark, source).collect()
