@@ -8,9 +8,11 @@ equal weight; all rare words are one class.
 
 Word counts cover every training text. Words that make up more than a fixed
 share of the corpus are few at any size and are broadcast; the counts of rare
-words are joined to the texts that hold them. The class weights are trained by
-tasks that each take gradient steps on their part of a sample and send back
-the changes, which are averaged.
+words are joined to the texts that hold them. The class weights are trained on
+every training text too: each task takes gradient steps over its part of the
+texts, and the changes are merged in blocks of weights. A weight's change counts
+by how often the task saw its feature, so a context that only one part of the
+corpus has is learned in full.
 
 Results: NULL and empty texts hold only the end of the text; texts with the
 same key are scored as one; without training texts every word is equally new
@@ -35,10 +37,8 @@ ADDED = 0.1  # to every count
 FREQUENT_SHARE = 2_000_000  # a word is frequent above one in so many tokens, so there are fewer frequent words
 CLASSES = 32
 BUCKET_BITS = 14
-# The class weights are fitted on about this many training texts, chosen by a hash of the text.
-SAMPLE_TEXTS = 4_000
-SAMPLE_TEXT_BYTES = 64_000
-SAMPLE_PARTS = 8
+TASK_TOKENS = 4_000_000  # a training task has about this many at least, so that changes stay small beside the texts
+BLOCK_ROWS = 256  # of weights that are merged together
 ROUNDS = 4
 STEP = 0.3
 TOGETHER = 16_384
@@ -97,54 +97,84 @@ def context_features(known: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def class_log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Natural log-probability of every class for each token."""
-    scores = weights[features[0]] + weights[features[1]] + weights[features[2]] + weights[-1]
+    scores = weights.take(features[0], axis=0)
+    scores += weights.take(features[1], axis=0)
+    scores += weights.take(features[2], axis=0)
+    scores += weights[-1]
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores -= np.log(np.exp(scores) @ np.ones((scores.shape[1], 1), scores.dtype))
+    return scores
 
 
 def gradient_steps(features: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weights after one pass over the tokens with steps that shrink for often seen features."""
     weights, squares = weights.copy(), np.full_like(weights, 1e-2)
+    by_class, slope, step = np.empty(weights.shape[::-1], weights.dtype), np.empty_like(weights), np.empty_like(weights)
     for start in range(0, len(classes), TOGETHER):
         part = features[:, start:start + TOGETHER]
         wanted = classes[start:start + TOGETHER]
-        error = np.exp(class_log_odds(part, weights))
+        error = class_log_odds(part, weights)
+        np.exp(error, out=error)
         error[np.arange(len(wanted)), wanted] -= 1
-        slope = np.zeros_like(weights)
-        for kind in part:
-            order = np.argsort(kind)
-            rows, cuts = np.unique(kind[order], return_index=True)
-            slope[rows] += np.add.reduceat(error[order], cuts, axis=0)
+        kinds = part.ravel()
+        for number, column in enumerate(np.ascontiguousarray(error.T, np.float64)):
+            by_class[number] = np.bincount(kinds, np.tile(column, len(part)), len(weights))
+        slope[:] = by_class.T
         slope[-1] = error.sum(axis=0)
         slope /= len(wanted) ** 0.5
-        squares += slope * slope
-        weights -= STEP * slope / np.sqrt(squares)
+        squares += np.multiply(slope, slope, out=step)
+        np.sqrt(squares, out=step)
+        np.divide(slope, step, out=step)
+        step *= STEP
+        weights -= step
     return weights
 
 
-def train_classes(sample: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Average the changes that the tasks make, for a few rounds. The last row of weights is for no feature."""
-    spark = sample.sparkSession
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of every block of weights, by how often each task saw the features."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for block, seen, change in zip(*(batch.column(name).to_pylist() for name in ("block", "seen", "change"))):
+            times = np.frombuffer(seen, np.int64)
+            moved = np.frombuffer(change, np.float32).reshape(-1, CLASSES) * times[:, None].astype(np.float64)
+            before = sums.get(block, (0, 0))
+            sums[block] = before[0] + times, before[1] + moved
+    for block, (times, moved) in sums.items():
+        mean = (moved / np.maximum(times, 1)[:, None]).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "change": [mean.tobytes()]})
+
+
+def train_classes(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Merge the changes that the tasks make, for a few rounds. The last row of weights is for no feature."""
+    context = texts.sparkSession.sparkContext
+    texts = texts.coalesce(max(context.defaultParallelism, vocabulary.total // TASK_TOKENS))
     weights = np.zeros(((1 << BUCKET_BITS) + 1, CLASSES), np.float32)
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((vocabulary, weights))
+        shared = context.broadcast((vocabulary, weights))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words_of, start = shared.value
-            now, seen = start, 0
+            now, seen = start, np.zeros(len(start), np.int64)
             for batch in text_slices(batches):
                 words, first = tokens(batch.column("text"))
                 known = words_of.find(words)
-                now = gradient_steps(context_features(known, first),
-                                     np.concatenate([[0], words_of.classes])[known], now)
-                seen += len(words)
-            if seen:
-                yield pa.RecordBatch.from_pydict({"seen": [seen], "change": [(now - start).tobytes()]})
-
-        changes = sample.mapInArrow(train, "seen long, change binary").collect()
-        total = sum(row.seen for row in changes)
+                features = context_features(known, first)
+                now = gradient_steps(features, np.concatenate([[0], words_of.classes])[known], now)
+                seen += np.bincount(features.ravel(), minlength=len(seen))
+                seen[-1] += len(words)
+            for at in range(0, len(start) if seen[-1] else 0, BLOCK_ROWS):
+                part = slice(at, at + BLOCK_ROWS)
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([at // BLOCK_ROWS], pa.int32()), "seen": [seen[part].tobytes()],
+                    "change": [(now[part] - start[part]).tobytes()]})
+
+        changes = (
+            texts.mapInArrow(train, "block int, seen binary, change binary").repartition("block")
+            .mapInArrow(_merge, "block int, change binary").collect())
+        weights = weights.copy()
         for row in changes:
-            weights = weights + np.frombuffer(row.change, np.float32).reshape(weights.shape) * np.float32(row.seen / total)
+            part = slice(row.block * BLOCK_ROWS, (row.block + 1) * BLOCK_ROWS)
+            weights[part] += np.frombuffer(row.change, np.float32).reshape(-1, CLASSES)
         shared.unpersist()
     return weights
 
@@ -208,13 +238,7 @@ def score_texts(frame: DataFrame, training: DataFrame, key: str = "doc_id", text
     vocabulary = build_vocabulary(
         frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), total, distinct)
 
-    texts = int(counts.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    share = min(1.0, SAMPLE_TEXTS / max(1, texts))
-    sample = scratch.store(
-        learned.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-        .repartition(SAMPLE_PARTS)).coalesce(SAMPLE_PARTS)  # so many changes reach the driver in a round
-    model = spark.sparkContext.broadcast((vocabulary, train_classes(sample, vocabulary)))
+    model = spark.sparkContext.broadcast((vocabulary, train_classes(learned, vocabulary)))
 
     parts = frame.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
         lambda rows: _score(rows, *model.value),

@@ -41,6 +41,14 @@ def test_held_out_texts_are_likelier_than_by_word_frequency(spark):
     assert held_out[0] > held_out[1] + 0.05 * held_out[2]
 
 
+def test_contexts_are_learned_from_every_text(spark):
+    # made-up texts: only the long one tells which word follows which
+    long = "left right " * 9_000
+    training = documents(spark, {1: long} | {i: random.Random(i).choice(["up", "down"]) for i in range(2, 400)})
+    row = likelihood.score_texts(documents(spark, {0: "left right " * 50}), training).first()
+    assert row.score > row.base_score + 0.15 * row.n_tokens
+
+
 def test_no_training_texts_and_no_texts(spark):
     frame = documents(spark, {1: "a b"})
     assert likelihood.score_texts(frame, frame.limit(0)).first().train_tokens == 0
