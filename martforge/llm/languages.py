@@ -27,10 +27,11 @@ from martforge.llm.text import text_bytes, text_slices
 
 ORDER = 3
 UNKNOWN = "und"
-# The models are fitted on this many texts of each language at most. The sample
-# is spread evenly by a hash of the text; longer texts than this are not in it.
+# The models are fitted on this many different texts of each language at most. The
+# sample is spread evenly by a hash of the text; longer texts than this give an excerpt.
 SAMPLE_TEXTS = 500
 SAMPLE_TEXT_BYTES = 32_000
+EXCERPT = rf"(?s)\p{{L}}.{{0,{SAMPLE_TEXT_BYTES // 4 - 1}}}"  # from the first letter on; a character has four bytes at most
 
 
 @dataclass
@@ -103,17 +104,21 @@ def code_lengths(texts: pa.Array, trees: ContextTrees) -> np.ndarray:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = ORDER,
                     sample_texts: int = SAMPLE_TEXTS) -> ContextTrees | None:
     """Fit the models on a bounded sample of texts with a known language; None if there are none."""
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
-    counts = rows.groupBy("lang").count().collect()
+    whole = F.octet_length(text) <= SAMPLE_TEXT_BYTES
+    rows = (
+        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+        .select(F.col(lang).alias("lang"), F.when(whole, F.col(text)).otherwise(F.regexp_extract(text, EXCERPT, 0)).alias("text"))
+        .withColumn("hash", F.xxhash64("text"))
+    )
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
     if not counts:
         return None
-    # the hash leaves about twice the sample of each language, however many texts there are
-    share = F.create_map([F.lit(x) for r in counts for x in (r["lang"], 2.0 * sample_texts / r["count"] * (1 << 30))])
+    # the hash leaves about twice the sample of each language, however many texts and copies there are
+    share = F.create_map([F.lit(x) for r in counts for x in (r["lang"], 2.0 * sample_texts / r["texts"] * (1 << 30))])
     by_turn = Window.partitionBy("lang").orderBy("turn", "text")
     sample = (
-        rows.withColumn("turn", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
-        .where((F.col("turn") < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}")
-               & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
+        rows.select("lang", "text", F.pmod("hash", F.lit(1 << 30)).alias("turn"))
+        .where(F.col("turn") < share[F.col("lang")]).distinct()
         .withColumn("turn", F.row_number().over(by_turn)).where(F.col("turn") <= sample_texts)
     )
     samples: dict[str, list[bytes]] = {}

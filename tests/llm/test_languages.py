@@ -52,6 +52,15 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_copies_unusable_and_long_texts_leave_every_language_its_sample(spark):
+    # made-up texts
+    copies = ["abc", "def", "ghi"] * 300 + [None, "12"] * 300
+    rows = [("copies", text) for text in copies] + [("long", "1" * 40_000 + "\nxyz" * 10_000)]
+    trees = languages.learn_languages(spark.createDataFrame(rows, "lang string, text string"), sample_texts=3)
+    assert trees.languages == ["copies", "long"]
+    assert all(trees.symbols[list(b"abcdefghixyz")])
+
+
 def test_odd_texts_and_no_samples(spark):
     frame = documents(spark, {1: None, 2: "", 3: "12 34 !?", 4: "hello there", 5: "hello there"}).selectExpr(
         "*", "1 as key", "'x' as lang_pred", "true as letters")
