@@ -91,10 +91,10 @@ def word_hashes(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nda
     after[offsets[1:] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
     first = np.searchsorted(starts, offsets)
-    return _hash_spans(data, starts, ends - starts), first
+    return hash_spans(data, starts, ends - starts), first
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash each span eight bytes at a time."""
     eight = np.ndarray((len(data) - 7,), "<u8", data.data, 0, (1,))
     masks = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
