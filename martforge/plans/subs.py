@@ -1,20 +1,20 @@
 """Subscription domain: the incrementally maintained daily customer-order
 fact, its full-refresh twin and the tools that keep the two honest.
 
-The fact has one row per (customer, order date) with a surrogate key. It is
-stored as Parquet partitioned by ``order_date``, so the lookback reads and
-rewrites only recent days, with each day's files sorted by customer. The loads
-that a table holds, with their row counts, are committed together with its
-files. So rerunning a load is a no-op, a failed run changes nothing, and rows
-that arrive late in an old load are noticed.
+The fact has one row per (customer, order date) with a surrogate key. Its files
+are clustered by customer and sorted by date, so the lookback skips older rows.
+Each run stores the fact together with the loads that it holds and their row
+counts. So rerunning a load is a no-op, a failed run changes nothing, and rows
+that arrive late in an old load are noticed. A run also stores which rows it
+changed, with their old and new values, for tables that build on the fact.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from martforge.operators.history import (
     apply_extracts,
     as_of,
     current_rows,
+    last_versions,
     stage_extract_rows,
 )
 from martforge.operators.incremental import (
@@ -31,37 +32,37 @@ from martforge.operators.incremental import (
     DuplicateBatchKey,
     append_new_columns,
     daily_customer_orders,
+    delete_insert,
     merge_upsert,
     reject_conflicting_versions,
+    replace_range,
     replay_loads,
 )
 from martforge.operators.quality import ChecksFailed
 from martforge.operators.reconcile import compare_relations, row_count_parity
 from martforge.operators.versions import current_orders, current_versions_sql
 from martforge.session import new_work_dir
-from martforge.sources.sinks import by_partition, clustered_write, publish_table, replace_table
-from martforge.sources.state import StoredState
+from martforge.sources.runs import TableRuns
+from martforge.sources.sinks import clustered_write, publish_table, replace_table
 from martforge.sources.tables import RAW_SCHEMAS, Sources
 
 REPLACE_RANGE_START = dt.date(2026, 3, 1)
 REPLACE_RANGE_END = dt.date(2026, 4, 1)
 APPEND_SPLIT_DATE = dt.date(2026, 1, 1)
 FACT = "fct_daily_customer_orders"
+FACT_CHANGES = "fct_daily_customer_orders_changes"
 FACT_SCHEMA = (
     "customer_order_key string, customer_id string, order_date date, total_orders bigint, "
     "total_revenue_usd decimal(38,6), last_updated_at timestamp_ntz"
 )
 
-# Raw order columns the staged orders use (current versions read only these).
-ORDER_COLUMNS_USED = ('customer', 'ordered_at', 'order_total', 'status')
-
 # ---------------------------------------------------------------------------
 # Staging
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Current order versions with declared types; status kept as given."""
-    orders = current_orders(raw_orders, ORDER_COLUMNS_USED)
+    orders = current_orders(raw_orders)
     return orders.select(
         F.col("id").alias("order_id"),
         F.col("customer").alias("customer_id"),
@@ -82,7 +83,7 @@ def order_versions(raw_orders: DataFrame) -> DataFrame:
         "updated_at",
         "loaded_at",
         # same choice among same-time copies as the current-version staging
-        F.struct(*ORDER_COLUMNS_USED).alias("tie_break"),
+        F.struct(*(c for c in raw_orders.columns if c not in ("id", "updated_at", "loaded_at"))).alias("tie_break"),
     )
 
 
@@ -115,11 +116,6 @@ def _fact_columns(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS, *extra)
 
 
-def _clustered(df: DataFrame) -> DataFrame:
-    """Day partitions written in parallel, each day's files sorted by customer."""
-    return by_partition(df, "order_date", "customer_id")
-
-
 class LateRows(ValueError):
     """Rows arrived in a load that is already part of a table built load by load."""
 
@@ -143,23 +139,38 @@ def _reject_late_rows(changed: list[str], applied: dict[str, int], what: str) ->
 
 
 def read_fact(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    fact = StoredState(spark, state_dir).read(FACT)
+    fact = TableRuns(spark, state_dir).read(FACT)
     return None if fact is None else _fact_columns(fact)
 
 
 def check_fact(fact: DataFrame) -> None:
-    """Every row of the fact has a key of its own; raises before anything is committed."""
+    """Every row of the fact has a key of its own; raises before the run counts."""
     wrong = fact.groupBy("customer_order_key").count().where("count > 1 or customer_order_key is null")
     if not wrong.isEmpty():
         raise ChecksFailed(f"{FACT}: {wrong.count()} keys are NULL or repeated")
 
 
-def _store_fact(state: StoredState, rows: DataFrame, days: list[dt.date] | None) -> None:
-    """Write the whole fact, or the given days of it, and check what was written."""
-    state.write(FACT, _clustered(rows), partition_by="order_date",
-                replace=None if days is None else [d.isoformat() for d in days])
-    written = state.read(FACT)
-    check_fact(written if days is None else written.where(F.col("order_date").isin(days)))
+def fact_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Rows whose totals differ, with their old and new values; none for the first fact."""
+    def totals(fact: DataFrame, prefix: str) -> DataFrame:
+        return fact.select(
+            "customer_order_key", F.col("customer_id").alias(f"{prefix}_customer"),
+            F.col("total_orders").alias(f"{prefix}_orders"), F.col("total_revenue_usd").alias(f"{prefix}_revenue"))
+
+    both = totals(new if old is None else old, "old").join(totals(new, "new"), "customer_order_key", "full")
+    same = F.equal_null("old_orders", "new_orders") & F.equal_null("old_revenue", "new_revenue")
+    return both.where(F.lit(False) if old is None else ~same).select(
+        "customer_order_key", F.coalesce("old_customer", "new_customer").alias("customer_id"),
+        "old_orders", "new_orders", "old_revenue", "new_revenue")
+
+
+def _store_fact(runs: TableRuns, rows: DataFrame, changes: DataFrame, loads: Mapping[str, int]) -> DataFrame:
+    """Write the fact and its changes, check what was written and complete the run."""
+    check_fact(runs.write(FACT, _fact_columns(rows).repartition("customer_id").sortWithinPartitions(
+        "order_date", "customer_id")))
+    runs.write(FACT_CHANGES, changes)
+    runs.finish(loads)
+    return runs.read(FACT)
 
 
 def maintain_daily_fact(
@@ -169,93 +180,82 @@ def maintain_daily_fact(
     """Apply every load in ``raw_orders`` not yet applied to the stored fact.
 
     ``raw_orders`` is the order log as loaded so far. The first run builds the
-    whole fact. Later runs rewrite only the day partitions whose keys were
-    replaced; all other days, and stale rows of orders that moved days, stay.
+    whole fact. Later runs replace the rows whose keys the new loads touch; all
+    other rows, stale ones of orders that moved days included, stay.
     Loads already applied are skipped, so rerunning changes nothing; an
     applied load that has gained rows raises ``LateRows``.
 
     ``more`` adds columns to the fact: names with aggregates over staged order
     columns. Rows that no later run replaces keep NULL in them.
     """
-    state = StoredState(spark, state_dir)
-    counts, applied = load_counts(raw_orders), state.notes.get("loads", {})
+    runs = TableRuns(spark, state_dir)
+    counts, applied = load_counts(raw_orders), runs.included()
     changed = changed_loads(counts, applied)
     _reject_late_rows(changed, applied, FACT)
-    prior = state.read(FACT)
+    prior = runs.read(FACT)
     if not changed and (prior is not None or not counts):
         return prior
     pending = [dt.datetime.fromisoformat(load) for load in changed]
-    replay = replay_loads(order_versions(raw_orders), prior if applied else None, pending,
-                          lookback_days, more)
-    days = None
+    replay = replay_loads(order_versions(raw_orders), prior if applied else None, pending, lookback_days, more)
+    rows, replaced = replay.replaced, None
     if applied:
-        days = [r["order_date"] for r in replay.replaced.select("order_date").distinct().collect()]
-        kept = prior.where(F.col("order_date").isin(days)).join(
-            replay.replaced.select("customer_order_key"), "customer_order_key", "left_anti")
-        rows = kept.unionByName(replay.replaced, allowMissingColumns=True)
-    else:
-        rows = replay.replaced
-    if days != []:
-        _store_fact(state, rows, days)
+        rows = delete_insert(prior, replay.replaced, "customer_order_key")
+        replaced = prior.join(replay.replaced, "customer_order_key", "left_semi")
+    fact = _store_fact(runs, rows, fact_changes(replaced, replay.replaced), applied | counts)
     replay.release()
-    state.notes["loads"] = applied | counts
-    state.commit()
-    return read_fact(spark, state_dir)
+    return fact
 
 
 def refresh_daily_fact(spark: SparkSession, raw_orders: DataFrame, state_dir: str) -> DataFrame:
     """Replace the stored fact by a full rebuild; later runs go on from there."""
-    state = StoredState(spark, state_dir)
-    _store_fact(state, full_refresh(raw_orders), None)
-    state.notes["loads"] = load_counts(raw_orders)
-    state.commit()
-    return read_fact(spark, state_dir)
+    runs = TableRuns(spark, state_dir)
+    rebuilt = full_refresh(raw_orders)
+    return _store_fact(runs, rebuilt, fact_changes(runs.read(FACT), rebuilt), load_counts(raw_orders))
 
 
-TOTAL_SLICES = 64
+TOTALS = "customer_totals"
 TOTALS_SCHEMA = "customer_id string, count_lifetime_orders bigint, lifetime_spend_usd decimal(38,6)"
 
 
 def maintain_customer_totals(spark: SparkSession, raw_orders: DataFrame, state_dir: str) -> DataFrame:
     """Lifetime order count and spend per customer, kept current with the daily fact.
 
-    The totals remember which files of the fact they include. After a run only
-    the days with other files are compared: their old rows leave the totals and
-    their new rows enter, and only the slices of customers that this changes
-    are rewritten. A run that stops in between is made up for by the next one.
+    The totals remember the last run of the fact that they include and take
+    over the changes of the runs since: a replaced row leaves with its old
+    values and enters with its new ones. Customers without changes keep their
+    row. A run that stops in between is made up for by the next one.
     """
     maintain_daily_fact(spark, raw_orders, f"{state_dir}/fact")
-    fact, totals = StoredState(spark, f"{state_dir}/fact"), StoredState(spark, f"{state_dir}/totals")
-    columns = [c.split(" ")[0] for c in TOTALS_SCHEMA.split(", ")]
-    now, seen = fact.tables.get(FACT), totals.notes.get(FACT)
-    if now is None:
+    fact, totals = TableRuns(spark, f"{state_dir}/fact"), TableRuns(spark, f"{state_dir}/totals")
+    if fact.newest is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    if now != seen:
-        def rows(entry: dict | None, other: dict | None, sign: int) -> DataFrame:
-            files = {} if entry is None else {
-                day: version for day, version in entry["files"].items()
-                if other is None or other["files"].get(day) != version}
-            known = fact.read_files(FACT, {"schema": now["schema"], "files": files})
-            return known.select("customer_id", (sign * F.col("total_orders")).alias("orders"),
-                                (sign * F.col("total_revenue_usd")).cast("decimal(38,6)").alias("spend"),
-                                F.when(F.col("total_revenue_usd").isNotNull(), sign).otherwise(0).alias("amounts"))
-
-        change = rows(now, seen, 1).union(rows(seen, now, -1)).groupBy("customer_id").agg(
-            F.sum("orders").alias("orders"), F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,6)").alias("spend"),
-            F.sum("amounts").alias("amounts"),
-        ).where("orders != 0 or spend != 0 or amounts != 0").withColumn(
-            "slice", F.pmod(F.xxhash64("customer_id"), F.lit(TOTAL_SLICES)).cast("int")).persist()
-        slices = [r["slice"] for r in change.select("slice").distinct().collect()]
-        old = totals.read("customer_totals")
-        changed = change if old is None else change.unionByName(old.where(F.col("slice").isin(slices)))
-        totals.write("customer_totals", changed.groupBy("customer_id", "slice").agg(
+    seen = max(totals.included(), default=None)
+    if seen != fact.newest:
+        def side(rows: DataFrame, orders: str, revenue: str, sign: int) -> DataFrame:
+            return rows.where(F.col(orders).isNotNull()).select(
+                "customer_id", (sign * F.col(orders)).alias("orders"),
+                (sign * F.coalesce(revenue, F.lit(0))).cast("decimal(38,6)").alias("spend"),
+                F.when(F.col(revenue).isNotNull(), sign).otherwise(0).cast("long").alias("amounts"))
+
+        if seen is None:
+            change = side(fact.read(FACT), "total_orders", "total_revenue_usd", 1)
+        else:
+            rows = fact.read_parts(FACT_CHANGES, after=seen)
+            change = side(rows, "new_orders", "new_revenue", 1).union(side(rows, "old_orders", "old_revenue", -1))
+        known = totals.read(TOTALS)
+        kept = None
+        if known is not None:
+            touched = change.select(F.col("customer_id").alias("changed_id")).distinct()
+            same = F.equal_null("customer_id", "changed_id")
+            kept = known.join(touched, same, "left_anti")
+            change = change.unionByName(known.join(touched, same, "left_semi"))
+        updated = change.groupBy("customer_id").agg(
             F.sum("orders").alias("orders"), F.sum("spend").cast("decimal(38,6)").alias("spend"),
-            F.sum("amounts").alias("amounts")).where("orders != 0").repartition("slice"),
-            partition_by="slice", replace=[str(n) for n in slices])
-        totals.notes[FACT] = now
-        totals.commit()
-        change.unpersist()
-    return totals.read("customer_totals").select(
+            F.sum("amounts").alias("amounts")).where("orders != 0")
+        totals.write(TOTALS, updated if kept is None else updated.unionByName(kept))
+        totals.finish({fact.newest: 1})
+    columns = [c.split(" ")[0] for c in TOTALS_SCHEMA.split(", ")]
+    return totals.read(TOTALS).select(
         "customer_id", "orders", F.when(F.col("amounts") > 0, F.col("spend"))).toDF(*columns)
 
 
@@ -274,14 +274,13 @@ def replace_days(
 ) -> DataFrame:
     """Recompute whole days ``[start, end)`` of the fact stored below ``state_dir``.
 
-    Only the day partitions in the range are rewritten; days the range leaves
-    without rows are dropped; other days, stale rows included, are untouched.
+    Days that the rebuild leaves without rows end empty; rows of other days,
+    stale ones included, do not change.
     """
-    state = StoredState(spark, state_dir)
-    days = [start + dt.timedelta(days=n) for n in range((end - start).days)]
-    _store_fact(state, rebuilt.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))), days)
-    state.commit()
-    return read_fact(spark, state_dir)
+    runs = TableRuns(spark, state_dir)
+    prior = runs.read(FACT)
+    rows = replace_range(prior, rebuilt, "order_date", start, end)
+    return _store_fact(runs, rows, fact_changes(prior, rows), runs.included())
 
 
 # ---------------------------------------------------------------------------
@@ -371,6 +370,9 @@ def run_clustered_write(spark: SparkSession, source_dir: str) -> DataFrame:
 # Current-orders table maintained by upsert
 
 
+CURRENT_ORDERS = "current_orders"
+
+
 def normalized_order_rows(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.select(
         *[normalize(c).alias(c) if c in ("status", "payment_method") else F.col(c)
@@ -385,27 +387,33 @@ def merge_latest_versions(
 
     Status and payment method are normalised first, so copies that differ
     only in spelling collapse. A load that still holds two different newest
-    rows for one id is rejected: all such ids are stored and the error says
-    where. A load that has gained rows since it was merged is merged again,
-    which is safe because only newer versions replace older ones.
+    rows for one id is rejected: the loads before it are merged, all such ids
+    are stored and the error says where. A load that has gained rows since it
+    was merged is merged again, which is safe because only newer versions
+    replace older ones.
     """
-    state = StoredState(spark, state_dir)
-    counts, applied = load_counts(raw_orders), state.notes.get("loads", {})
+    runs = TableRuns(spark, state_dir)
+    counts, applied = load_counts(raw_orders), runs.included()
     changed = changed_loads(counts, applied)
-    target = state.read("current_orders")
+    target = runs.read(CURRENT_ORDERS)
     if not changed and target is not None:
         return target
     batch = normalized_order_rows(raw_orders).where(
         F.col("loaded_at").isin([ntz(dt.datetime.fromisoformat(load)) for load in changed]))
-    path = f"{state.folder}/conflicts/{uuid.uuid4().hex}"
-    conflicts = publish_table(reject_conflicting_versions(
-        batch, "id", "updated_at", "loaded_at", [F.col(c) for c in batch.columns]), path)
-    if not conflicts.isEmpty():
-        raise DuplicateBatchKey(f"{conflicts.count()} ids have two newest rows in one load; they are listed in {path}")
-    state.write("current_orders", merge_upsert(target, batch, "id", "updated_at", "loaded_at"))
-    state.notes["loads"] = applied | counts
-    state.commit()
-    return state.read("current_orders").select(*[c.split(" ")[0] for c in RAW_SCHEMAS["raw_orders"].split(", ")])
+    conflicts = runs.write("conflicts", reject_conflicting_versions(
+        batch, "id", "updated_at", "loaded_at", [F.col(c) for c in batch.columns]))
+    rejected = conflicts.agg(F.min("loaded_at")).first()[0]
+    if rejected is not None:
+        batch = batch.where(F.col("loaded_at") < ntz(rejected))
+        changed = [load for load in changed if load < str(rejected)]
+    if changed or rejected is None:
+        runs.write(CURRENT_ORDERS, merge_upsert(target, batch, "id", "updated_at", "loaded_at"))
+        runs.finish(applied | {load: counts[load] for load in changed})
+    if rejected is not None:
+        raise DuplicateBatchKey(
+            f"the load of {rejected} has two newest rows for one id; the loads before it are merged, and "
+            f"all {conflicts.count()} such ids are listed in {conflicts.inputFiles()[0].rsplit('/', 1)[0]}")
+    return runs.read(CURRENT_ORDERS)
 
 
 def run_latest_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,7 +427,7 @@ def run_latest_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 CURRENT_ORDERS_SQL = current_versions_sql(
     "raw_orders", "id", ["updated_at", "loaded_at"],
-    ['id', 'customer', 'ordered_at', 'order_total', 'status', 'updated_at', 'loaded_at'],
+    [c.split(" ")[0] for c in RAW_SCHEMAS["raw_orders"].split(", ")],
 )
 
 STG_ORDERS_SQL = f"""
@@ -474,6 +482,7 @@ qualify row_number() over (partition by id order by updated_at desc, loaded_at d
 # Type 2 history of subscribing customers
 
 HISTORY = "snap_customers"
+LAST_VERSIONS, EARLIER_VERSIONS = "snap_customers_last", "snap_customers_earlier"
 SNAPSHOT_AS_OF = dt.datetime(2026, 1, 15)
 HISTORY_SCHEMA = (
     "customer_id string, customer_name string, email string, subscription_status string, "
@@ -487,35 +496,48 @@ def maintain_snapshot(
     """Apply every extract not yet applied to the stored history.
 
     Extracts are applied in ``loaded_at`` order. The applied extracts are
-    committed with the history, so rerunning one changes nothing; one that has
+    stored with the history, so rerunning one changes nothing; one that has
     gained rows since raises ``LateRows``.
+
+    Every customer's last version lies in a table of its own, which is all that
+    a run reads and writes anew. Versions with a later one after them never
+    change again; a run adds the new ones as a part.
     """
-    state = StoredState(spark, state_dir)
-    counts, applied = load_counts(raw_extracts), state.notes.get("loads", {})
+    runs = TableRuns(spark, state_dir)
+    counts, applied = load_counts(raw_extracts), runs.included()
     changed = changed_loads(counts, applied)
     _reject_late_rows(changed, applied, HISTORY)
-    prior = state.read(HISTORY)
     if not changed:
-        return prior
-    rows = stage_extract_rows(raw_extracts)
+        return _read_history(runs)
     if applied:
-        rows = rows.where(F.col("loaded_at") > ntz(dt.datetime.fromisoformat(max(applied))))
-    state.write(HISTORY, apply_extracts(rows, prior, strategy).select(*HISTORY_COLUMNS))
-    check_history(state.read(HISTORY))
-    state.notes["loads"] = applied | counts
-    state.commit()
-    return state.read(HISTORY)
+        raw_extracts = raw_extracts.where(F.col("loaded_at") > ntz(dt.datetime.fromisoformat(max(applied))))
+    updated = apply_extracts(stage_extract_rows(raw_extracts), runs.read(LAST_VERSIONS), strategy).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    check_history(updated)
+    last, earlier = last_versions(updated)
+    runs.write(LAST_VERSIONS, last)
+    runs.write(EARLIER_VERSIONS, earlier)
+    runs.finish(applied | counts)
+    updated.unpersist()
+    return _read_history(runs)
+
+
+def _read_history(runs: TableRuns) -> DataFrame | None:
+    last = runs.read(LAST_VERSIONS)
+    if last is None:
+        return None
+    return last.select(*HISTORY_COLUMNS).unionByName(runs.read_parts(EARLIER_VERSIONS).select(*HISTORY_COLUMNS))
 
 
 def check_history(history: DataFrame) -> None:
-    """A customer has one open version at most; raises before anything is committed."""
+    """A customer has one open version at most; raises before the run counts."""
     wrong = history.where("valid_to is null").groupBy("customer_id").count().where("count > 1")
     if not wrong.isEmpty():
         raise ChecksFailed(f"{HISTORY}: {wrong.count()} customers have more than one open version")
 
 
 def read_history(spark: SparkSession, state_dir: str) -> DataFrame:
-    history = StoredState(spark, state_dir).read(HISTORY)
+    history = _read_history(TableRuns(spark, state_dir))
     return history if history is not None else spark.createDataFrame([], HISTORY_SCHEMA)
 
 

@@ -1,7 +1,7 @@
 """Where models land: views, Parquet tables, clustered and compacted tables.
 
 All writes are full rewrites of their target (safe to repeat). Tables that a
-job keeps between runs are in ``state.py``.
+job keeps between runs are in ``runs.py``.
 """
 
 from __future__ import annotations
@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     jvm = spark.sparkContext._jvm
@@ -128,17 +135,3 @@ def compact_and_analyze(
     )
     spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
     return spark.table(table_name)
-
-
-def by_partition(df: DataFrame, partition_col: str, *sort_cols: str) -> DataFrame:
-    """Arrange ``df`` for a write partitioned by ``partition_col``.
-
-    A rebalance hint asks adaptive execution for the session's shuffle
-    partition count of writers, hashed by the partition column; a partition
-    value larger than the advisory size is split over several writers, so a
-    huge day never lands on one task. Files come out sorted by ``sort_cols``.
-    """
-    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.hint("rebalance", writers, partition_col).sortWithinPartitions(
-        partition_col, *sort_cols
-    )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.plans import finance
+from martforge.functions.columns import surrogate_key
+from martforge.operators.versions import latest_version
 from martforge.session import new_work_dir
-from martforge.sources.sinks import by_partition
-from martforge.sources.state import StoredState
+from martforge.sources.runs import TableRuns
 from martforge.sources.tables import RAW_SCHEMAS
 from martforge.streaming.landing import land_batch, read_landed, run_available
 
@@ -40,10 +41,14 @@ def refresh_touched_days(
     ``batch_id`` touches, from every landed version.
 
     A batch touches the days of its rows and the days of earlier versions of
-    the same transactions (a transaction can move day). Only the date
-    partitions of touched days are rewritten; a day left without
-    transactions is emptied.
+    the same transactions (a transaction can move day). Their new rows are
+    added as a part of the revenue table, in which the newest row of a
+    customer-day counts; one left without transactions gets a row without a
+    count. A batch that is replayed after it was stored changes nothing.
     """
+    runs = TableRuns(spark, revenue_dir)
+    if runs.included().get("batch", -1) >= batch_id:
+        return
     landed = read_landed(spark, landing_path, RAW_SCHEMAS["raw_transactions"])
     # one scan of the three key columns serves both lookups below
     keys = landed.select("transaction_id", "batch_id", *DAY_KEY).persist(
@@ -53,19 +58,10 @@ def refresh_touched_days(
     touched = keys.join(batch_ids, "transaction_id", "left_semi").select(*DAY_KEY).distinct()
     on_touched = keys.join(touched, DAY_KEY, "left_semi").select("transaction_id").distinct()
     candidates = landed.join(on_touched, "transaction_id", "left_semi").select(*RAW_COLUMNS)
-    recomputed = finance.daily_revenue(finance.revenue_transactions(candidates)).join(
-        touched, DAY_KEY, "left_semi"
-    )
-    state = StoredState(spark, revenue_dir)
-    days = [r["transaction_date"] for r in touched.select("transaction_date").distinct().collect()]
-    old = state.read(REVENUE)
-    if old is not None:
-        kept = old.where(F.col("transaction_date").isin(days)).join(touched, DAY_KEY, "left_anti")
-        recomputed = kept.unionByName(recomputed)
-    if days or old is None:
-        state.write(REVENUE, by_partition(recomputed, "transaction_date", "customer_id"), "transaction_date",
-                    replace=[day.isoformat() for day in days])
-        state.commit()
+    recomputed = finance.daily_revenue(finance.revenue_transactions(candidates))
+    emptied = touched.join(recomputed, DAY_KEY, "left_anti").withColumn("revenue_key", surrogate_key(*DAY_KEY))
+    runs.write(REVENUE, recomputed.join(touched, DAY_KEY, "left_semi").unionByName(emptied, allowMissingColumns=True))
+    runs.finish({"batch": batch_id})
     keys.unpersist()
 
 
@@ -92,10 +88,12 @@ def maintain_daily_revenue(
 
 
 def read_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    revenue = StoredState(spark, f"{state_dir}/revenue").read(REVENUE)
-    if revenue is None:
+    parts = TableRuns(spark, f"{state_dir}/revenue").read_parts(REVENUE)
+    if parts is None:
         nothing = spark.createDataFrame([], RAW_SCHEMAS["raw_transactions"])
         revenue = finance.daily_revenue(finance.revenue_transactions(nothing))
+    else:
+        revenue = latest_version(parts, "revenue_key", ["run"]).where("transaction_count is not null")
     return revenue.select(
         "revenue_key", "customer_id", "transaction_date", "transaction_count", "refund_count",
         "gross_revenue_usd", "refund_amount_usd", "net_revenue_usd", "last_updated_at",

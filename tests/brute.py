@@ -13,7 +13,7 @@ def md5_key(customer, day: dt.date) -> str:
     return hashlib.md5(text.encode()).hexdigest()
 
 
-_REST = ("customer", "ordered_at", "order_total", "status")
+_REST = ("customer", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total", "status", "payment_method")
 
 
 def _sort_key(r: dict, cols=_REST) -> tuple:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from martforge.operators.incremental import DuplicateBatchKey
 from martforge.plans import subs
 from martforge.session import new_work_dir
-from martforge.sources.tables import Sources
+from martforge.sources.runs import TableRuns
+from martforge.sources.tables import RAW_SCHEMAS, Sources
 from tests import brute
 from tests.oracle import assert_same_rows, duck, rows_of_spark
 
@@ -118,9 +119,22 @@ def test_latest_version_merge(spark, sf_dir):
 
 
 def test_merge_rejects_conflicting_newest_rows(spark, odd_dir):
-    """The odd tables hold loads where one id has two different newest rows."""
-    with pytest.raises(DuplicateBatchKey):
-        subs.run_latest_version_merge(spark, odd_dir)
+    """The odd tables hold loads where one id has two different newest rows;
+    the target then holds the loads before the first of them."""
+    raw = Sources(spark, odd_dir).raw_orders
+    state = new_work_dir(spark, "test-rejected-load")
+    for _ in range(2):  # the load is rejected again when it is repeated
+        with pytest.raises(DuplicateBatchKey, match="the load of ") as error:
+            subs.merge_latest_versions(spark, raw, state)
+        rejected = str(error.value).split("the load of ")[1][:19]
+        before = raw.where(F.col("loaded_at") < F.lit(rejected).cast("timestamp_ntz"))
+        target = TableRuns(spark, state).read(subs.CURRENT_ORDERS)
+        loop = {}
+        for row in sorted((r.asDict() for r in subs.normalized_order_rows(before).collect()),
+                          key=lambda r: (r["loaded_at"], r["updated_at"])):
+            if row["id"] not in loop or row["updated_at"] >= loop[row["id"]]["updated_at"]:
+                loop[row["id"]] = row
+        assert loop and {r["id"]: r.asDict() for r in target.collect()} == loop
 
 
 def test_merge_in_two_loads_equals_one(spark, small_dir):
@@ -134,45 +148,67 @@ def test_merge_in_two_loads_equals_one(spark, small_dir):
     assert_same_rows(again, duck(small_dir), subs.LATEST_VERSION_MERGE_SQL)
 
 
-def _files_by_day(path):
-    import glob
-    import os
+def _totals(fact):
+    return {r["customer_order_key"]: (r["total_orders"], r["total_revenue_usd"]) for r in fact.collect()}
 
-    out = {}
-    for f in glob.glob(f"{path}/version=*/order_date=*/*.parquet"):
-        day = f.split("order_date=")[1].split("/")[0]
-        out.setdefault(day, set()).add((os.path.basename(f), os.path.getmtime(f)))
-    return out
 
+def _assert_changes(spark, state, before, after):
+    """The newest run stored exactly the rows whose totals differ, with both values."""
+    stored = TableRuns(spark, state).read(subs.FACT_CHANGES).collect()
+    assert len({r["customer_order_key"] for r in stored}) == len(stored)
+    gone = (None, None)
+    assert {r["customer_order_key"]: ((r["old_orders"], r["old_revenue"]), (r["new_orders"], r["new_revenue"]))
+            for r in stored} == {
+        key: (before.get(key, gone), after.get(key, gone)) for key in before.keys() | after.keys()
+        if before.get(key) != after.get(key)}
 
-def test_daily_run_rewrites_only_recent_days(spark, small_dir):
+
+def test_daily_run_changes_only_recent_rows(spark, small_dir):
     raw = Sources(spark, small_dir).raw_orders
     loads = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
-    state = new_work_dir(spark, "test-partitions")
-    before_fact = subs.maintain_daily_fact(spark, raw.where(F.col("loaded_at") < loads[-1]), state)
-    newest = before_fact.agg(F.max("order_date")).first()[0]
-    path = state.replace("file:", "") + "/fct_daily_customer_orders"
-    before = _files_by_day(path)
-    subs.maintain_daily_fact(spark, raw, state)
-    after = _files_by_day(path)
-    cutoff = (newest - __import__("datetime").timedelta(days=3)).isoformat()
-    old_days = [d for d in before if d < cutoff]
-    assert old_days and all(before[d] == after.get(d) for d in old_days)
+    state = new_work_dir(spark, "test-recent")
+    fact = subs.maintain_daily_fact(spark, raw.where(F.col("loaded_at") < loads[150]), state)
+    before, older = _totals(fact), fact.where(F.date_add("order_date", 3) < fact.agg(F.max("order_date")).first()[0])
+    old_rows = _totals(older)
+    after = _totals(subs.maintain_daily_fact(spark, raw.where(F.col("loaded_at") <= loads[150]), state))
+    assert old_rows and all(after[key] == totals for key, totals in old_rows.items())
+    assert before != after
+    _assert_changes(spark, state, before, after)
 
 
 def test_replace_range_leaves_other_days_alone(spark, small_dir):
     raw = Sources(spark, small_dir).raw_orders
-    state = new_work_dir(spark, "test-range-files")
-    subs.maintain_daily_fact(spark, raw, state)
-    path = state.replace("file:", "") + "/fct_daily_customer_orders"
-    before = _files_by_day(path)
-    subs.replace_days(spark, state, subs.full_refresh(raw), subs.REPLACE_RANGE_START,
-                      subs.REPLACE_RANGE_END)
-    after = _files_by_day(path)
-    outside = [d for d in before if not ("2026-03-01" <= d < "2026-04-01")]
-    assert outside and all(before[d] == after.get(d) for d in outside)
-    inside = [d for d in before if "2026-03-01" <= d < "2026-04-01"]
-    assert any(before[d] != after.get(d) for d in inside)
+    state = new_work_dir(spark, "test-range")
+    fact = subs.maintain_daily_fact(spark, raw, state)
+    days = ("2026-03-01", "2026-04-01")
+    outside = ~F.col("order_date").between(days[0], "2026-03-31")
+    before, kept = _totals(fact), _totals(fact.where(outside))
+    # a rebuild without some customers empties their days in the range
+    rebuilt = subs.full_refresh(raw.where(F.col("customer") > "8"))
+    replaced = subs.replace_days(spark, state, rebuilt, subs.REPLACE_RANGE_START, subs.REPLACE_RANGE_END)
+    assert _totals(replaced.where(outside)) == kept
+    assert _totals(replaced.where(~outside)) == _totals(rebuilt.where(~outside))
+    _assert_changes(spark, state, before, _totals(replaced))
+
+
+def test_tied_versions_are_ordered_by_every_column(spark):
+    """Rows made up for the test: copies of one order that differ in columns the fact doesn't read."""
+    at, schema = "2026-01-05 10:00:00", RAW_SCHEMAS["raw_orders"]
+    rows = [
+        ("o1", "c1", "s2", at, 5, 1, 100, "completed", "card", at, at),
+        ("o1", "c1", "s1", at, 9, 1, 200, "pending", "card", at, at),
+        ("o2", "c1", None, at, 5, 2, 300, "Completed", "card", at, at),
+        ("o2", "c1", None, at, 5, None, 400, "pending", "card", at, at),
+        ("o3", "c1", "s1", at, 5, 1, 500, "a", "z", at, at),
+        ("o3", "c1", "s1", at, 5, 1, 500, "a", None, at, at),
+    ]
+    text = ", ".join(f"{c.split(' ')[0]} {'string' if c.endswith('ntz') else c.split(' ')[1]}" for c in schema.split(", "))
+    raw = spark.createDataFrame(rows, text).selectExpr(
+        *(f"cast({c.split(' ')[0]} as {c.split(' ')[1]}) as {c.split(' ')[0]}" for c in schema.split(", ")))
+    chosen = {r["order_id"]: (r["order_status"], float(r["gross_amount_usd"])) for r in subs.stg_orders(raw).collect()}
+    assert chosen == {"o1": ("pending", 2.0), "o2": ("pending", 4.0), "o3": ("a", 5.0)}
+    (day,) = subs.maintain_daily_fact(spark, raw, new_work_dir(spark, "test-ties")).collect()
+    assert (day["total_orders"], float(day["total_revenue_usd"])) == (3, 11.0)
 
 
 def test_empty_log_then_loads(spark, small_dir):

@@ -29,8 +29,9 @@ def test_no_python_in_plan(spark, small_dir, job):
 
 def test_replay_plan_has_no_python(spark, small_dir):
     versions = subs.order_versions(Sources(spark, small_dir).raw_orders)
-    replay = replay_loads(versions, None, None)
-    plan = _plan(replay.fact)
+    loads = [r["loaded_at"] for r in versions.select("loaded_at").distinct().collect()]
+    replay = replay_loads(versions, None, loads)
+    plan = _plan(replay.replaced)
     replay.release()
     assert not any(op in plan for op in PYTHON_OPERATORS)
 

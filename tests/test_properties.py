@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from martforge.operators.history import apply_extracts, stage_extract_rows
-from martforge.operators.incremental import replay_loads
+from martforge.operators.incremental import delete_insert, replay_loads
 from martforge.plans import subs
 from tests import brute
 from tests.oracle import rows_of_spark
@@ -62,19 +62,20 @@ def test_replay_equals_loop_on_random_logs(spark, rows, split):
     raw = spark.createDataFrame([tuple(d.values()) for d in data], ORDER_SCHEMA)
     versions = subs.order_versions(raw)
     expected = _norm(brute.incremental_fact(data).values())
-    replay = replay_loads(versions, None, None, 3)
-    assert _norm(rows_of_spark(replay.fact)) == expected
+    loads = sorted({d["loaded_at"] for d in data})
+    replay = replay_loads(versions, None, loads, 3)
+    assert _norm(rows_of_spark(replay.replaced)) == expected
     replay.release()
     # the same loads applied in two runs
     cut = BASE + dt.timedelta(days=split, hours=2)
-    first = versions.where(versions.loaded_at <= cut)
-    if first.isEmpty():
+    first, rest = [load for load in loads if load <= cut], [load for load in loads if load > cut]
+    if not first or not rest:
         return
-    one = replay_loads(first, None, None, 3)
-    prior = spark.createDataFrame(one.fact.collect(), one.fact.schema)
+    one = replay_loads(versions.where(versions.loaded_at <= cut), None, first, 3)
+    prior = spark.createDataFrame(one.replaced.collect(), one.replaced.schema)
     one.release()
-    two = replay_loads(versions, prior, cut, 3)
-    assert _norm(rows_of_spark(two.fact)) == expected
+    two = replay_loads(versions, prior, rest, 3)
+    assert _norm(rows_of_spark(delete_insert(prior, two.replaced, "customer_order_key"))) == expected
     two.release()
 
 

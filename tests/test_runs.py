@@ -1,37 +1,31 @@
-"""State that jobs keep: commits, failed runs, late rows and new columns."""
-
-import datetime as dt
+"""Tables that jobs keep between runs: complete runs, failed runs, late rows and new columns."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from martforge.plans import subs
 from martforge.session import new_work_dir
-from martforge.sources.state import ConcurrentCommit, StoredState
+from martforge.sources.runs import TableRuns
 from martforge.sources.tables import Sources
 
 
-def test_only_commits_count(spark):
-    folder = new_work_dir(spark, "test-state")
-    days = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2)), (3, dt.date(2026, 1, 3))],
-                                 "v int, d date")
-    state = StoredState(spark, folder)
-    assert not state.exists and state.read("t") is None
-    state.write("t", days, "d")
-    assert not StoredState(spark, folder).exists
-    state.commit()
-    # a day replaced with a new column, a day emptied, a day left alone
-    later, other = StoredState(spark, folder), StoredState(spark, folder)
-    later.write("t", days.where("v = 2").selectExpr("20 as v", "d", "'new' as note"), "d",
-                replace=["2026-01-01", "2026-01-02"])
-    assert sorted(r["v"] for r in StoredState(spark, folder).read("t").collect()) == [1, 2, 3]
-    later.commit()
-    rows = {r["v"]: r["note"] for r in StoredState(spark, folder).read("t").collect()}
-    assert rows == {3: None, 20: "new"}
-    with pytest.raises(ConcurrentCommit):
-        other.commit()
-    later.write("t", days.limit(0))
-    assert later.read("t").count() == 0
+def test_only_complete_runs_count(spark):
+    folder = new_work_dir(spark, "test-runs")
+    runs = TableRuns(spark, folder)
+    assert runs.newest is None and runs.read("t") is None and runs.read_parts("t") is None and runs.included() == {}
+    runs.write("t", spark.range(3))
+    assert TableRuns(spark, folder).newest is None
+    runs.finish({"a": 3})
+    failed = TableRuns(spark, folder)
+    failed.write("t", spark.range(7))  # a run that ends before it is complete
+    later = TableRuns(spark, folder)
+    assert later.read("t").count() == 3 and later.included() == {"a": 3}
+    later.write("t", spark.range(10, 12))
+    later.finish({"a": 3, "b": 2})
+    runs = TableRuns(spark, folder)
+    assert runs.read("t").count() == 2 and runs.read_parts("t").count() == 5
+    assert {r["id"] for r in runs.read_parts("t", after=runs.complete[0]).collect()} == {10, 11}
+    assert runs.included() == {"a": 3, "b": 2}
 
 
 def _loads(raw):
@@ -43,10 +37,10 @@ def test_failed_merge_keeps_every_row(spark, small_dir, monkeypatch):
     folder = new_work_dir(spark, "test-failed-merge")
     first = subs.merge_latest_versions(spark, raw.where(F.col("loaded_at") <= _loads(raw)[200]), folder).count()
     with monkeypatch.context() as patch:
-        patch.setattr(StoredState, "commit", lambda self: 1 / 0)
+        patch.setattr(TableRuns, "finish", lambda self, included: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             subs.merge_latest_versions(spark, raw, folder)
-    assert StoredState(spark, folder).read("current_orders").count() == first
+    assert TableRuns(spark, folder).read(subs.CURRENT_ORDERS).count() == first
     assert subs.merge_latest_versions(spark, raw, folder).count() == raw.select("id").distinct().count()
 
 
