@@ -8,7 +8,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import ntz
@@ -123,6 +123,9 @@ class Check:
     parent_field: str | None = None
 
 
+ROW_KINDS = ("not_null", "expression")
+
+
 def _row_level(check: Check) -> Column:
     if check.kind == "not_null":
         return F.count_if(F.col(check.column).isNull())
@@ -137,7 +140,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     table is scanned once for them; grouping checks add one aggregate each.
     """
     parts: list[DataFrame] = []
-    row_checks = [c for c in checks if c.kind in ("not_null", "expression")]
+    row_checks = [c for c in checks if c.kind in ROW_KINDS]
     if row_checks:
         fused = df.agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(row_checks)])
         stack_args = ", ".join(
@@ -158,7 +161,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             failures = relationships(df, c.column, c.parent, c.parent_field).agg(
                 F.count(F.lit(1)).alias("failures")
             )
-        elif c.kind in ("not_null", "expression"):
+        elif c.kind in ROW_KINDS:
             continue
         else:
             raise ValueError(f"unknown check kind {c.kind!r}")
@@ -195,16 +198,22 @@ def audit_and_publish(
     copy them to ``target_path`` only if every check passes.
 
     Returns one ``check_name, failures, status`` row per check. When any check
-    fails, the table at ``target_path`` is left exactly as it was. The checks
-    read the staged copy, so the data is computed once and what is published
-    is exactly what was checked.
+    fails, the table at ``target_path`` is left exactly as it was. Not-null and
+    expression checks are counted while the rows are staged; only the others
+    read the staged copy. What is published is exactly what was checked.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    results = run_checks(staged, checks)
-    rows = results.collect()
+    counted = {c.name: _row_level(c) for c in checks if c.kind in ROW_KINDS}
+    seen = Observation()
+    observed = df.observe(seen, *(count.alias(name) for name, count in counted.items())) if counted else df
+    observed.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.schema(df.schema).parquet(staging_path)
+    failures = {name: seen.get[name] for name in counted}
+    others = [c for c in checks if c.kind not in ROW_KINDS]
+    if others:
+        failures |= {r["check_name"]: r["failures"] for r in run_checks(staged, others).collect()}
+    rows = [(c.name, failures[c.name], "fail" if failures[c.name] else "pass") for c in checks]
     summary = spark.createDataFrame(rows, "check_name string, failures bigint, status string")
-    if all(r["status"] == "pass" for r in rows):
+    if not any(failures.values()):
         replace_table(staged, target_path)
     return summary

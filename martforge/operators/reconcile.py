@@ -105,13 +105,47 @@ def reconcile_by(rows: DataFrame, by: str, tolerance: str = "0.01") -> DataFrame
     )
 
 
-def compare_relations(a: DataFrame, b: DataFrame) -> DataFrame:
+def group_digests(df: DataFrame, by: str) -> DataFrame:
+    """Row count and an order-independent digest of 128 bits for each value of ``by``.
+
+    Spark's hash skips NULL, so each column's NULL flag is hashed too.
+    """
+    row = [*(F.col(c) for c in df.columns), *(F.col(c).isNull() for c in df.columns)]
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*row).cast("decimal(38,0)")).alias("total"),
+        F.bit_xor(F.xxhash64(F.lit(1), *row)).alias("parity"))
+
+
+def compare_relations(a: DataFrame, b: DataFrame, by: str | None = None) -> DataFrame:
     """Whole-row parity of two tables with the same columns.
 
-    Rows are grouped on all columns (NULL equal to NULL); a row occurring m
-    times in ``a`` and n times in ``b`` adds min(m, n) to ``in_both`` and the
-    rest to its own side. Exactly three ``(relation_status, row_count)`` rows.
+    A row occurring m times in ``a`` and n times in ``b`` (NULL equal to NULL)
+    adds min(m, n) to ``in_both`` and the rest to its own side. Exactly three
+    ``(relation_status, row_count)`` rows.
+
+    With ``by``, for example a date, both tables are first reduced to one
+    digest for each of its values. Only rows of values whose digests differ are
+    then compared one by one; store tables that are costly to compute before.
     """
+    if by is None:
+        return _compare_rows(a, b)
+    ours, theirs = group_digests(a, by), group_digests(b.select(*a.columns), by)
+    digest = F.struct("rows", "total", "parity")
+    groups = ours.select(F.col(by), digest.alias("digest"), F.lit(1).alias("side")).union(
+        theirs.select(F.col(by), digest, F.lit(2))
+    ).groupBy(by).agg(
+        F.count(F.lit(1)).alias("sides"), F.min("digest").alias("least"), F.max("digest").alias("most"))
+    same = (F.col("sides") == 2) & (F.col("least") == F.col("most"))
+    equal = groups.agg(F.coalesce(F.sum(F.when(same, F.col("least.rows"))), F.lit(0)).alias("equal_rows"))
+    other = groups.where(~same).select(F.col(by).alias("_other"))
+    found = _compare_rows(*(
+        side.join(other, F.equal_null(side[by], "_other"), "left_semi") for side in (a, b.select(*a.columns))))
+    add = F.when(F.col("relation_status") == "in_both", F.col("equal_rows")).otherwise(0)
+    return found.join(F.broadcast(equal)).select(  # one row
+        "relation_status", (F.col("row_count") + add).cast("bigint").alias("row_count"))
+
+
+def _compare_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     cols = a.columns
     tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
         b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))

@@ -9,7 +9,7 @@ builds, checks and stores both tables and returns the dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import bucket, cents_to_dollars, full_name, normalize, to_day
@@ -88,6 +88,11 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def tier(spend: Column) -> Column:
+    """Loyalty tier by lifetime spend in dollars."""
+    return bucket([(spend >= 200, "Gold"), (spend >= 75, "Silver"), (spend > 0, "Bronze")], "Prospect")
+
+
 def dim_customers(customers: DataFrame, summary: DataFrame) -> DataFrame:
     """Customers with zero-filled order measures and a loyalty tier."""
     joined = customers.join(summary, "customer_id", "left")
@@ -103,9 +108,7 @@ def dim_customers(customers: DataFrame, summary: DataFrame) -> DataFrame:
         F.coalesce("average_order_value_usd", F.lit(0.0)).alias("average_order_value_usd"),
         "first_order_date",
         "most_recent_order_date",
-        bucket(
-            [(spend >= 200, "Gold"), (spend >= 75, "Silver"), (spend > 0, "Bronze")], "Prospect"
-        ).alias("customer_tier"),
+        tier(spend).alias("customer_tier"),
     )
 
 
@@ -208,15 +211,15 @@ def dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
     """Stage, build, check and store the sales tables below ``target_dir``.
 
-    Staged orders are stored once and read by both marts. The build stops with
-    ``ChecksFailed`` if order statuses or tiers fall outside their accepted
-    values or any day has negative gross revenue; the dimension is then not
-    written.
+    Staged orders are stored once and read by both marts. Both are staged and
+    checked first: if a tier falls outside its accepted values or a day has
+    negative gross revenue, the build stops with ``ChecksFailed`` and their
+    tables stay as they were. Unknown order statuses are only reported.
     """
     src = Sources(spark, source_dir)
     publish_view(stg_customers(src.raw_customers), "sales_stg_customers")
     orders = publish_table(stg_orders(src.raw_orders), f"{target_dir}/stg_orders")
-    daily = publish_table(daily_sales(orders), f"{target_dir}/fct_daily_sales")
+    daily = publish_table(daily_sales(orders), f"{target_dir}/_staging_fct_daily_sales")
     dim = dim_customers(stg_customers(src.raw_customers), customer_order_summary(orders))
     staged_dim = publish_table(dim, f"{target_dir}/_staging_dim_customers")
     checks = run_checks(orders, [
@@ -235,6 +238,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[st
     ]
     if blocking:
         raise ChecksFailed(f"sales build stopped by failing checks: {blocking}")
+    daily = publish_table(daily, f"{target_dir}/fct_daily_sales")
     dim_table = publish_table(staged_dim, f"{target_dir}/dim_customers")
     return {"orders": orders, "daily": daily, "dim_customers": dim_table, "checks": checks}
 

@@ -353,10 +353,10 @@ STG_ORDERS_COLUMNS = (
 def add_paid_flag(spark: SparkSession, table_path: str) -> DataFrame:
     """Backfill ``is_paid`` into the stored order table.
 
-    The column is added as nullable, every row is filled (paid when the
-    total is known and positive) and the table is rewritten; a not-null check
-    must then find nothing, after which the column is required by the
-    table's contract.
+    The column is added as nullable and every row is filled (paid when the
+    total is known and positive). The rewritten files declare the column as
+    required, so none of them can hold a NULL in it. A not-null check must then
+    find nothing, and the table must meet its contract.
     """
     stored = spark.read.parquet(table_path)
     paid = F.coalesce(F.col("order_total_cents") > 0, F.lit(False))

@@ -344,8 +344,9 @@ def run_append_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_compare_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-row parity of the maintained fact with a full rebuild."""
     raw = Sources(spark, source_dir).raw_orders
-    incremental = maintain_daily_fact(spark, raw, new_work_dir(spark, "subs-compare"))
-    return compare_relations(incremental, full_refresh(raw))
+    work = new_work_dir(spark, "subs-compare")
+    incremental = maintain_daily_fact(spark, raw, f"{work}/maintained")
+    return compare_relations(incremental, publish_table(full_refresh(raw), f"{work}/rebuilt"), by="order_date")
 
 
 def run_incremental_parity(spark: SparkSession, source_dir: str) -> DataFrame:

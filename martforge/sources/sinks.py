@@ -1,13 +1,13 @@
 """Where models land: views, Parquet tables, clustered and compacted tables.
 
-All writes are full rewrites of their target (safe to repeat). Tables that a
+All writes are full rewrites of their target, which keeps its old rows until
+the new ones are complete. Tables that a
 job keeps between runs are in ``runs.py``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +21,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def publish_table(
     df: DataFrame,
     path: str,
-    partition_by: Sequence[str] | None = None,
     mode: str = "overwrite",
     read_back: bool = True,
 ) -> DataFrame | None:
-    """Write ``df`` as Parquet at ``path`` and return the stored table.
-
-    With ``partition_by`` and the session's dynamic partition-overwrite mode,
-    only partitions present in ``df`` are replaced.
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write ``df`` as Parquet at ``path`` and return the stored table."""
+    if mode == "overwrite":
+        replace_table(df, path)
+    else:
+        df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path) if read_back else None
 
 

@@ -4,6 +4,8 @@ damaged rows, history and incremental edge cases, step retries."""
 import datetime as dt
 from decimal import Decimal
 
+import decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from martforge.operators.incremental import (
     merge_upsert,
     replace_range,
 )
+from martforge.operators.reconcile import compare_relations
 from martforge.plans import shop, warehouse
 
 
@@ -190,6 +193,32 @@ def test_audit_failure_keeps_published_table(spark, tmp_path):
     assert [r[0] for r in spark.read.parquet(target).collect()] == [1]
 
 
+def test_audit_counts_rows_while_staging(spark, tmp_path):
+    rows = [(1, "a"), (-1, "b"), (None, "b"), (-2, None), (3, None)]
+    checks = [quality.Check("positive", "expression", expression="v > 0"), quality.Check("key", "unique", column="k"),
+              quality.Check("present", "not_null", column="v")]
+    frame = spark.createDataFrame(rows, "v int, k string")
+    found = quality.audit_and_publish(frame, checks, str(tmp_path / "t"), str(tmp_path / "s")).collect()
+    assert [tuple(r) for r in found] == [("positive", 2, "fail"), ("key", 1, "fail"), ("present", 1, "fail")]
+    none = quality.audit_and_publish(frame.limit(0), checks, str(tmp_path / "t"), str(tmp_path / "s")).collect()
+    assert [r["failures"] for r in none] == [0, 0, 0]
+
+
+def test_comparing_by_day_finds_the_same_rows(spark):
+    schema = "d date, a string, b string, v decimal(10,2)"
+    days = [dt.date(2026, 1, n) for n in range(1, 7)]
+    same = [(days[0], "x", None, 1), (days[0], "x", None, 1), (None, "n", None, None)]
+    left = same + [(days[1], None, "x", 1), (days[2], "x", "y", 2), (days[2], "x", "y", 2), (days[3], "only", "a", 1)]
+    right = same + [(days[1], "x", None, 1), (days[2], "x", "y", 2), (days[4], "only", "b", 1), (days[4], "c", "b", 1)]
+    a, b = (spark.createDataFrame([(*r[:3], None if r[3] is None else decimal.Decimal(r[3])) for r in rows], schema)
+            for rows in (left, right))
+    for one, other in ((a, b), (a, a), (a, b.limit(0)), (a.limit(0), b.limit(0))):
+        whole = {r[0]: r[1] for r in compare_relations(one, other).collect()}
+        assert {r[0]: r[1] for r in compare_relations(one, other, by="d").collect()} == whole
+    assert {r[0]: r[1] for r in compare_relations(a, b, by="d").collect()} == {
+        "in_both": 4, "only_in_a": 3, "only_in_b": 3}
+
+
 def test_lookback_and_delete_insert(spark):
     fact = spark.createDataFrame(
         [("k1", dt.date(2026, 8, 1), 1), ("k2", dt.date(2026, 8, 5), 2)], "k string, d date, v int"
