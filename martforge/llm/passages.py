@@ -1,17 +1,27 @@
 """Passages that documents share word for word or nearly so, by collinear chaining.
 
-Seeds are runs of eight words, chosen so that every longer stretch has some
+Seeds are runs of five words, chosen so that every longer stretch has some
 and equal stretches have the same ones. Each seed is matched with its first
 occurrence in the corpus, so a passage that a third of all documents share
-gives one match for each of them and never a pair for every two. The matches
-between two documents are chained: a chain moves forward in both, gains from
-each seed and pays for the words it skips. A Fenwick tree over the places in
-the first document finds the best chain to extend. The words around and
-between the seeds of a chain are then aligned, which gives the passage its
+gives one match for each of them and never a pair for every two. A passage may
+be made of pieces that first occurred apart from each other. Where a document
+passes from one piece to the next, the two seeds at the joint are therefore
+also matched as a pair, with the first document that has the same joint.
+
+The matches between two documents are chained: a chain moves forward in both,
+gains from each seed and pays for the words it skips. A Fenwick tree over the
+places in the first document finds the best chain to extend. The words around
+and between the seeds of a chain are then aligned, which gives the passage its
 exact ends and the number of its equal words.
 
+A passage is found if one of its seeds is free of changed words. That is
+certain where 16 words in a row are equal; of passages of 60 words with every
+eighth or tenth word changed, or a tenth of them at random, at least nine in
+ten are found.
+
 Results: NULL and empty texts, and texts without a passage of the least
-length, have no rows; documents with equal ids count as one document; repeats inside one document are not reported; other
+length, have no rows; texts of any length are read whole; documents with equal
+ids count as one document; repeats inside one document are not reported; other
 columns are ignored.
 """
 
@@ -21,18 +31,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.store import Scratch
 from martforge.llm.text import ASCII_SPACE, byte_classes, gram_hashes, grouped, minimizers, text_slices, word_hashes
 
-SEED_WORDS = 8
-SEED_WINDOW = 24
+SEED_WORDS = 5
+SEED_WINDOW = 12
 LEAST_WORDS = 50
 LEAST_EQUAL = 0.8
 GAP_COST = 0.12  # for each skipped word in either document
-MARGIN = SEED_WORDS + SEED_WINDOW  # an equal stretch ends at most this far from its outer seeds
+MARGIN = LEAST_WORDS + SEED_WORDS  # words read beyond the outer seeds of a chain, which may be a passage's only ones
 MISMATCH, GIVE_UP = 2, 6  # while a passage is extended: cost of a differing word, and the loss that ends it
 
 
@@ -86,6 +96,8 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of every two documents that share seeds, with the places of their seeds."""
     for pair in grouped(batches, ["doc", "other"]):
         here, there = pair.column("at").to_numpy(), pair.column("other_at").to_numpy()
+        new = np.append(True, (np.diff(here) != 0) | (np.diff(there) != 0))  # joints may repeat a seed's match
+        here, there = here[new], there[new]
         chains = best_chains(here, there)
         rows = {
             "doc": [pair.column("doc")[0].as_py()] * len(chains),
@@ -169,6 +181,29 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _FOUND = ["doc", "start_word", "end_word", "other", "other_start_word", "other_end_word", "equal_words"]
 
 
+def _joint_matches(repeated: DataFrame, scratch: Scratch) -> DataFrame:
+    """Matches at joints: neighbouring seeds whose first occurrences are not neighbours.
+
+    ``repeated`` has every seed that occurs in several documents, with its own
+    and its first place. A joint is matched with the first document that has it.
+    """
+    in_text = Window.partitionBy("doc").orderBy("at", "seed")
+    step = F.col("next.at") - F.col("at")
+    follows = (F.col("next.other") == F.col("other")) & (F.col("next.other_at") - F.col("other_at") == step)
+    joints = scratch.store(
+        repeated.withColumn("next", F.lead(F.struct("seed", "at", "other", "other_at")).over(in_text))
+        .where((step <= SEED_WORDS + SEED_WINDOW) & ~follows)
+        .select(F.xxhash64("seed", "next.seed", step).alias("joint"), "doc", "at", F.col("next.at").alias("next_at")))
+    first = scratch.store(
+        joints.groupBy("joint").agg(F.min(F.struct("doc", "at", "next_at")).alias("first"), F.max("doc").alias("last"))
+        .where("first.doc != last").select("joint", "first"))
+    ends = F.explode(F.array(
+        F.struct(F.col("at"), F.col("first.at").alias("other_at")),
+        F.struct(F.col("next_at").alias("at"), F.col("first.next_at").alias("other_at"))))
+    return joints.join(first, "joint").where("doc != first.doc").select(
+        "doc", F.col("first.doc").alias("other"), ends.alias("end")).select("doc", "other", "end.*")
+
+
 def shared_passages(frame: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of 50 words or more that a document shares with one before it.
 
@@ -186,11 +221,13 @@ def shared_passages(frame: DataFrame, key: str = "doc_id", text: str = "text") -
         seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
         .where("first.doc != last").select("seed", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at"))
     )
-    matches = seeds.join(first, "seed").where("doc != other").select("doc", "other", "at", "other_at")
+    repeated = scratch.store(seeds.join(first, "seed"))
+    scratch.drop(seeds)
+    matches = repeated.where("doc != other").select("doc", "other", "at", "other_at")
     chains = scratch.store(
-        matches.repartition(partitions, "doc", "other").sortWithinPartitions("doc", "other", "at", "other_at")
+        matches.union(_joint_matches(repeated, scratch)).repartition(partitions, "doc", "other")
+        .sortWithinPartitions("doc", "other", "at", "other_at")
         .mapInArrow(_chain, _CHAINS_SQL))
-    scratch.drop(seeds)
 
     # a document has no more stretches than it has seeds, however many others share them
     stretches = (
