@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.store import Scratch
-from martforge.llm.text import ASCII_SPACE, byte_classes, gram_hashes, grouped, minimizers, text_slices, word_hashes
+from martforge.llm.text import ASCII_SPACE, byte_classes, gram_hashes, minimizers, text_slices, word_hashes
 
 SEED_WORDS = 5
 SEED_WINDOW = 12
@@ -92,23 +92,38 @@ def best_chains(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
+def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Matches as columns, cut between two pairs of documents; equal matches are left out."""
+    held = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.stack([batch.column(name).to_numpy().astype(np.int64) for name in ("doc", "other", "at", "other_at")])
+        rows = np.concatenate([held, rows], axis=1)
+        rows = rows[:, np.append(True, (np.diff(rows) != 0).any(axis=0))[:rows.shape[1]]]
+        changes = np.flatnonzero((np.diff(rows[:2]) != 0).any(axis=0))
+        last = int(changes[-1]) + 1 if len(changes) else 0
+        yield rows[:, :last]
+        held = rows[:, last:]
+    yield held
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of every two documents that share seeds, with the places of their seeds."""
-    for pair in grouped(batches, ["doc", "other"]):
-        here, there = pair.column("at").to_numpy(), pair.column("other_at").to_numpy()
-        new = np.append(True, (np.diff(here) != 0) | (np.diff(there) != 0))  # joints may repeat a seed's match
-        here, there = here[new], there[new]
-        chains = best_chains(here, there)
-        rows = {
-            "doc": [pair.column("doc")[0].as_py()] * len(chains),
-            "other": [pair.column("other")[0].as_py()] * len(chains),
-            "start": [max(0, int(here[c[0]]) - MARGIN) for c in chains],
-            "end": [int(here[c[-1]]) + SEED_WORDS + MARGIN for c in chains],
-            "other_start": [max(0, int(there[c[0]]) - MARGIN) for c in chains],
-            "other_end": [int(there[c[-1]]) + SEED_WORDS + MARGIN for c in chains],
-            "seeds": [np.stack([here[c], there[c]]).astype("<i4").tobytes() for c in chains],
-        }
-        yield pa.RecordBatch.from_pydict(rows, schema=_CHAINS)
+    for rows in _whole_pairs(batches):
+        if not rows.size:
+            continue
+        begin = np.flatnonzero(np.append(True, (np.diff(rows[:2]) != 0).any(axis=0)))
+        end = np.append(begin[1:], rows.shape[1])
+        found = list(begin[end - begin == 1, None])  # a single match is a chain
+        for a, b in zip(begin[end - begin > 1].tolist(), end[end - begin > 1].tolist()):
+            found += [a + chain for chain in best_chains(rows[2, a:b], rows[3, a:b])]
+        first, last = np.array([c[0] for c in found]), np.array([c[-1] for c in found])
+        places = rows[2:].astype("<i4")
+        yield pa.RecordBatch.from_arrays([
+            pa.array(rows[0, first]), pa.array(rows[1, first]),
+            *(pa.array(column.astype(np.int32)) for column in (
+                np.maximum(0, rows[2, first] - MARGIN), rows[2, last] + SEED_WORDS + MARGIN,
+                np.maximum(0, rows[3, first] - MARGIN), rows[3, last] + SEED_WORDS + MARGIN)),
+            pa.array([places[:, c].tobytes() for c in found], pa.binary())], schema=_CHAINS)
 
 
 _CHAINS = pa.schema([
@@ -132,26 +147,31 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "words": [short[begin + s["start"]:min(end, begin + s["end"])].tobytes() for s in stretches]})
 
 
-def _extend(here: np.ndarray, there: np.ndarray) -> tuple[int, int]:
-    """How far two rows of words stay alike from their first word on, and how many are equal."""
-    size = min(len(here), len(there))
-    same = here[:size] == there[:size]
-    gain = np.cumsum(np.where(same, 1, -MISMATCH))
-    lost = np.flatnonzero(np.maximum.accumulate(np.maximum(gain, 0)) - gain > GIVE_UP)
-    gain = gain[:lost[0]] if len(lost) else gain
-    far = int(np.argmax(gain)) + 1 if len(gain) and gain.max() > 0 else 0
-    return far, int(same[:far].sum())
+def _integers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 32-bit integers of all rows of a binary column, and where each row starts."""
+    _, offsets, data = column.buffers()
+    starts = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // 4
+    return np.frombuffer(data, "<u4", count=int(starts[-1])), starts.astype(np.int64)
 
 
-def align(here: np.ndarray, there: np.ndarray, seeds: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Ends of a passage in both rows of words, and its number of equal words.
+def _extend(here: np.ndarray, there: np.ndarray, x: np.ndarray, y: np.ndarray, room: np.ndarray,
+            step: int) -> tuple[np.ndarray, np.ndarray]:
+    """For many rows at once: how far words stay alike from places x and y on, and how many are equal."""
+    far = np.arange(max(1, int(room.max(initial=0))))
+    valid = far < room[:, None]
+    ahead = np.where(valid, far, 0) * step
+    reach = len(here) - 1, len(there) - 1  # rows without room point at any word
+    same = valid & (here[np.clip(x[:, None] + ahead, 0, reach[0])] == there[np.clip(y[:, None] + ahead, 0, reach[1])])
+    gain = np.cumsum(np.where(same, 1, np.where(valid, -MISMATCH, 0)), axis=1)
+    given_up = np.maximum.accumulate(np.maximum.accumulate(np.maximum(gain, 0), axis=1) - gain > GIVE_UP, axis=1)
+    gain = np.where(given_up, 0, gain)
+    size = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1) + 1, 0)
+    return size, (same & (far < size[:, None])).sum(axis=1)
 
-    Seeds are equal; the words between two seeds are compared from both sides.
-    """
-    x, y = seeds
-    before, equal = _extend(here[:x[0]][::-1], there[:y[0]][::-1])
-    after, more = _extend(here[x[-1]:], there[y[-1]:])
-    equal += more
+
+def _equal_between(here: np.ndarray, there: np.ndarray, x: np.ndarray, y: np.ndarray) -> int:
+    """Equal words between the seeds of a chain; those between two seeds are compared from both sides."""
+    equal = 0
     for a, b, c, d in zip(x[:-1].tolist(), x[1:].tolist(), y[:-1].tolist(), y[1:].tolist()):
         if b - a == d - c:
             equal += int((here[a:b] == there[c:d]).sum())
@@ -161,21 +181,37 @@ def align(here: np.ndarray, there: np.ndarray, seeds: np.ndarray) -> tuple[int,
             lead = int(differ[0]) if len(differ) else size
             differ = np.flatnonzero(here[b - size:b][::-1] != there[d - size:d][::-1])
             equal += min(size, lead + (int(differ[0]) if len(differ) else size))
-    return int(x[0]) - before, int(x[-1]) + after, int(y[0]) - before, int(y[-1]) + after, equal
+    return equal
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ends of each chain's passage in both texts and its equal words, if it is long and alike enough."""
     for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            seeds = np.frombuffer(row["seeds"], "<i4").reshape(2, -1) - [[row["start"]], [row["other_start"]]]
-            start, end, other_start, other_end, equal = align(
-                np.frombuffer(row["words"], np.uint32), np.frombuffer(row["other_words"], np.uint32), seeds)
-            if end - start >= LEAST_WORDS and equal >= LEAST_EQUAL * max(end - start, other_end - other_start):
-                rows.append((row["doc"], row["start"] + start, row["start"] + end, row["other"],
-                             row["other_start"] + other_start, row["other_start"] + other_end, equal))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], _FOUND)
+        if not batch.num_rows:
+            continue
+        (here, begin), (there, other_begin) = _integers(batch.column("words")), _integers(batch.column("other_words"))
+        places, cuts = _integers(batch.column("seeds"))
+        count = np.diff(cuts) // 2  # a chain holds its places here, then those there
+        start, other_start = (batch.column(name).to_numpy().astype(np.int64) for name in ("start", "other_start"))
+        places = places.astype(np.int64)
+        move, other_move = begin[:-1] - start, other_begin[:-1] - other_start  # from a place in the text to one here
+        x, last_x = places[cuts[:-1]] + move, places[cuts[:-1] + count - 1] + move
+        y, last_y = places[cuts[:-1] + count] + other_move, places[cuts[1:] - 1] + other_move
+        before, equal = _extend(here, there, x - 1, y - 1, np.minimum(x - begin[:-1], y - other_begin[:-1]), -1)
+        after, more = _extend(here, there, last_x, last_y, np.minimum(begin[1:] - last_x, other_begin[1:] - last_y), 1)
+        equal = equal + more
+        long = last_x + after - x + before >= LEAST_WORDS
+        for i in np.flatnonzero(long & (count > 1)).tolist():
+            seeds = places[cuts[i]:cuts[i + 1]].reshape(2, -1)
+            equal[i] += _equal_between(here, there, seeds[0] + move[i], seeds[1] + other_move[i])
+        found = {
+            "start_word": x - before - move, "end_word": last_x + after - move,
+            "other_start_word": y - before - other_move, "other_end_word": last_y + after - other_move,
+            "equal_words": equal}
+        size = np.maximum(found["end_word"] - found["start_word"], found["other_end_word"] - found["other_start_word"])
+        kept = long & (equal >= LEAST_EQUAL * size)
+        found |= {name: batch.column(name).to_numpy() for name in ("doc", "other")}
+        yield pa.RecordBatch.from_pydict({name: found[name][kept] for name in _FOUND})
 
 
 _FOUND = ["doc", "start_word", "end_word", "other", "other_start_word", "other_end_word", "equal_words"]
@@ -228,6 +264,7 @@ def shared_passages(frame: DataFrame, key: str = "doc_id", text: str = "text") -
         matches.union(_joint_matches(repeated, scratch)).repartition(partitions, "doc", "other")
         .sortWithinPartitions("doc", "other", "at", "other_at")
         .mapInArrow(_chain, _CHAINS_SQL))
+    scratch.drop(repeated)
 
     # a document has no more stretches than it has seeds, however many others share them
     stretches = (
