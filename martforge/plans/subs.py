@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import cents_to_dollars, normalize, ntz, to_day
+from martforge.operators.contracts import Contract, conform
 from martforge.operators.history import (
     HISTORY_COLUMNS,
     apply_extracts,
@@ -56,21 +57,22 @@ FACT_SCHEMA = (
     "total_revenue_usd decimal(38,6), last_updated_at timestamp_ntz"
 )
 
+STAGED_ORDERS = Contract("stg_orders", (
+    ("order_id", "string"), ("customer_id", "string"), ("order_date", "date"), ("order_status", "string"),
+    ("gross_amount_usd", "decimal(28,6)"), ("updated_at", "timestamp_ntz")))
+STAGED_CUSTOMERS = Contract("stg_customers", (
+    ("customer_id", "string"), ("customer_name", "string"), ("email", "string"), ("subscription_status", "string"),
+    ("updated_at", "timestamp_ntz")))
+
 # ---------------------------------------------------------------------------
 # Staging
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Current order versions with declared types; status kept as given."""
-    orders = current_orders(raw_orders)
-    return orders.select(
-        F.col("id").alias("order_id"),
-        F.col("customer").alias("customer_id"),
-        to_day("ordered_at").alias("order_date"),
-        F.col("status").alias("order_status"),
-        cents_to_dollars("order_total", 28, 6).alias("gross_amount_usd"),
-        "updated_at",
-    )
+    orders = current_orders(raw_orders).withColumnsRenamed(
+        {"id": "order_id", "customer": "customer_id", "ordered_at": "order_date", "status": "order_status"})
+    return conform(orders.withColumn("gross_amount_usd", cents_to_dollars("order_total", 28, 6)), STAGED_ORDERS)
 
 
 def order_versions(raw_orders: DataFrame) -> DataFrame:
@@ -93,13 +95,7 @@ def stg_customers(raw_extracts: DataFrame) -> DataFrame:
     latest = raw_extracts.join(
         F.broadcast(newest), raw_extracts["loaded_at"] == newest["_newest"], "inner"
     )
-    return latest.select(
-        F.col("id").alias("customer_id"),
-        F.col("name").alias("customer_name"),
-        "email",
-        "subscription_status",
-        "updated_at",
-    )
+    return conform(latest.withColumnsRenamed({"id": "customer_id", "name": "customer_name"}), STAGED_CUSTOMERS)
 
 
 def full_refresh(raw_orders: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import ntz
+from martforge.functions.columns import ntz, shift_days
 from martforge.operators.incremental import replay_loads
 from martforge.operators.versions import latest_version
 from martforge.plans import subs
@@ -75,7 +75,7 @@ def apply_complete_loads(
     if applied is not None:
         needed = F.exists("versions", lambda v: v["loaded_at"] > ntz(applied))
     if newest_day is not None:
-        first_day = F.date_sub(F.lit(newest_day), LOOKBACK_DAYS)
+        first_day = shift_days(F.lit(newest_day), -LOOKBACK_DAYS)
         needed = needed | F.exists("versions", lambda v: v["order_date"] >= first_day)
     runs.write(RECENT_ORDERS, histories.where(needed))
     runs.write("progress", spark.createDataFrame([(applied, newest_day)], "applied timestamp_ntz, order_date date"))

@@ -6,10 +6,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from martforge.plans import finance, subs
 from martforge.session import new_work_dir
+from martforge.sources.runs import TableRuns
 from martforge.sources.tables import Sources
 from martforge.streaming import orders_stream, subscriptions_stream, transactions_stream
 from martforge.streaming.landing import land_batch
@@ -56,6 +58,29 @@ def test_orders_stream_restart_equals_batch(spark, small_dir):
     assert _same(fact, subs.run_incremental(spark, small_dir))
 
 
+def test_orders_stream_carries_recent_orders_only_and_rejects_late_rows(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_orders
+    loads = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+    folder = tempfile.mkdtemp(prefix="arriving-recent-")
+    on_time = raw.where(F.col("loaded_at") <= loads[200])
+    files = _write_chunks(spark, on_time, F.date_format("loaded_at", "yyyy-MM"), folder)
+    state = new_work_dir(spark, "test-recent-orders")
+    _arrive(files)
+    fact = orders_stream.maintain_fact_from_stream(spark, folder, "*.parquet", state, input_complete=True)
+    newest = fact.agg(F.max("order_date")).first()[0]
+    carried = TableRuns(spark, f"{state}/fact").read(orders_stream.RECENT_ORDERS)
+    orders = on_time.select("id").distinct().count()
+    assert 0 < carried.count() < orders / 5
+    assert carried.where(~F.exists("versions", lambda v: F.date_add(v["order_date"], 3) >= F.lit(newest))).count() == 0
+    # a file that arrives after its load was applied is refused before it is landed
+    late = _write_chunks(spark, on_time.where(F.col("loaded_at") == loads[100]), F.lit(1), folder)
+    _arrive([(late[0][0], os.path.join(folder, "late.parquet"))])
+    with pytest.raises(Exception, match="cannot take late rows"):
+        orders_stream.maintain_fact_from_stream(spark, folder, "*.parquet", state)
+    assert spark.read.parquet(f"{state}/landed_orders").count() == on_time.count()
+    assert _same(orders_stream.read_streamed_fact(TableRuns(spark, f"{state}/fact")), fact)
+
+
 def test_transactions_stream_any_order_equals_batch(spark, small_dir):
     raw = Sources(spark, small_dir).raw_transactions
     folder = tempfile.mkdtemp(prefix="arriving-transactions-")

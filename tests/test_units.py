@@ -4,8 +4,7 @@ damaged rows, history and incremental edge cases, step retries."""
 import datetime as dt
 from decimal import Decimal
 
-import decimal
-
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,7 +209,7 @@ def test_comparing_by_day_finds_the_same_rows(spark):
     same = [(days[0], "x", None, 1), (days[0], "x", None, 1), (None, "n", None, None)]
     left = same + [(days[1], None, "x", 1), (days[2], "x", "y", 2), (days[2], "x", "y", 2), (days[3], "only", "a", 1)]
     right = same + [(days[1], "x", None, 1), (days[2], "x", "y", 2), (days[4], "only", "b", 1), (days[4], "c", "b", 1)]
-    a, b = (spark.createDataFrame([(*r[:3], None if r[3] is None else decimal.Decimal(r[3])) for r in rows], schema)
+    a, b = (spark.createDataFrame([(*r[:3], None if r[3] is None else Decimal(r[3])) for r in rows], schema)
             for rows in (left, right))
     for one, other in ((a, b), (a, a), (a, b.limit(0)), (a.limit(0), b.limit(0))):
         whole = {r[0]: r[1] for r in compare_relations(one, other).collect()}
@@ -219,6 +218,13 @@ def test_comparing_by_day_finds_the_same_rows(spark):
         "in_both": 4, "only_in_a": 3, "only_in_b": 3}
 
 
+def test_backfilled_column_is_required_in_the_files(spark, small_dir):
+    filled = shop.run_paid_flag_backfill(spark, small_dir)
+    for file in filled.inputFiles():
+        fields = pq.read_schema(file.removeprefix("file://"))
+        assert not fields.field("is_paid").nullable and fields.field("order_total_cents").nullable
+
+
 def test_lookback_and_delete_insert(spark):
     fact = spark.createDataFrame(
         [("k1", dt.date(2026, 8, 1), 1), ("k2", dt.date(2026, 8, 5), 2)], "k string, d date, v int"
