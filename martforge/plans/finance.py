@@ -10,6 +10,7 @@ summary with the new figures.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,12 +203,14 @@ def run_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return _daily(spark, source_dir)
 
 
-def publish_contracted(daily: DataFrame, target_dir: str) -> dict[str, DataFrame]:
-    """Check and publish the contracted table and both versions.
+def publish_contracted(
+    daily: DataFrame, target_dir: str, versions: Sequence[str] = ("revenue", "revenue_v1", "revenue_v2"),
+) -> dict[str, DataFrame]:
+    """Check the contracted table and both versions, and publish those asked for.
 
     The exact daily revenue is stored beside the target first (cutting
     lineage), every version is checked against its contract over all rows, and
-    only then are the three tables written; a failed contract raises before
+    only then are the tables written; a failed contract raises before
     anything is in ``target_dir``.
     """
     staged = publish_table(daily, f"{target_dir.rstrip('/')}-staged-{uuid.uuid4().hex}/int_daily_revenue")
@@ -228,12 +231,8 @@ def publish_contracted(daily: DataFrame, target_dir: str) -> dict[str, DataFrame
     ]
     if failing:
         raise ContractViolation(f"revenue contracts fail: {failing}")
-    return {
-        "daily": staged,
-        "revenue": publish_table(contracted, f"{target_dir}/fct_revenue"),
-        "revenue_v1": publish_table(v1, f"{target_dir}/fct_revenue_v1"),
-        "revenue_v2": publish_table(v2, f"{target_dir}/fct_revenue_v2"),
-    }
+    tables = {"revenue": contracted, "revenue_v1": v1, "revenue_v2": v2}
+    return {"daily": staged} | {name: publish_table(tables[name], f"{target_dir}/fct_{name}") for name in versions}
 
 
 def contracted_build(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
@@ -252,13 +251,15 @@ def run_contracted_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_revenue_v1(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Version 1 of the revenue table, published with the others after all contracts held."""
-    return publish_contracted(_daily(spark, source_dir), new_work_dir(spark, "finance-v1"))["revenue_v1"]
+    """Version 1 of the revenue table, published alone after all contracts held."""
+    return publish_contracted(
+        _daily(spark, source_dir), new_work_dir(spark, "finance-v1"), ["revenue_v1"])["revenue_v1"]
 
 
 def run_revenue_v2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Version 2 of the revenue table, published with the others after all contracts held."""
-    return publish_contracted(_daily(spark, source_dir), new_work_dir(spark, "finance-v2"))["revenue_v2"]
+    """Version 2 of the revenue table, published alone after all contracts held."""
+    return publish_contracted(
+        _daily(spark, source_dir), new_work_dir(spark, "finance-v2"), ["revenue_v2"])["revenue_v2"]
 
 
 def run_negative_net_without_refund(spark: SparkSession, source_dir: str) -> DataFrame:
