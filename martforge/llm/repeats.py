@@ -112,9 +112,10 @@ def _deal(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordB
         wanted = np.array(batch.column("parts")[i].as_py() or [], np.int64).view(np.uint64)
         parts, firsts, lasts = _stretches(text, wanted)
         dealt = (mix(parts) >> np.uint64(48)).astype(np.int64) * ranges >> 16  # keys themselves are mostly small
-        for at, first, last in zip(dealt.tolist(), firsts.tolist(), lasts.tolist()):
+        for at, part, first, last in zip(
+                dealt.tolist(), parts.view(np.int64).tolist(), firsts.tolist(), lasts.tolist()):
             places, texts = held.setdefault(at, ([], []))
-            places.append((key, first, last + LENGTH - first))
+            places.append((key, first, last + LENGTH - first, part))
             texts.append(text[first:last + LENGTH].tobytes())
             size += last + LENGTH - first
         if size > 32 << 20:
@@ -124,56 +125,142 @@ def _deal(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordB
         yield packed()
 
 
-def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which of the strings at the given places occur at two of them or more.
-
-    Suffixes are ordered by the hash of their string; equal neighbours are
-    then compared byte by byte.
+def _common(hashes: np.ndarray, inverse: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Common extensions of suffixes at ``a`` and ``b``, by binary search over prefix hashes."""
+    low, high = np.zeros(len(a), np.int64), limit.copy()
+    before_a, before_b, scale_a, scale_b = hashes[a], hashes[b], inverse[a], inverse[b]
+    for _ in range(int(limit.max(initial=0)).bit_length()):
+        middle = (low + high + 1) >> 1
+        same = (hashes[a + middle] - before_a) * scale_a == (hashes[b + middle] - before_b) * scale_b
+        low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
+    return low
+
+
+def _ordered(data: np.ndarray, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
+             common: np.ndarray) -> np.ndarray:
+    """Whether each suffix at ``a`` comes before or with the one at ``b``, which it equals for ``common`` bytes."""
+    last = len(data) - 1
+    less = data[np.minimum(a + common, last)] < data[np.minimum(b + common, last)]
+    return (common == size_a) | (common < size_b) & less
+
+
+def _common_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Common extensions found by comparing the bytes themselves."""
+    width = int(limit.max(initial=0)) + 1
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
+    found = np.empty(len(a), np.int64)
+    for low in range(0, len(a), 1 << 14):
+        part = slice(low, low + (1 << 14))
+        differ = windows[a[part]] != windows[b[part]]
+        differ[:, -1] = True
+        found[part] = differ.argmax(axis=1)
+    return np.minimum(found, limit)
+
+
+def suffix_order(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes ``data[at:at + size]``, and the bytes that each shares with the one before it.
+
+    A mergesort: every pass places the suffixes of the right-hand runs among
+    those of the left-hand runs. Two suffixes are compared by their common
+    extension. In the end all neighbours are compared byte by byte; if a hash
+    collision misplaced one, the suffixes are sorted by their bytes instead.
     """
-    hashes = string_hashes(data, starts, LENGTH)
-    order = np.argsort(hashes, kind="stable")
-    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
-    here, there = order[same], order[same + 1]
-    # neighbouring strings with neighbouring partners overlap, so their bytes are compared once
-    by_place = np.argsort(here)
-    here, there = here[by_place], there[by_place]
-    a, b = starts[here], starts[there]
-    new = np.ones(len(a), bool)
-    new[1:] = (a[1:] != a[:-1] + 1) | (b[1:] != b[:-1] + 1)
-    run = np.flatnonzero(new)
-    sizes = np.append(run[1:], len(a)) - run + LENGTH - 1
-    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    differ = np.concatenate([[0], np.cumsum(data[np.repeat(a[run], sizes) + step] != data[np.repeat(b[run], sizes) + step])])
-    at = np.arange(len(a)) + (LENGTH - 1) * (np.cumsum(new) - 1)
-    equal = differ[at + LENGTH] == differ[at]
-    repeated = np.zeros(len(starts), bool)
-    repeated[here[equal]] = repeated[there[equal]] = True
-    for value in np.unique(hashes[here[~equal]]):  # different strings with one hash
-        strings: dict[bytes, list[int]] = {}
-        for i in np.flatnonzero(hashes == value).tolist():
-            strings.setdefault(data[starts[i]:starts[i] + LENGTH].tobytes(), []).append(i)
-        for places in strings.values():
-            repeated[places] = len(places) > 1
-    return repeated
+    room = 1 << len(data).bit_length()
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASES[0]))
+    hashes = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers(_BASES[0], room)[:len(data)], out=hashes[1:])
+    inverse = _powers(pow(_BASES[0], -1, 1 << 64), room)
+
+    order, place, width = np.arange(len(at)), np.arange(len(at)), 1
+    while width < len(at):
+        from_right = place // width % 2 == 1
+        right = np.flatnonzero(from_right)
+        begin = right // (2 * width) * (2 * width)
+        moved = order[right]
+        a, size_a = at[moved], size[moved]
+        low, high = begin.copy(), begin + width
+        for _ in range(width.bit_length()):
+            middle = np.minimum((low + high) >> 1, begin + width - 1)
+            left = order[middle]
+            b, size_b = at[left], size[left]
+            common = _common(hashes, inverse, b, a, np.minimum(size_a, size_b))
+            before = _ordered(data, b, a, size_b, size_a, common) & (low < high)
+            low, high = np.where(before, middle + 1, low), np.where(before, high, np.minimum(middle, high))
+        to = low + right - begin - width
+        free = np.ones(len(at), bool)
+        free[to] = False
+        merged = np.empty_like(order)
+        merged[to], merged[free] = moved, order[~from_right]
+        order, width = merged, 2 * width
+
+    def neighbours() -> tuple[np.ndarray, np.ndarray]:
+        a, b, size_a, size_b = at[order[:-1]], at[order[1:]], size[order[:-1]], size[order[1:]]
+        common = _common_bytes(data, a, b, np.minimum(size_a, size_b))
+        return common, _ordered(data, a, b, size_a, size_b, common)
+
+    common, right_order = neighbours()
+    if not right_order.all():
+        order = np.array(sorted(range(len(at)), key=lambda i: data[at[i]:at[i] + size[i]].tobytes()))
+        common, _ = neighbours()
+    return order, np.append(0, common)
+
+
+def repeated_strings(data: np.ndarray, anchors: np.ndarray, before: np.ndarray, after: np.ndarray,
+                     nearest: np.ndarray) -> np.ndarray:
+    """Starts of strings that occur at two places or more.
+
+    Anchor ``i`` belongs to the strings that start ``nearest[i]`` to
+    ``before[i]`` bytes before it, and ``after[i]`` bytes of text follow it.
+    Equal strings have their anchors at equal distances. So a string is named
+    by what precedes its anchor and by what follows it, and both names come
+    from the order of the suffixes there, read backwards and forwards.
+    """
+    forward, shared_after = suffix_order(data, anchors, np.minimum(after, LENGTH))
+    backward, shared_before = suffix_order(data[::-1].copy(), len(data) - anchors, before)
+    found = []
+    following, preceding = np.empty(len(anchors), np.int64), np.empty(len(anchors), np.int64)
+    for distance in range(int(nearest.min(initial=0)), int(before.max(initial=-1)) + 1):
+        following[forward] = np.cumsum(shared_after < LENGTH - distance)
+        preceding[backward] = np.cumsum(shared_before < distance)
+        here = np.flatnonzero((nearest <= distance) & (distance <= before))
+        names = following[here] * (len(anchors) + 1) + preceding[here]
+        order = np.argsort(names)
+        same = names[order[1:]] == names[order[:-1]]
+        repeated = np.append(same, False) | np.append(False, same)
+        found.append(anchors[here[order[repeated[:len(order)]]]] - distance)
+    return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
 def _compare(rows: pa.Table) -> pa.Table:
     """Repeated stretches among the texts of one hash range."""
-    places = np.concatenate([np.frombuffer(p, np.int64).reshape(-1, 3) for p in rows.column("places").to_pylist()])
-    sizes = [int(np.frombuffer(p, np.int64).reshape(-1, 3)[:, 2].sum()) for p in rows.column("places").to_pylist()]
+    lists = [np.frombuffer(p, np.int64).reshape(-1, 4) for p in rows.column("places").to_pylist()]
     data = np.frombuffer(b"".join(
-        pa.decompress(b, size, "zstd", asbytes=True) for b, size in zip(rows.column("bytes").to_pylist(), sizes)), np.uint8)
-    key, first, size = places.T
-    counts = size - LENGTH + 1
-    owner = np.repeat(np.arange(len(places)), counts)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    repeated = repeated_starts(data, np.repeat(np.cumsum(size) - size, counts) + within)
-    edge = (within == 0) | ~np.concatenate([[False], repeated[:-1]])
-    begin = np.flatnonzero(repeated & edge)
-    end = np.flatnonzero(repeated & np.append(edge[1:] & (within[1:] == 0) | ~repeated[1:], True))
-    return pa.table({
-        "key": key[owner[begin]], "start": first[owner[begin]] + within[begin],
-        "end": first[owner[end]] + within[end] + LENGTH})
+        pa.decompress(b, int(places[:, 2].sum()), "zstd", asbytes=True)
+        for b, places in zip(rows.column("bytes").to_pylist(), lists)), np.uint8)
+    key, first, size, part = np.concatenate(lists).T
+    ends = np.cumsum(size)
+    begins = ends - size
+
+    # a string's anchor is the first place in it that has the stretch's key
+    anchors = np.flatnonzero(part_hashes(data).view(np.int64) == np.repeat(part, size)[:len(data) - KEY_LENGTH + 1])
+    owner = np.searchsorted(ends, anchors, "right")
+    inside = anchors + KEY_LENGTH <= ends[owner]
+    anchors, owner = anchors[inside], owner[inside]
+    previous = np.append(-1, anchors[:-1])
+    before = anchors - np.maximum(begins[owner], np.maximum(previous + 1, anchors - (LENGTH - KEY_LENGTH)))
+    nearest = np.maximum(0, anchors + LENGTH - ends[owner])
+    used = nearest <= before
+    starts = repeated_strings(
+        data, anchors[used], before[used], (ends[owner] - anchors)[used], nearest[used])
+
+    owner = np.searchsorted(ends, starts, "right")
+    new = np.ones(len(starts), bool)
+    new[1:] = (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
+    run = np.flatnonzero(new)
+    last = np.append(run[1:], len(starts))[:len(run)] - 1
+    owner = owner[run]
+    shift = first[owner] - begins[owner]
+    return pa.table({"key": key[owner], "start": starts[run] + shift, "end": starts[last] + shift + LENGTH})
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -53,13 +54,20 @@ def test_hashes_do_not_depend_on_the_place(monkeypatch):
     assert (whole[:500] == whole[500:1000]).all() and len(np.unique(whole)) == 500
 
 
-def test_strings_with_one_hash_are_told_apart(monkeypatch):
-    monkeypatch.setattr(repeats, "string_hashes", lambda data, starts, length: np.zeros(len(starts), np.uint64))
-    rng = np.random.default_rng(0)
-    one, two, three = rng.integers(0, 256, (3, repeats.LENGTH), dtype=np.uint8)
-    data = np.concatenate([one, two, one, three])
-    starts = np.arange(4) * repeats.LENGTH
-    assert repeats.repeated_starts(data, starts).tolist() == [True, False, True, False]
+@pytest.mark.parametrize("collide", [False, True])
+def test_suffixes_are_in_the_order_of_their_bytes(monkeypatch, collide):
+    if collide:  # every byte has one hash, so strings of one length can't be told apart by hashes
+        monkeypatch.setattr(repeats, "mix", lambda values: np.ones(len(values), np.uint64))
+    rng = np.random.default_rng(2)
+    for count in (0, 1, 2, 3, 50, 300):
+        data = rng.integers(97, 99, 400, dtype=np.uint8)
+        data[200:] = data[:200]
+        at = rng.integers(0, 390, count)
+        size = np.minimum(rng.integers(0, 250, count), len(data) - at)
+        order, common = repeats.suffix_order(data, at, size)
+        suffixes = [data[at[i]:at[i] + size[i]].tobytes() for i in order.tolist()]
+        assert suffixes == sorted(suffixes) and len(set(order.tolist())) == count
+        assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
 
 
 def test_no_rows(spark):
