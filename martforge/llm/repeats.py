@@ -12,6 +12,7 @@ by their first 400 bytes. Two properties keep the ordering local:
 
 A key that very many places share would overload its range. Its strings are
 spread one by one, by two hashes of the whole string, and counted by Spark.
+Strings with equal hashes are then compared byte by byte, too.
 
 Results: NULL and empty texts have no bytes; texts below 400 bytes lose
 nothing; repeated rows need distinct keys, or they count as one text; what is
@@ -26,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,6 +276,59 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"one": one, "two": two, "key": np.full(len(starts), key), "start": starts})
 
 
+def _cut(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
+    """The claimed strings themselves; without ``every``, equal ones of a slice only once."""
+    for batch in text_slices(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        claims = batch.column("claims")
+        one, two, start = (pc.struct_field(claims.flatten(), name).to_numpy() for name in ("one", "two", "start"))
+        owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(claims).to_numpy())
+        at = offsets[owner] + start
+        order = np.lexsort((two, one))
+        if not every:
+            here, there = order[1:], order[:-1]
+            new = np.ones(len(order), bool)
+            same = np.flatnonzero((one[here] == one[there]) & (two[here] == two[there]))
+            new[same + 1] = _common_bytes(
+                data, at[here[same]], at[there[same]], np.full(len(same), LENGTH)) < LENGTH
+            order = order[new]
+        keys = batch.column("key").to_numpy()[owner]
+        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+        for low in range(0, len(order), 1 << 14):
+            rows = order[low:low + (1 << 14)]
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(LENGTH)
+            strings = pa.Array.from_buffers(
+                pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(windows[at[rows]])])
+            yield pa.RecordBatch.from_pydict(
+                {"one": one[rows], "two": two[rows], "key": keys[rows], "start": start[rows], "string": strings})
+
+
+def confirmed(texts: DataFrame, claims: DataFrame, scratch: Scratch) -> DataFrame:
+    """The places in ``claims`` whose string another of them has.
+
+    ``claims`` (``one``, ``two``, ``key``, ``start``) are strings that share
+    both hashes with another. Each task sends one copy of a string; only where
+    copies with equal hashes differ are all places counted by their bytes.
+    """
+    columns = "one long, two long, key long, start long, string binary"
+
+    def strings(of: DataFrame, every: bool) -> DataFrame:
+        lists = of.groupBy("key").agg(F.collect_list(F.struct("one", "two", "start")).alias("claims"))
+        return texts.join(lists, "key").mapInArrow(lambda rows: _cut(rows, every), columns)
+
+    confused = scratch.store(
+        strings(claims, every=False).groupBy("one", "two")
+        .agg(F.min("string").alias("least"), F.max("string").alias("most"))
+        .where("least != most").select("one", "two"))
+    if confused.isEmpty():
+        return claims
+    alone = (
+        strings(claims.join(confused, ["one", "two"], "left_semi"), every=True)
+        .groupBy("string").agg(F.count("*").alias("places"), F.min("key").alias("key"), F.min("start").alias("start"))
+        .where("places = 1"))
+    return claims.join(alone, ["key", "start"], "left_anti")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         data, offsets = text_bytes(batch.column("text"))
@@ -329,7 +384,8 @@ def remove_repeats(frame: DataFrame, key: str = "doc_id", text: str = "text") ->
         strings = scratch.store(found.mapInArrow(_spread, "one long, two long, key long, start long"))
         # stored, so that Spark can split the join where very many places have one string
         twice = scratch.store(strings.groupBy("one", "two").agg(F.count("*").alias("places")).where("places > 1"))
-        spans = spans.union(strings.join(twice, ["one", "two"], "left_semi")
+        claims = scratch.store(strings.join(twice, ["one", "two"], "left_semi"))
+        spans = spans.union(confirmed(texts, claims, scratch)
                             .select("key", "start", (F.col("start") + LENGTH).alias("end")))
     gone = scratch.store(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     values = gone.agg(F.coalesce(2 * F.sum(F.size("spans")), F.lit(0))).first()[0]

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from martforge.llm import repeats
+from martforge.llm.store import Scratch
 from tests.llm.helpers import documents
 
 
@@ -70,5 +71,18 @@ def test_suffixes_are_in_the_order_of_their_bytes(monkeypatch, collide):
         assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
 
 
+def test_claimed_strings_are_compared_by_their_bytes(spark):
+    a, b, c = ("".join(random.Random(seed).choices("xyzé", k=repeats.LENGTH)) for seed in range(3))
+    texts = documents(spark, {1: a + b, 2: b + a, 3: c + "é", 4: a}).selectExpr("doc_id as key", "text")
+    size = {text: len(text.encode()) for text in (a, b)}
+    places = [(1, 0), (2, size[b]), (4, 0), (1, size[a]), (2, 0), (3, 0)]
+    claims = lambda hashes: spark.createDataFrame(
+        [(h, 0, *place) for h, place in zip(hashes, places)], "one long, two long, key long, start long")
+    found = lambda hashes: sorted(
+        (r.key, r.start) for r in repeats.confirmed(texts, claims(hashes), Scratch(spark, "claims")).collect())
+    assert found([7, 7, 7, 8, 8]) == sorted(places[:5])
+    assert found([7, 7, 7, 7, 7, 7]) == sorted(places[:5])  # three strings with one hash; the last occurs once
+
+
 def test_no_rows(spark):
     assert repeats.remove_repeats(documents(spark, {1: "a"}).limit(0)).count() == 0
