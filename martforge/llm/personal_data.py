@@ -1,8 +1,9 @@
 """Personal data and credentials in texts, by patterns and weak supervision.
 
 Emails, IP addresses, payment cards and phone numbers follow fixed patterns
-and checks. Credentials have no single pattern: any run of letters and digits
-may be one. Three labelers vote on each such run: a shape labeler (regular
+and checks. Credentials have no single pattern: any long run of letters and
+digits may be one, and so may whatever is assigned to a word such as
+"password". Three labelers vote on each such run: a shape labeler (regular
 expressions), a gazetteer of words that introduce credentials, and a context
 labeler for how the run is embedded. Nobody labels data by hand; expectation
 maximisation over the counts of all vote patterns in the corpus estimates how
@@ -42,9 +43,12 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 RUN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,}+")
 SHAPES = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{16,}|[0-9A-F]{16,}")
 WORDY = re.compile(r"[A-Za-z]+[-_/]?[0-9]{1,4}|[0-9]{1,4}[-_/]?[A-Za-z]+")
-INTRODUCTIONS = re.compile(
-    r"(?:password|passwd|pwd|passphrase|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer"
-    r"|credential)s?\s*[=:]?\s*[\"']?$", re.IGNORECASE)
+PLAIN_WORD = re.compile(r"[A-Za-z]?[a-z]*[.!?]?")
+_WORDS = (r"(?:password|passwd|pwd|passphrase|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer"
+          r"|credential)s?")
+INTRODUCTIONS = re.compile(_WORDS + r"\s*[=:]?\s*[\"']?$", re.IGNORECASE)
+VALUE = re.compile(
+    _WORDS + r"[\"']?[ \t]{0,4}[=:][ \t]{0,4}(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"',;<>]+))", re.IGNORECASE)
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 CONTEXT_CHARS = 32
 ROUNDS = 100
@@ -79,27 +83,37 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def credential_candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
-    """Runs of letters and digits with their votes (1 yes, -1 no, 0 none) and features."""
+def candidate_places(text: str) -> list[tuple[int, int]]:
+    """Values assigned to a word such as "password", and long runs with both letters and digits elsewhere."""
+    values = [match.span(match.lastindex) for match in VALUE.finditer(text)]
+    places, at = [], 0
     for match in RUN.finditer(text):
-        run = match[0]
+        while at < len(values) and values[at][1] <= match.start():
+            at += 1
+        inside = at < len(values) and values[at][0] < match.end()
+        if not inside and any(map(match[0].__contains__, "0123456789")) and any(map(str.isalpha, match[0])):
+            places.append(match.span())
+    return sorted(values + places)
+
+
+def credential_candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
+    """Possible credentials with their votes (1 yes, -1 no, 0 none) and features."""
+    for start, end in candidate_places(text):
+        run = text[start:end]
         digits = sum(map(run.count, "0123456789"))
-        letters = sum(map(str.isalpha, run))
-        if not digits or not letters:
-            continue
-        before = text[max(0, match.start() - CONTEXT_CHARS):match.start()]
+        before = text[max(0, start - CONTEXT_CHARS):start]
         introduced, assigned = bool(INTRODUCTIONS.search(before)), bool(ASSIGNED.search(before))
-        shaped = bool(SHAPES.fullmatch(run))
+        shaped, plain = bool(SHAPES.fullmatch(run)), bool(PLAIN_WORD.fullmatch(run))
         votes = (
-            1 if shaped else -1 if WORDY.fullmatch(run) else 0,
+            1 if shaped else -1 if plain or len(run) >= 12 and WORDY.fullmatch(run) else 0,
             1 if introduced else 0,
             1 if assigned else -1 if "/" in run or before[-1:] in ("/", ".", "@") else 0,
         )
         features = (
             1, shaped, introduced, assigned, before[-1:] in ("'", '"'), len(run) >= 16, len(run) >= 32,
-            4 * digits >= len(run), 2 * digits >= len(run), run.lower() != run != run.upper(), "/" in run,
+            4 * digits >= len(run), 2 * digits >= len(run), run.lower() != run != run.upper(), "/" in run, plain,
         )
-        yield *match.span(), votes, tuple(map(int, features))
+        yield start, end, votes, tuple(map(int, features))
 
 
 @dataclass

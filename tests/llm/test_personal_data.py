@@ -57,7 +57,8 @@ def test_document_digests(spark):
 
 
 def test_long_runs_take_linear_time():
-    for text in ("9" * 200_000, "a" * 200_000, "a@" * 100_000, "1." * 100_000, "+1" * 100_000, "a1" * 100_000):
+    for text in ("9" * 200_000, "a" * 200_000, "a@" * 100_000, "1." * 100_000, "+1" * 100_000, "a1" * 100_000,
+                 "password=" * 50_000, "token" * 50_000, "secret: '" * 50_000):
         pii.pattern_spans(text)
         list(pii.credential_candidates(text))
 
@@ -86,6 +87,24 @@ def test_learned_credentials(spark):
     assert rows[1] is None and rows[2] == "" and rows[3] == "mail <email>" and "<credential>" in rows[10]
 
 
+def test_assigned_passwords_of_any_length(spark):
+    # made-up passwords, and made-up sentences that hold none
+    rng = random.Random(3)
+    passwords = ['password = "hunter2"', "password: CorrectHorseBattery", "pwd='x9!'", "API_KEY=k-77", 'secret: "two words 8"']
+    texts = {i: f"note {text} end" for i, text in enumerate(passwords)}
+    harmless = ["the password is kept elsewhere", "a token of thanks", "see chapter-number-12", "time: 12:30"]
+    texts |= {10 + i: text for i, text in enumerate(harmless)}
+    for i in range(100, 300):
+        value = "".join(rng.choices("0123456789abcdef", k=24))
+        texts[i] = f"token={value}" if i % 2 else f"see section/{rng.randrange(1000)} there"
+    frame = documents(spark, texts)
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(frame, pii.learn_credentials(frame)).collect()}
+    assert [masked[i] for i in range(len(passwords))] == [
+        'note password = "<credential>" end', "note password: <credential> end", "note pwd='<credential>' end",
+        "note API_KEY=<credential> end", 'note secret: "<credential>" end']
+    assert [masked[10 + i] for i in range(len(harmless))] == harmless
+
+
 def test_no_rows_and_no_candidates(spark):
     frame = documents(spark, {1: "nothing here"})
     assert pii.learn_credentials(frame) is None
