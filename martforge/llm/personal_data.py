@@ -46,9 +46,9 @@ WORDY = re.compile(r"[A-Za-z]+[-_/]?[0-9]{1,4}|[0-9]{1,4}[-_/]?[A-Za-z]+")
 PLAIN_WORD = re.compile(r"[A-Za-z]?[a-z]*[.!?]?")
 _WORDS = (r"(?:password|passwd|pwd|passphrase|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer"
           r"|credential)s?")
-INTRODUCTIONS = re.compile(_WORDS + r"\s*[=:]?\s*[\"']?$", re.IGNORECASE)
-VALUE = re.compile(
-    _WORDS + r"[\"']?[ \t]{0,4}[=:][ \t]{0,4}(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"',;<>]+))", re.IGNORECASE)
+INTRODUCTIONS = re.compile(_WORDS + r"[\"']?\s*[=:]?\s*[\"']?$", re.IGNORECASE)
+VALUE = re.compile(r"[=:][ \t]{0,4}(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"',;<>]+))")
+SIGN = re.compile(r"[=:]")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 CONTEXT_CHARS = 32
 ROUNDS = 100
@@ -83,9 +83,22 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def assigned_values(text: str) -> list[tuple[int, int]]:
+    """What follows a word such as "password" and a sign of assignment."""
+    values, done = [], 0
+    for sign in SIGN.finditer(text):
+        at = sign.start()
+        if at >= done and INTRODUCTIONS.search(text[max(0, at - CONTEXT_CHARS):at]):
+            match = VALUE.match(text, at)
+            if match:
+                values.append(match.span(match.lastindex))
+                done = match.end()
+    return values
+
+
 def candidate_places(text: str) -> list[tuple[int, int]]:
     """Values assigned to a word such as "password", and long runs with both letters and digits elsewhere."""
-    values = [match.span(match.lastindex) for match in VALUE.finditer(text)]
+    values = assigned_values(text)
     places, at = [], 0
     for match in RUN.finditer(text):
         while at < len(values) and values[at][1] <= match.start():
