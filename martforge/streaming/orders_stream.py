@@ -23,7 +23,8 @@ from martforge.operators.versions import latest_version
 from martforge.plans import subs
 from martforge.session import new_work_dir
 from martforge.sources.runs import TableRuns
-from martforge.sources.tables import RAW_SCHEMAS
+from martforge.sources.sinks import path_exists
+from martforge.sources.tables import RAW_SCHEMAS, table_pattern
 from martforge.streaming.landing import land_batch, run_available
 
 RECENT_ORDERS = "recent_orders"
@@ -115,8 +116,9 @@ def maintain_fact_from_stream(
 
     run_available(spark, source_dir, file_pattern, RAW_SCHEMAS["raw_orders"], f"{state_dir}/_checkpoint",
                   land, max_files_per_trigger)
-    run_available(spark, landing, "*.parquet", RAW_SCHEMAS["raw_orders"], f"{state_dir}/_fact_checkpoint",
-                  advance, transform=order_histories)
+    if path_exists(spark, landing):  # else no file has arrived yet
+        run_available(spark, landing, "*.parquet", RAW_SCHEMAS["raw_orders"], f"{state_dir}/_fact_checkpoint",
+                      advance, transform=order_histories)
     runs = TableRuns(spark, fact)
     if input_complete:
         apply_complete_loads(runs, None, runs.included(), final=True)
@@ -134,6 +136,6 @@ def read_streamed_fact(runs: TableRuns) -> DataFrame:
 def run_daily_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the finished order table and maintain the fact from it."""
     return maintain_fact_from_stream(
-        spark, source_dir, "raw_orders.parquet", new_work_dir(spark, "orders-stream"),
+        spark, table_pattern(source_dir, "raw_orders"), "*", new_work_dir(spark, "orders-stream"),
         input_complete=True,
     )

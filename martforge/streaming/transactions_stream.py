@@ -12,7 +12,7 @@ from martforge.functions.columns import surrogate_key
 from martforge.operators.versions import latest_version
 from martforge.session import new_work_dir
 from martforge.sources.runs import TableRuns
-from martforge.sources.tables import RAW_SCHEMAS
+from martforge.sources.tables import RAW_SCHEMAS, table_pattern
 from martforge.streaming.landing import land_batch, read_landed, run_available
 
 REVENUE = "int_daily_revenue"
@@ -103,14 +103,14 @@ def read_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "transactions-landing")
     return land_transactions(
-        spark, source_dir, "raw_transactions.parquet", f"{work}/landed_transactions",
+        spark, table_pattern(source_dir, "raw_transactions"), "*", f"{work}/landed_transactions",
         f"{work}/_checkpoint",
     )
 
 
 def run_daily_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintain_daily_revenue(
-        spark, source_dir, "raw_transactions.parquet",
+        spark, table_pattern(source_dir, "raw_transactions"), "*",
         new_work_dir(spark, "transactions-revenue"),
     )
 

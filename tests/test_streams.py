@@ -167,3 +167,21 @@ def test_streams_pass_an_empty_first_file_and_restart(spark, small_dir):
         assert run(folder, state).count() == 0
         _arrive(files)
         assert _same(run(folder, state), batch())
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="stored-tables-")
+    source = Sources(spark, small_dir)
+    for name in ("raw_orders", "raw_transactions", "raw_subscription_extracts"):
+        source.read(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert _same(orders_stream.run_daily_fact_stream(spark, folder), subs.run_incremental(spark, small_dir))
+    landed = transactions_stream.run_landing_stream(spark, folder)
+    assert _same(landed.drop("batch_id"), source.raw_transactions)
+    assert _same(transactions_stream.run_daily_revenue_stream(spark, folder), finance.run_daily_revenue(spark, small_dir))
+    assert _same(subscriptions_stream.run_snapshot_stream(spark, folder), subs.run_snapshot(spark, small_dir))
+
+
+def test_orders_stream_waits_for_the_first_file(spark):
+    folder = tempfile.mkdtemp(prefix="nothing-arrived-")
+    state = new_work_dir(spark, "test-nothing-arrived")
+    assert orders_stream.maintain_fact_from_stream(spark, folder, "*.parquet", state, input_complete=True).count() == 0
