@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,8 +32,13 @@ def _named(kind: str, target: str, **details) -> Check:
     return Check(f"{kind}|{target}", kind, **details)
 
 
-def shop_model_checks(models: dict[str, DataFrame]) -> DataFrame:
-    """``model, check_name, target, failures, status`` for every declared check of the shop."""
+def shop_model_checks(models: dict[str, DataFrame], known: Mapping[str, int] | None = None) -> DataFrame:
+    """``model, check_name, target, failures, status`` for every declared check of the shop.
+
+    ``known`` has the failures of checks that have run on the same tables, by
+    ``<check_name>_<model>_<target>``; they are reported without a second run.
+    """
+    known = known or {}
     declared: dict[str, list[Check]] = {}
     for model, key in SHOP_KEYS.items():
         declared[model] = [_named("not_null", key, column=key), _named("unique", key, column=key)]
@@ -43,7 +49,16 @@ def shop_model_checks(models: dict[str, DataFrame]) -> DataFrame:
         _named("accepted_values", "customer_type", column="customer_type", values=("new", "returning")))
     for model, expression in SHOP_IDENTITIES:
         declared[model].append(_named("expression", expression, expression=expression))
-    results = [run_checks(models[model], checks).withColumn("model", F.lit(model)) for model, checks in declared.items()]
+    results, reported = [], []
+    for model, checks in declared.items():
+        names = {check.name: f"{check.kind}_{model}_{check.name.split('|')[1]}" for check in checks}
+        reported += [(check, known[name], "fail" if known[name] else "pass", model)
+                     for check, name in names.items() if name in known]
+        if pending := [check for check in checks if names[check.name] not in known]:
+            results.append(run_checks(models[model], pending).withColumn("model", F.lit(model)))
+    if reported:
+        results.append(results[0].sparkSession.createDataFrame(
+            reported, "check_name string, failures long, status string, model string"))
     return reduce(DataFrame.unionByName, results).select(
         "model", F.split_part("check_name", F.lit("|"), F.lit(1)).alias("check_name"),
         F.split_part("check_name", F.lit("|"), F.lit(2)).alias("target"), "failures", "status")
@@ -79,15 +94,16 @@ def subs_model_checks(fact: DataFrame, history: DataFrame) -> DataFrame:
 def run_shop_model_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the shop and check its staging models and marts."""
     built = shop.full_build(spark, source_dir, new_work_dir(spark, "shop-checks"))
+    known = {row["check_name"]: row["failures"] for row in built["checks"].collect()}
+    del known["relationships_order_items_order_id"]  # the build looks for the orders in stg_orders
     return shop_model_checks({
         "stg_customers": shop.run_stg_customers(spark, source_dir),
         "stg_locations": shop.run_stg_locations(spark, source_dir),
         "stg_order_items": shop.run_stg_order_items(spark, source_dir),
-        "stg_orders": shop.run_stg_orders(spark, source_dir),
         "stg_products": shop.run_stg_products(spark, source_dir),
         "stg_supplies": shop.run_stg_supplies(spark, source_dir),
-        **{name: built[name] for name in ("customers", "order_items", "orders")},
-    })
+        **{name: built[name] for name in ("stg_orders", "customers", "order_items", "orders")},
+    }, known)
 
 
 def run_subs_model_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ from martforge.sources.tables import Sources
 # Raw order columns the staged orders use (current versions read only these).
 ORDER_COLUMNS_USED = ('customer', 'store_id', 'ordered_at', 'subtotal', 'tax_paid', 'order_total')
 
+# A customer with more orders than this is numbered day by day.
+BUSY_CUSTOMER_ORDERS = 100_000
+
 # ---------------------------------------------------------------------------
 # Staging
 
@@ -134,38 +137,25 @@ def customer_order_sequence(orders: DataFrame) -> DataFrame:
     """Number each customer's orders 1, 2, ... by order date, ties by order id.
 
     A single busy account (a walk-in guest) can own a large share of all
-    orders, so no task sorts all of one customer's orders. Orders are split
-    into slices by day and by the first two characters of the order id;
-    because a prefix slice keeps the order of the ids inside it, a number is
-    the count of the customer's orders in earlier slices (a running sum over
-    a small per-customer table of slice counts) plus the row number within
-    the slice. NULL customers are numbered together.
+    orders, so no task sorts all of its orders. The orders of such an account
+    are numbered day by day, and each number is raised by the count of the
+    account's orders on earlier days. Busy accounts are few, so these counts
+    are sent to every task and only the orders themselves are shuffled, once.
+    NULL customers are numbered together.
     """
-    sliced = orders.withColumn("_slice", F.substring("order_id", 1, 2))
-    per_slice = sliced.groupBy("customer_id", "order_date", "_slice").agg(
-        F.count(F.lit(1)).alias("_slice_orders")
-    )
-    earlier = Window.partitionBy("customer_id").orderBy("order_date", "_slice").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_slice.select(
-        F.col("customer_id").alias("_cust"),
-        F.col("order_date").alias("_day"),
-        F.col("_slice").alias("_sl"),
-        F.coalesce(F.sum("_slice_orders").over(earlier), F.lit(0)).alias("_before"),
-    )
-    within = Window.partitionBy("customer_id", "order_date", "_slice").orderBy("order_id")
-    numbered = sliced.withColumn("_in_slice", F.row_number().over(within))
-    cond = (
-        numbered["customer_id"].eqNullSafe(offsets["_cust"])
-        & numbered["order_date"].eqNullSafe(offsets["_day"])
-        & numbered["_slice"].eqNullSafe(offsets["_sl"])
-    )
-    return (
-        numbered.join(offsets, cond, "left")
-        .withColumn("customer_order_number", (F.col("_before") + F.col("_in_slice")).cast("int"))
-        .drop("_cust", "_day", "_sl", "_before", "_in_slice", "_slice")
-    )
+    busy = orders.groupBy("customer_id").count().where(F.col("count") > BUSY_CUSTOMER_ORDERS)
+    busy = busy.select(F.col("customer_id").alias("_busy"))
+    days = orders.join(F.broadcast(busy), orders["customer_id"].eqNullSafe(busy["_busy"])).groupBy(
+        F.col("customer_id").alias("_cust"), F.col("order_date").alias("_day")).agg(F.count(F.lit(1)).alias("_orders"))
+    earlier = Window.partitionBy("_cust").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("_cust", "_day", F.coalesce(F.sum("_orders").over(earlier), F.lit(0)).alias("_before"))
+    placed = orders.join(
+        F.broadcast(offsets),
+        orders["customer_id"].eqNullSafe(offsets["_cust"]) & orders["order_date"].eqNullSafe(offsets["_day"]), "left")
+    # each day of a busy account has a count of its own; other customers have none and are numbered at once
+    together = Window.partitionBy("customer_id", "_before")
+    number = F.row_number().over(together.orderBy("order_date", "order_id")) + F.coalesce("_before", F.lit(0))
+    return placed.select(*orders.columns, number.cast("int").alias("customer_order_number"))
 
 
 def orders_mart(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -181,7 +171,7 @@ def orders_mart(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.count_if(F.col("is_drink_item")).alias("count_drink_items"),
         F.count(F.lit(1)).alias("count_order_items"),
     )
-    enriched = orders.join(rollup, "order_id", "left").select(
+    return customer_order_sequence(orders).join(rollup, "order_id", "left").select(
         *orders.columns,
         "order_cost",
         "order_items_subtotal",
@@ -190,8 +180,8 @@ def orders_mart(orders: DataFrame, items: DataFrame) -> DataFrame:
         "count_order_items",
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
+        "customer_order_number",
     )
-    return customer_order_sequence(enriched)
 
 
 def customers_mart(customers: DataFrame, orders: DataFrame) -> DataFrame:

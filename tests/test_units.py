@@ -138,6 +138,27 @@ def test_order_numbering_across_days_and_slices(spark):
     assert got == expected
 
 
+def test_order_numbering_of_busy_and_unknown_customers(spark, monkeypatch):
+    monkeypatch.setattr(shop, "BUSY_CUSTOMER_ORDERS", 5)
+    days = [None, *(dt.date(2026, 1, d) for d in (1, 2, 3))]
+    rows = [(f"{i:03d}", customer, days[i % 4]) for i, customer in enumerate(["guest"] * 30 + [None] * 20 + ["ann"] * 5)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, order_date date")
+    got = {r["order_id"]: r["customer_order_number"] for r in shop.customer_order_sequence(orders).collect()}
+    expected = {}
+    for customer in ("guest", None, "ann"):
+        own = sorted((r for r in rows if r[1] == customer), key=lambda r: (r[2] or dt.date.min, r[0]))
+        expected |= {r[0]: n for n, r in enumerate(own, 1)}
+    assert got == expected
+
+
+def test_orders_are_shuffled_once_to_number_them(spark):
+    orders = spark.range(9).selectExpr("string(id) order_id", "'guest' customer_id", "date'2026-01-01' order_date", "id * 2 more")
+    plan = shop.customer_order_sequence(orders)._jdf.queryExecution().executedPlan().toString()
+    with_orders = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_before" in line]
+    assert len(with_orders) == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_checks_on_damaged_rows(spark):
     # made-up rows with a NULL key, a repeated key and an unknown status
     df = spark.createDataFrame(
