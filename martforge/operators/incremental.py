@@ -292,20 +292,15 @@ def replay_loads(
     )
 
     # 6. For each key, the last admitted load with orders (j), then the
-    # aggregate of the versions current at j. j comes from an aggregate that
-    # is combined map-side; joining it back is a many-to-one join on the key,
-    # which adaptive execution splits when one customer-day is very large.
+    # aggregate of the versions current at j. A key holds one customer's orders
+    # of one day, so both come from one shuffle of the versions on the key.
     relevant = (
         effective.join(F.broadcast(admitted), "order_date")
         .where((F.greatest(F.col("s"), F.lit(1)) <= F.col("K")) & (F.col("e") > 1))
         .withColumn("_cand", F.least(F.col("e") - 1, F.col("K")))
     )
-    last_load = relevant.groupBy("customer_id", "order_date").agg(F.max("_cand").alias("_j"))
-    lj = last_load.select(
-        F.col("customer_id").alias("_lc"), F.col("order_date").alias("_ld"), "_j"
-    )
-    cond = relevant["customer_id"].eqNullSafe(lj["_lc"]) & (relevant["order_date"] == lj["_ld"])
-    current_at_j = relevant.join(lj, cond, "inner").where(
+    last_load = F.max("_cand").over(Window.partitionBy("customer_id", "order_date"))
+    current_at_j = relevant.withColumn("_j", last_load).where(
         (F.col("s") <= F.col("_j")) & (F.col("e") > F.col("_j"))
     )
     replaced = daily_customer_orders(current_at_j, more).persist(StorageLevel.MEMORY_AND_DISK)

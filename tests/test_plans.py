@@ -36,6 +36,15 @@ def test_replay_plan_has_no_python(spark, small_dir):
     assert not any(op in plan for op in PYTHON_OPERATORS)
 
 
+def test_replay_shuffles_versions_once_by_customer_day(spark, small_dir):
+    versions = subs.order_versions(Sources(spark, small_dir).raw_orders)
+    loads = [r["loaded_at"] for r in versions.select("loaded_at").distinct().collect()]
+    replay = replay_loads(versions, None, loads)
+    exchanges = [line for line in _plan(replay.replaced).splitlines() if "Exchange hashpartitioning" in line]
+    replay.release()
+    assert len([line for line in exchanges if "customer_id" in line]) == 1, exchanges
+
+
 def test_daily_sales_reads_only_needed_columns(spark, small_dir):
     plan = _plan(sales.run_daily(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
